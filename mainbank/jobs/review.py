@@ -1,0 +1,50 @@
+"""Looking back at stored scores: each customer's history, and what a rerun changed."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mainbank.jobs.close import close_month
+from mainbank.model import DEFAULT_MODEL, Model
+from mainbank.periods import Span
+from mainbank.plans.keys import CUSTOMER_PERIOD
+from mainbank.plans.points import tier_of
+from mainbank.sinks import ScoreTable
+from mainbank.sources import Sources
+from mainbank.workspace import materialize
+
+
+def summarize_history(scores: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
+    """Per known customer: the periods scored, the range and mean of their best score, and their latest tier."""
+    return _best_scores(scores, "score").groupBy("customer_id").agg(
+        F.count("*").alias("periods"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"),
+        tier_of(F.max_by("score", "period"), model.tiers).alias("last_tier"),
+    )
+
+
+def reclose(
+    sources: Sources, run_date: date, table: ScoreTable, shown: Span, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Rerun the close of ``run_date``, and return the stored scores of the ``shown`` periods before and after."""
+    before = materialize(_best_scores(table.read(*shown), "first_score"))
+    close_month(sources, run_date, table, model)
+    after = _best_scores(table.read(*shown), "final_score")
+    return before.join(after, CUSTOMER_PERIOD, "full").select(
+        *CUSTOMER_PERIOD,
+        "first_score",
+        tier_of("first_score", model.tiers).alias("first_tier"),
+        "final_score",
+        tier_of("final_score", model.tiers).alias("final_tier"),
+    ).withColumn("tier_changed", F.expr("first_tier IS DISTINCT FROM final_tier"))
+
+
+def _best_scores(scores: DataFrame, name: str) -> DataFrame:
+    return scores.where("customer_id IS NOT NULL").groupBy(*CUSTOMER_PERIOD).agg(F.max("primacy_score").alias(name))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,10 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def arrow_uri(self) -> str:
+        """The same place as Arrow's file systems spell it, for tasks that open files themselves."""
+        return quote(re.sub("^s3a://", "s3://", self.uri()), safe=":/@")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

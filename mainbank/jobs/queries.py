@@ -13,9 +13,11 @@ from mainbank.defaults import HISTORY, RUN_DATE
 from mainbank.jobs.close import backfill, close_month
 from mainbank.jobs.review import reclose, summarize_history
 from mainbank.model import DEFAULT_MODEL, Model
+from mainbank.operators.combine import literal_rows
 from mainbank.periods import Span, month_end, shift_month
 from mainbank.plans import payments
 from mainbank.sinks import ParquetTable, ScoreTable
+from mainbank.sinks.score_table import SCORE_TABLE_COLUMNS
 from mainbank.sources import Sources
 from mainbank.sources.schemas import LOOKUPS, PAYMENT_LEDGERS
 from mainbank.workspace import new_folder
@@ -29,14 +31,13 @@ def monthly_close(
     spark: SparkSession,
     data_dir: str,
     run_date: date = RUN_DATE,
-    target: ScoreTable | None = None,
+    target: str | None = None,
     model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Run the monthly close and return the stored rows of the month before the run date."""
-    table = target or ScoreTable.scratch(spark)
-    close_month(Sources.from_checked_folder(spark, data_dir), run_date, table, model)
-    period = shift_month(run_date, -1)
-    return table.read(period, period)
+    """Run the monthly close and return the rows that it stored; none on a day when no close is due."""
+    table = _score_table(spark, target)
+    period = close_month(Sources.from_checked_folder(spark, data_dir), run_date, table, model)
+    return table.read(period, period) if period else literal_rows(spark, [], SCORE_TABLE_COLUMNS)
 
 
 def score_history_backfill(
@@ -44,7 +45,7 @@ def score_history_backfill(
     data_dir: str,
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
-    target: ScoreTable | None = None,
+    target: str | None = None,
     progress_path: str | None = None,
     model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
@@ -52,7 +53,7 @@ def score_history_backfill(
     due = model.calendar.due_periods(first_run, last_run)
     if not due:
         raise ValueError(f"no close is due from {first_run} through {last_run}")
-    table = target or ScoreTable.scratch(spark)
+    table = _score_table(spark, target)
     sources = Sources.from_checked_folder(spark, data_dir)
     backfill(sources, first_run, last_run, table, progress_path or new_folder(spark, "progress"), model)
     return table.read(due[0], due[-1])
@@ -66,8 +67,8 @@ def score_history_range_read(
     model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
     """Store the score history, then summarize each customer from a range of its periods."""
-    table = ScoreTable.scratch(spark)
-    score_history_backfill(spark, data_dir, target=table, model=model)
+    table = _score_table(spark)
+    score_history_backfill(spark, data_dir, target=table.location, model=model)
     return summarize_history(table.read(first, last), model)
 
 
@@ -76,7 +77,7 @@ def late_rows_reclose(
 ) -> DataFrame:
     """Replay the last two closes with the rows that they saw, then rerun the last with all rows and compare."""
     sources = Sources.from_checked_folder(spark, data_dir)
-    table = ScoreTable.scratch(spark)
+    table = _score_table(spark)
     for day in (shift_month(run_date, -1).replace(day=model.calendar.close_day), run_date):
         close_month(sources.loaded_before(day), day, table, model)
     return reclose(sources, run_date, table, Span(shift_month(run_date, -2), shift_month(run_date, -1)), model)
@@ -90,3 +91,7 @@ def payment_lines(
     table = ParquetTable(spark, target or new_folder(spark, "payment_lines"), payments.LINE_COLUMNS, "month")
     table.overwrite(payments.payment_lines(sources, model.payments))
     return table.read()
+
+
+def _score_table(spark: SparkSession, target: str | None = None) -> ScoreTable:
+    return ScoreTable.at(spark, target or new_folder(spark, "scores"))

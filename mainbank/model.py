@@ -183,6 +183,8 @@ DEFAULT_MODEL = Model()
 
 
 def _changed(settings: Any, changes: Mapping[str, Any]) -> Any:
+    if not isinstance(changes, Mapping):
+        raise ValueError(f"{type(settings).__name__} is a group of settings and cannot be set to {changes!r}")
     if unknown := set(changes) - {field.name for field in fields(settings)}:
         raise ValueError(f"{type(settings).__name__} has no setting {', '.join(sorted(unknown))}")
     values = {}

@@ -71,11 +71,6 @@ class ScoreTable:
         digest = hashlib.sha256(SharedPath(spark, location).uri().encode()).hexdigest()
         return cls(spark, f"primacy_scores_{digest[:16]}", location)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> ScoreTable:
-        """A table of its own in the shared folder, for a trial that must not touch the published history."""
-        return cls.at(spark, new_folder(spark, "scores"))
-
     def create(self) -> None:
         """Create the table unless the catalog has it. Periods already stored at ``location`` are adopted."""
         if self.spark.catalog.tableExists(self.name):

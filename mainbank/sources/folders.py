@@ -7,7 +7,6 @@ repository may hold. So the executors list and read the folder themselves, throu
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
     A task walks downwards until it has seen ``entries_per_task`` entries, then hands back the folders that it has not
     opened, to be spread over the next stage. A small tree takes one stage and a large one fans out.
     """
-    uri = folder_uri(spark, root)
+    uri = SharedPath(spark, root).arrow_uri()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
@@ -60,7 +59,7 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """``path`` and whole ``content`` of the listed files. Bytes that are not UTF-8 become replacement characters."""
     spark = paths.sparkSession
-    uri = folder_uri(spark, root)
+    uri = SharedPath(spark, root).arrow_uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
@@ -80,8 +79,3 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
     spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
     files = spread.mapInArrow(read, "path string, content binary")
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
-
-
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark resolves it, escaped for Arrow."""
-    return quote(SharedPath(spark, folder).uri(), safe=":/@")

@@ -46,7 +46,7 @@ class PeriodReclose(StreamJob):
         self._totals = ParquetTable(spark, f"{folder}/ledger_totals", _TOTALS_COLUMNS, "batch")
 
     def seed(self, sources: Sources) -> None:
-        """Score all the periods from the ledger rows that precede the stream. Once done, it is not done again."""
+        """Score all the periods from every ledger row that the stream will not bring. This happens only once."""
         seeded = SharedPath(self.spark, f"{self.folder}/seeded")
         if not seeded.exists():
             self._store_totals(*self._counted_rows(sources), _SEED_BATCH)

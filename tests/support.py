@@ -103,6 +103,29 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files under a folder with the times of their last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_once(monkeypatch, owner: type, method: str, after: bool, on_call: int = 1) -> None:
+    """Make one call of a method raise ``Stop``, before or ``after`` it has done its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return [(value is not None) for value in row], exact, [round(value, 6) for value in row if isinstance(value, float)]

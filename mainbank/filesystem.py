@@ -42,6 +42,9 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The file's text; empty if it does not exist."""
+        if not self.exists():
+            return ""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -21,22 +21,28 @@ def trimmed(column: str) -> Column:
 
 def is_number(column: str) -> Column:
     """Whether the text is a plain decimal number, padding aside."""
-    return F.col(column).rlike(_DECIMAL_NUMBER)
+    return F.expr(_matches(column, _DECIMAL_NUMBER))
 
 
 def is_digits(column: str) -> Column:
     """Whether the text is only digits, padding aside."""
-    return F.col(column).rlike(_DIGITS)
+    return F.expr(_matches(column, _DIGITS))
 
 
 def as_decimal(column: str, data_type: str = "decimal(38,9)") -> Column:
     """The text as a decimal number, or null if it is unreadable or too large. The default type holds 29 digits."""
-    return F.when(is_number(column), F.col(column).try_cast(data_type))
+    return F.expr(f"if({_matches(column, _DECIMAL_NUMBER)}, try_cast(`{column}` AS {data_type}), NULL)")
 
 
 def as_code(column: str) -> Column:
     """The text as a whole number: ``' 9 '``, ``'0009'`` and ``'9.0'`` are 9, while ``'9.5'`` and ``'T9'`` are null."""
-    return F.when(F.col(column).rlike(_WHOLE_NUMBER), F.substring_index(column, ".", 1).try_cast("bigint"))
+    return F.expr(_code(column))
+
+
+def code_in(column: str, codes: Iterable[int]) -> Column:
+    """Whether ``as_code`` is one of ``codes``; never null."""
+    listed = ", ".join(str(int(code)) for code in codes) or "NULL"
+    return F.expr(f"coalesce({_code(column)} IN ({listed}), false)")
 
 
 def plain_digits(column: str) -> Column:
@@ -55,3 +61,11 @@ def relabel(column: str, labels: Iterable[tuple[str, object]], default: object =
     for text, label in reversed(list(labels)):
         result = F.when(F.col(column) == text, label).otherwise(result)
     return result
+
+
+def _matches(column: str, pattern: str) -> str:
+    return f"`{column}` RLIKE r'{pattern}'"
+
+
+def _code(column: str) -> str:
+    return f"if({_matches(column, _WHOLE_NUMBER)}, try_cast(substring_index(`{column}`, '.', 1) AS BIGINT), NULL)"

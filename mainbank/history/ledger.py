@@ -32,25 +32,31 @@ class CurrentLedger:
         only the id and the two load times.
         """
         self._table.recover()
+        incoming = latest_version(deliveries, F.min("loaded_at").alias("first_loaded_at"))
+        incoming = incoming.withColumn("month", month_of("txn_date"))
+        if self._table.is_new():
+            self._table.overwrite_partitions(incoming)
+            return
+
         known = self._table.read().selectExpr(
             "txn_id", "loaded_at AS known_last", "first_loaded_at AS known_first", "month AS known_month"
         )
-        news = materialize(
-            _current(deliveries.withColumn("first_loaded_at", F.col("loaded_at")))
-            .join(known, "txn_id", "left")
-            .where("known_last IS NULL OR loaded_at > known_last OR first_loaded_at < known_first")
-        )
-        months = F.expr(
-            "CASE WHEN known_last IS NULL THEN array(month) "
-            "WHEN loaded_at > known_last THEN array(month, known_month) "
-            "ELSE array(known_month) END"
-        )
-        self._table.rewrite(
-            news.select(F.explode(months).alias("month")),
-            lambda stored: _current(stored.unionByName(news.select(*stored.columns))),
+        changes = materialize(
+            incoming.join(known, "txn_id", "left")
+            .withColumn("is_newer", F.expr("known_last IS NULL OR loaded_at > known_last"))
+            .where("is_newer OR first_loaded_at < known_first")
+            .withColumn("first_loaded_at", F.least("first_loaded_at", "known_first"))
         )
-
-
-def _current(versions: DataFrame) -> DataFrame:
-    latest = latest_version(versions.drop("month"), first_loaded_at=F.min("first_loaded_at"))
-    return latest.withColumn("month", month_of("txn_date"))
+        entered = changes.where("is_newer").select("month")
+        left_or_amended = changes.where("known_last IS NOT NULL").select("known_month")
+        self._table.rewrite(entered.union(left_or_amended), lambda stored: _with_changes(stored, changes))
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A newer version replaces the stored row; an older one only moves its ``first_loaded_at``."""
+    kept = (
+        stored.join(changes.selectExpr("txn_id", "is_newer", "first_loaded_at AS earliest"), "txn_id", "left")
+        .where("is_newer IS NOT TRUE")
+        .withColumn("first_loaded_at", F.least("first_loaded_at", "earliest"))
+    )
+    return kept.select(*stored.columns).union(changes.where("is_newer").select(*stored.columns))

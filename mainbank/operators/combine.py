@@ -36,7 +36,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     Spark cannot split that side of such a join, so the right rows are salted here. A left row is repeated only for
     the salts that its key really has: once for an ordinary key, ``SALTS`` times for a hot one.
     """
-    salted = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), F.lit(SALTS)))
+    salted = right.withColumn("_salt", _salt_of(*right.columns))
     used = salted.select(*keys, "_salt").distinct()
     return left.join(used, list(keys), "left").join(salted, [*keys, "_salt"], how).drop("_salt")
 
@@ -50,7 +50,7 @@ def with_group_totals(
     ``spread_by``, which should differ among its rows; only one partial result per salt meets in one place. Keys must
     not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", _salt_of(spread_by))
     parts = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = parts.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
@@ -67,3 +67,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping
 def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """``rows`` with 0 for null in ``columns``."""
     return rows.withColumns({name: or_zero(name) for name in columns})
+
+
+def _salt_of(*columns: str) -> Column:
+    # Unlike a remainder, a mask is never null. No null test then sets the plan's two branches apart, and they can
+    # share the shuffle that feeds them.
+    return F.xxhash64(*columns).bitwiseAND(SALTS - 1)

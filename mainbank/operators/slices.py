@@ -24,9 +24,11 @@ def assign_periods(rows: DataFrame, column: str, spans: Mapping[date, Span]) ->
 def latest_snapshot(rows: DataFrame, column: str, spans: Mapping[date, Span]) -> DataFrame:
     """For each ``period``, all rows of the table-wide latest date in its span; none if the span has no rows.
 
-    The date is chosen for the whole table, never per key. The broadcast side has one row per period, and on a table
-    partitioned by ``column`` it prunes the scan to the chosen loads.
+    The date is chosen for the whole table, never per key. A single date reaches the scan as a filter. Several are
+    broadcast, one row per period, and prune the scan of a table that is partitioned by ``column``.
     """
     rows = rows.where(within(column, *spans.values()))
+    if len(spans) == 1:
+        return assign_periods(rows.where(F.col(column) == rows.agg(F.max(column)).scalar()), column, spans)
     loads = assign_periods(rows.select(column).distinct(), column, spans)
     return rows.join(F.broadcast(loads.groupBy("period").agg(F.max(column).alias(column))), column)

@@ -6,22 +6,19 @@ an aggregation, it collapses a flood of copies before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(rows: DataFrame, keys: Sequence[str] = ("txn_id",), **instead: Column) -> DataFrame:
-    """The last delivered row per key, nulls included. ``instead`` gives other aggregates for some columns."""
-    return _version(rows, keys, "max_by", instead)
+def latest_version(rows: DataFrame, *extra: Column) -> DataFrame:
+    """The last delivered row per ``txn_id``, nulls included, with any ``extra`` aggregates of all its deliveries."""
+    return rows.groupBy("txn_id").agg(*_picked(rows, "max_by"), *extra)
 
 
-def first_version(rows: DataFrame, keys: Sequence[str] = ("txn_id",)) -> DataFrame:
-    """The first delivered row per key."""
-    return _version(rows, keys, "min_by", {})
+def first_version(rows: DataFrame) -> DataFrame:
+    """The first delivered row per ``txn_id``."""
+    return rows.groupBy("txn_id").agg(*_picked(rows, "min_by"))
 
 
-def _version(rows: DataFrame, keys: Sequence[str], pick: str, instead: dict[str, Column]) -> DataFrame:
-    picked = {name: F.expr(f"{pick}(`{name}`, loaded_at)") for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (picked | instead).items()))
+def _picked(rows: DataFrame, pick: str) -> list[Column]:
+    return [F.expr(f"{pick}(`{name}`, loaded_at) AS `{name}`") for name in rows.columns if name != "txn_id"]

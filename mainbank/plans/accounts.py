@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mainbank.functions.conditions import passes_all
 from mainbank.functions.dates import count_months, month_of, months_apart
 from mainbank.functions.numbers import MONEY_TOTAL, cap
-from mainbank.functions.text import as_code, as_decimal, mentions_any
+from mainbank.functions.text import as_decimal, code_in, mentions_any
 from mainbank.model import DEFAULT_MODEL, AccountRules, Model
 from mainbank.operators.slices import latest_snapshot
 from mainbank.plans.keys import CUSTOMER_PERIOD
@@ -47,7 +47,7 @@ def movement_tests(rules: AccountRules) -> dict[str, Column]:
     """What a movement must pass to show use: not reversed, of a listed kind or a deposit, and no salary."""
     return {
         "reversal": F.col("reversal") == rules.not_reversed,
-        "txn_code": as_code("txn_code").isin(rules.deposit_code, *rules.usage_codes),
+        "txn_code": code_in("txn_code", [rules.deposit_code, *rules.usage_codes]),
         "description": ~_is_deposit(rules) | ~mentions_any("description", rules.salary_fragments),
     }
 
@@ -106,4 +106,4 @@ def account_usage(held: DataFrame, rules: AccountRules) -> DataFrame:
 
 def _is_deposit(rules: AccountRules) -> Column:
     # The substring test spares nearly all rows the cost of reading the code as a number.
-    return F.col("txn_code").contains(str(rules.deposit_code)) & (as_code("txn_code") == rules.deposit_code)
+    return F.col("txn_code").contains(str(rules.deposit_code)) & code_in("txn_code", [rules.deposit_code])

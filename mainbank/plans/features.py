@@ -31,7 +31,7 @@ class LedgerTotals(NamedTuple):
     """All that the score needs from the four ledgers: sums per month, which belong to no period yet."""
 
     account_months: DataFrame
-    category_months: DataFrame
+    monthly_breadth: DataFrame
 
 
 def ledger_totals(sources: Sources, windows: Iterable[Span], model: Model = DEFAULT_MODEL) -> LedgerTotals:
@@ -39,7 +39,7 @@ def ledger_totals(sources: Sources, windows: Iterable[Span], model: Model = DEFA
     recent = sources.dated(*windows)
     return LedgerTotals(
         account_months(qualifying_movements(recent["account_txns"], model.accounts)).drop("amount"),
-        category_months(payment_lines(recent, model.payments)).drop("net_amount"),
+        monthly_breadth(category_months(payment_lines(recent, model.payments))).drop("net_amount"),
     )
 
 
@@ -51,7 +51,7 @@ def activity_features(
     held = with_holders(totals.account_months, sources["accounts"], periods, model)
     return [
         account_usage(held, model.accounts).drop("active_months"),
-        payment_profile(monthly_breadth(totals.category_months), periods, model).drop("active_months"),
+        payment_profile(totals.monthly_breadth, periods, model).drop("active_months"),
     ]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mainbank.functions.conditions import passes_all
 from mainbank.functions.dates import month_of
 from mainbank.functions.numbers import MONEY, cap, sum_cents
-from mainbank.functions.text import as_code, as_decimal, is_number, relabel, trimmed
+from mainbank.functions.text import as_code, as_decimal, code_in, is_number, relabel, trimmed
 from mainbank.model import DEFAULT_MODEL, Model, PaymentRules
 from mainbank.operators.combine import stack
 from mainbank.operators.slices import assign_periods
@@ -39,9 +39,8 @@ def debit_tests(rules: PaymentRules) -> dict[str, Column]:
 
 def credit_tests(rules: PaymentRules) -> dict[str, Column]:
     """A credit operation counts if it is spending at a readable merchant code that is no internal process."""
-    is_internal = as_code("merchant_code").isin(*rules.internal_merchants).eqNullSafe(True)
     return {
-        "merchant_code": is_number("merchant_code") & ~is_internal,
+        "merchant_code": is_number("merchant_code") & ~code_in("merchant_code", rules.internal_merchants),
         "txn_type": trimmed("txn_type").isin(*rules.credit_types),
     }
 

@@ -31,7 +31,11 @@ def match_reversals(debit_txns: DataFrame, rules: PaymentRules, max_age_days: in
     current = latest_version(debit_txns.select(*_SAME_PAYMENT, *_IN_TIME, direction, "loaded_at")).drop("loaded_at")
     current = materialize(current.where("direction IS NOT NULL"))
     matchable = F.expr("customer_id IS NOT NULL AND amount IS NOT NULL AND txn_date IS NOT NULL")
-    reversals = stack([_with_opening_bracket(current.where(matchable)), current.where(~matchable)])
+    # Most purchases have no reversal of their amount and need not be put in order. Spark can split a hot key of this
+    # join only if neither side is an aggregation in the same stage, hence the second checkpoint.
+    reversed_payments = materialize(current.where("direction = -1").select(*_SAME_PAYMENT).distinct())
+    contested = current.where(matchable).join(reversed_payments, _SAME_PAYMENT, "left_semi")
+    reversals = stack([_with_opening_bracket(contested), current.where(~matchable)])
     age = F.datediff("txn_date", "opening.txn_date")
     return reversals.where("direction = -1").select(
         "txn_id",
@@ -86,6 +90,5 @@ def _with_opening_bracket(rows: DataFrame) -> DataFrame:
     in_range = Window.partitionBy(*_SAME_PAYMENT, SLICE, "depth").orderBy(*_IN_TIME)
     whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     paired = nested.withColumns({"opening": F.lag(event).over(in_range), "last": F.last(event).over(whole_range)})
-    across_ranges = Window.partitionBy(*_SAME_PAYMENT, "depth").orderBy(SLICE)
-    firsts = paired.where("opening IS NULL").withColumn("opening", F.lag("last").over(across_ranges))
-    return paired.where("opening IS NOT NULL").unionByName(firsts)
+    still_unpaired = Window.partitionBy(*_SAME_PAYMENT, "depth", "opening.txn_id").orderBy(SLICE)
+    return paired.withColumn("opening", F.coalesce("opening", F.lag("last").over(still_unpaired)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,3 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("mainbank").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """The session in which to open the input of a stateful stream.
+
+    Such a stream commits every shuffle partition's state in every batch, and Spark never merges small ones. A cluster
+    keeps the number that it was sized for, but a single machine gets a sibling session with no more than its cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(spark.conf.get(_SHUFFLE_PARTITIONS)) <= cores:
+        return spark
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: str(cores)}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

@@ -24,17 +24,19 @@ def bucket_of(column: str, buckets: int) -> Column:
 class ParquetTable:
     """A table that is written whole, appended to, or replaced by partition."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], partition: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], *partition_by: str) -> None:
         self.spark = spark
         self.path = path
         self.columns = columns
-        self.partition = partition
+        self._partition_by = partition_by
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return all(name.startswith(("_", ".")) for name in SharedPath(self.spark, self.path).names())
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        return self._read(self.path) if SharedPath(self.spark, self.path).exists() else self._no_rows()
+        return self._no_rows() if self.is_new() else self._read(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -55,8 +57,7 @@ class ParquetTable:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = cast_to(rows, self.columns).write.mode(mode)
-        return writer.partitionBy(self.partition) if self.partition else writer
+        return cast_to(rows, self.columns).write.mode(mode).partitionBy(*self._partition_by)
 
 
 class MergeTable(ParquetTable):
@@ -68,6 +69,7 @@ class MergeTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], partition: str) -> None:
         super().__init__(spark, path, columns, partition)
+        self._partition = partition
         self._pending = SharedPath(spark, f"{path}/_pending")
         self._last_batch = SharedPath(spark, f"{path}/_last_batch")
 
@@ -83,26 +85,30 @@ class MergeTable(ParquetTable):
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Rewrite the partitions that ``rows`` falls in as ``combine(stored, rows)``.
+        """Rewrite the partitions that ``rows`` falls in as ``combine(stored, rows)``. A new table just takes ``rows``.
 
-        A stream passes its ``batch_id`` so that a replayed batch is not merged twice.
+        Where combining the same rows twice would change the result, pass the stream's ``batch_id``: a batch that has
+        been merged is then skipped, and a first batch that was cut short is written again.
         """
         self.recover()
-        if batch_id is not None and self._last_batch.exists() and batch_id <= int(self._last_batch.read_text()):
-            return
-        rows = materialize(rows)
-        self.rewrite(rows, lambda stored: combine(stored, rows), batch_id)
+        last_batch = self._last_batch.read_text()
+        if self.is_new() if batch_id is None else not last_batch:
+            self.overwrite_partitions(rows.hint("rebalance", self._partition))
+            self._record(batch_id)
+        elif batch_id is None or batch_id > int(last_batch):
+            rows = materialize(rows)
+            self.rewrite(rows, lambda stored: combine(stored, rows), batch_id)
 
     def rewrite(
         self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Rewrite the partitions named in ``touched`` as ``change(stored)``, which must stay inside them."""
         self.recover()
-        values = touched.select(F.col(self.partition).cast("string")).distinct().collect()
+        values = touched.select(F.col(self._partition).cast("string")).distinct().collect()
         partitions = [value for (value,) in values]
         if not partitions:
             return
-        rows = change(self.read().where(self._is_in(partitions))).hint("rebalance", self.partition)
+        rows = change(self.read().where(self._is_in(partitions))).hint("rebalance", self._partition)
         with SharedPath.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             self._writer(rows, "append").parquet(staged)
             self._pending.write_text(json.dumps({"staged": staged, "partitions": partitions, "batch_id": batch_id}))
@@ -110,20 +116,23 @@ class MergeTable(ParquetTable):
 
     def recover(self) -> None:
         """Finish the rewrite that an earlier run noted but did not complete, if there is one."""
-        note = self._pending.read_text() if self._pending.exists() else ""
+        note = self._pending.read_text()
         # A note that was cut short is from a run that stopped before it touched the table.
         if note.endswith("}"):
             self._publish(**json.loads(note))
 
     def _publish(self, staged: str, partitions: list[str | None], batch_id: int | None) -> None:
         self.overwrite_partitions(self._read(staged))
-        folders = {f"{self.partition}={value or _NULL_PARTITION}" for value in partitions}
+        folders = {f"{self._partition}={value or _NULL_PARTITION}" for value in partitions}
         for emptied in folders - set(SharedPath(self.spark, staged).names()):
-            self._no_rows().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            self._no_rows().drop(self._partition).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        self._record(batch_id)
+        self._pending.write_text("")
+
+    def _record(self, batch_id: int | None) -> None:
         if batch_id is not None:
             self._last_batch.write_text(str(batch_id))
-        self._pending.write_text("")
 
     def _is_in(self, partitions: list[str | None]) -> Column:
-        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
+        value = F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
         return value.isin([partition or _NULL_PARTITION for partition in partitions])

@@ -11,16 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from mainbank.functions.conditions import first_failure
 from mainbank.functions.dates import month_of
 from mainbank.functions.numbers import MONEY_TOTAL
-from mainbank.functions.text import is_digits
+from mainbank.functions.text import is_digits, relabel
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.plans.accounts import account_months, monthly_account_activity, qualifying_movements, with_holders
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sources import Sources
 from mainbank.sources.schemas import COLUMNS
 from mainbank.streaming.job import StreamJob
-from mainbank.workspace import materialize
 
 ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
 
 
 class LedgerIngest(StreamJob):
@@ -34,31 +34,29 @@ class LedgerIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = {**COLUMNS["account_txns"], "outcome": "string", "month": "date"}
-        self.accepted = ParquetTable(spark, f"{folder}/accepted", columns, "month")
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", columns)
+        # The two tables are the halves of a third, so that one pass over a batch writes both.
+        self._landed = ParquetTable(spark, f"{folder}/landed", {**columns, "area": "string"}, "area", "month")
+        self.accepted = ParquetTable(spark, f"{folder}/landed/area={ACCEPTED}", columns, "month")
+        self.quarantine = ParquetTable(spark, f"{folder}/landed/area={QUARANTINE}", columns, "month")
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         return arrivals["account_txns"].writeStream.foreachBatch(lambda batch, _: self._land(batch))
 
     def result(self) -> DataFrame:
         """Stored deliveries, transactions and money per outcome and month."""
-        return self._stored().groupBy("outcome", "month").agg(
+        return self._landed.read().groupBy("outcome", "month").agg(
             F.count("*").alias("deliveries"), F.count_distinct("txn_id").alias("txns"), F.sum("amount").alias("amount")
         )
 
-    def _stored(self) -> DataFrame:
-        return self.accepted.read().unionByName(self.quarantine.read())
-
     def _land(self, batch: DataFrame) -> None:
-        first, last = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
-        if first is None:
-            return
-        seen = self._stored().where(f"loaded_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
         outcome = first_failure({"no_date": F.isnotnull("txn_date"), "bad_account": is_digits("account_no")}, ACCEPTED)
-        new = batch.distinct().join(seen, ["txn_id", "loaded_at"], "left_anti")
-        new = materialize(new.withColumns({"outcome": outcome, "month": month_of("txn_date")}))
-        self.accepted.append(new.where(F.col("outcome") == ACCEPTED))
-        self.quarantine.append(new.where(F.col("outcome") != ACCEPTED).hint("rebalance"))
+        new = batch.distinct()
+        if not self._landed.is_new():
+            first, last = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
+            same_loads = F.col("loaded_at").between(F.to_timestamp_ntz(F.lit(first)), F.to_timestamp_ntz(F.lit(last)))
+            new = new.join(self._landed.read().where(same_loads), ["txn_id", "loaded_at"], "left_anti")
+        judged = new.withColumns({"outcome": outcome, "month": month_of("txn_date")})
+        self._landed.append(judged.withColumn("area", relabel("outcome", [(ACCEPTED, ACCEPTED)], QUARANTINE)))
 
 
 class AccountActivity(StreamJob):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.defaults import HISTORY, OPEN_PERIOD, PERIOD, RUN_DATE
 from mainbank.model import DEFAULT_MODEL, Model
+from mainbank.session import session_for_state
 from mainbank.sinks import ScoreTable
 from mainbank.sources import Sources
 from mainbank.streaming.accounts import AccountActivity, LedgerIngest
@@ -45,7 +46,7 @@ def stream_payment_profile(
 ) -> DataFrame:
     """Every period's payment profiles, kept current as card and wallet rows arrive."""
     job = PaymentProfiles(spark, target or new_folder(spark, "payment_profiles"), periods, model)
-    return job.catch_up(Sources.from_arrivals(spark, data_dir))
+    return job.catch_up(Sources.from_arrivals(session_for_state(spark), data_dir))
 
 
 def stream_debit_activity_spells(
@@ -61,7 +62,7 @@ def stream_wallet_approval_windows(
 ) -> DataFrame:
     """Each shop's wallet approval rate over a sliding day, with an alert for outages."""
     job = ApprovalWindows(spark, target or new_folder(spark, "approval_windows"), model)
-    return job.catch_up(Sources.from_arrivals(spark, data_dir))
+    return job.catch_up(Sources.from_arrivals(session_for_state(spark), data_dir))
 
 
 def stream_wallet_reversal_pairs(
@@ -72,7 +73,7 @@ def stream_wallet_reversal_pairs(
     A run without ``target`` cannot be resumed, so it treats the feed as ended and reports every reversal.
     """
     job = ReversalPairs(spark, target or new_folder(spark, "reversal_pairs"), model)
-    arrivals = Sources.from_arrivals(spark, data_dir)
+    arrivals = Sources.from_arrivals(session_for_state(spark), data_dir)
     return job.catch_up(arrivals) if target else job.close(arrivals)
 
 

@@ -15,11 +15,12 @@ from mainbank.operators.combine import stack
 from mainbank.operators.slices import assign_periods
 from mainbank.plans.accounts import account_months, qualifying_movements
 from mainbank.plans.features import LedgerTotals
-from mainbank.plans.payments import category_months, payment_lines
+from mainbank.plans.payments import category_months, monthly_breadth, payment_lines
 from mainbank.plans.scores import primacy_scores
 from mainbank.sinks import ParquetTable, ScoreTable
 from mainbank.sources import Sources
 from mainbank.streaming.job import StreamJob
+from mainbank.workspace import materialize
 
 _SEED_BATCH = -1
 _TOTALS_COLUMNS = {
@@ -55,7 +56,8 @@ class PeriodReclose(StreamJob):
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            self._store_totals(batch.where("units IS NULL"), batch.where("units IS NOT NULL"), batch_id)
+            rows = materialize(batch)
+            self._store_totals(rows.where("units IS NULL"), rows.where("units IS NOT NULL"), batch_id)
             added = self._totals.read().where(F.col("batch") == batch_id)
             affected = assign_periods(added, "month", self._windows).select("period").distinct().collect()
             if affected:
@@ -82,5 +84,6 @@ class PeriodReclose(StreamJob):
         categories = stored.where("net_count IS NOT NULL").groupBy("month", "customer_id", "category").agg(
             F.sum("net_count").alias("net_count"), F.sum("net_cents").alias("net_cents")
         )
-        totals = LedgerTotals(stored.where("txn_count IS NOT NULL").select("account_no", "month", "txn_count"), categories)
+        accounts = stored.where("txn_count IS NOT NULL").select("account_no", "month", "txn_count")
+        totals = LedgerTotals(accounts, monthly_breadth(categories))
         self._table.replace(primacy_scores(sources, periods, self._model, totals), periods)

@@ -136,7 +136,9 @@ class ReversalPairs(StreamJob):
         return self._pairs.read()
 
     def close(self, arrivals: Sources) -> DataFrame:
-        """Catch up, then declare the feed ended for good, so that the reversals still waiting are written too."""
-        self.catch_up(arrivals)
+        """Take one last batch and end the feed for good, so that the reversals still waiting are written too.
+
+        If ``arrivals`` limits the size of a batch, catch up first.
+        """
         SharedPath(self.spark, f"{self._signals}/end_of_feed").write_text("closed\n")
         return self.catch_up(arrivals)

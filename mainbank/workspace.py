@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainbank.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _local_folder(context.master)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _local_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,8 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every machine of the cluster can reach")
     folder = tempfile.mkdtemp(prefix="mainbank-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -16,7 +16,7 @@ from mainbank.plans.holdings import product_holdings
 from mainbank.plans.payments import payment_lines
 from mainbank.sources.schemas import LEDGERS
 from mainbank.workspace import materialize
-from tests.support import JANUARY, supplied_tables
+from tests.support import JANUARY, supplied_tables, tuples
 
 
 def plan_of(rows):
@@ -49,11 +49,13 @@ def test_lookups_are_broadcast_only_while_they_are_small(supplied, setting):
     assert "Broadcast" not in plan_of(payment_lines(supplied))
 
 
-def test_only_the_chosen_load_of_a_partitioned_snapshot_is_read(spark, supplied, tmp_path):
+@pytest.mark.parametrize("periods", [[JANUARY], HISTORY], ids=["one period", "several"])
+def test_only_the_chosen_loads_of_a_partitioned_snapshot_are_read(spark, supplied, tmp_path, periods):
     supplied["holdings"].write.partitionBy("load_date").parquet(str(tmp_path / "holdings.parquet"))
-    partitioned = product_holdings(Sources.from_folder(spark, str(tmp_path))["holdings"], [JANUARY])
-    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(load_date", plan_of(partitioned))
-    assert partitioned.count() == product_holdings(supplied["holdings"], [JANUARY]).count()
+    # Made-up damage to a load of the right month that is not its last: reading it would fail.
+    (tmp_path / "holdings.parquet" / "load_date=2024-01-15" / "damaged.parquet").write_text("not Parquet")
+    partitioned = Sources.from_folder(spark, str(tmp_path))["holdings"]
+    assert tuples(product_holdings(partitioned, periods)) == tuples(product_holdings(supplied["holdings"], periods))
 
 
 def test_top_rows_are_cut_before_the_shuffle(supplied):

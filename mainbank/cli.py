@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from mainbank.jobs.close import backfill, close_month
-from mainbank.jobs.review import summarize_history
+from mainbank.jobs.stored_scores import summarize_history
 from mainbank.library.files import read_library
 from mainbank.library.indexes import DEFAULT_STYLE, IndexStyle, refresh_indexes
 from mainbank.model import DEFAULT_MODEL, Model

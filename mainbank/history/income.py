@@ -16,12 +16,13 @@ def carry_forward(income: DataFrame, first: date, last: date, max_age_months: in
 
     A month's estimate is its highest positive income. Later estimates never fill earlier months.
     """
+    in_order = Window.partitionBy("customer_id").orderBy("source_month")
     estimates = (
         income.where(within("month", Span(shift_month(first, -max_age_months), last)))
         .where("customer_id IS NOT NULL AND day(month) = 1 AND income > 0")
         .groupBy("customer_id", F.col("month").alias("source_month"))
         .agg(F.max("income").alias("income"))
-        .withColumn("next_month", F.lead("source_month").over(Window.partitionBy("customer_id").orderBy("source_month")))
+        .withColumn("next_month", F.lead("source_month").over(in_order))
     )
     oldest = F.least(months_apart("source_month", "next_month") - 1, F.lit(max_age_months))
     return (

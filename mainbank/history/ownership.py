@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mainbank.functions.dates import month_of
 from mainbank.functions.numbers import MONEY_TOTAL
 from mainbank.functions.text import is_digits, plain_digits
-from mainbank.operators.combine import stack
+from mainbank.operators.combine import literal_rows, stack
 from mainbank.operators.runs import consecutive_runs
 from mainbank.plans.accounts import holder_account, movement_account
 
@@ -50,16 +50,19 @@ def activity_as_of(movements: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
     )
     totals = [F.sum("txn_count").alias("txn_count"), F.sum("amount").cast(MONEY_TOTAL).alias("amount")]
-    return (
+    latest_load = F.max("load_date").over(Window.partitionBy("account").orderBy("day"))
+    listing = F.expr("coalesce(concat(account, '@', string(load_date)), '') AS listing")
+    months = (
         stack([days, loads])
-        .withColumn("load_date", F.max("load_date").over(Window.partitionBy("account").orderBy("day")))
+        .withColumn("load_date", latest_load)
         .where("txn_count IS NOT NULL")
-        .groupBy("account", "load_date", month_of("day").alias("month"))
-        .agg(*totals)
-        .join(holders, ["account", "load_date"], "left")
-        .groupBy("customer_id", "month")
+        .groupBy(listing, month_of("day").alias("month"))
         .agg(*totals)
     )
+    # A holder row for the empty listing makes this an inner join, in which Spark can split either side of a hot key.
+    nobody = literal_rows(accounts.sparkSession, [("", None)], {"listing": "string", "customer_id": "bigint"})
+    credited = months.join(holders.select(listing, "customer_id").union(nobody), "listing")
+    return credited.groupBy("customer_id", "month").agg(*totals)
 
 
 def _numbered_loads(accounts: DataFrame) -> DataFrame:

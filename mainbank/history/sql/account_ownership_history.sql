@@ -4,7 +4,8 @@ WITH numbered AS (
 ), listed AS (
     SELECT *, number - row_number() OVER (PARTITION BY account_number, customer_id ORDER BY number) AS run
     FROM (
-        SELECT DISTINCT regexp_extract(account_no, '^\s*0*(\d+)\s*$', 1) AS account_number, customer_id, load_date, number
+        SELECT DISTINCT regexp_extract(account_no, '^\s*0*(\d+)\s*$', 1) AS account_number,
+               customer_id, load_date, number
         FROM accounts JOIN numbered USING (load_date)
         WHERE customer_id IS NOT NULL AND account_number <> ''
     )

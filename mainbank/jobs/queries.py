@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.defaults import HISTORY, RUN_DATE
 from mainbank.jobs.close import backfill, close_month
-from mainbank.jobs.review import reclose, summarize_history
+from mainbank.jobs.stored_scores import reclose, summarize_history
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.operators.combine import literal_rows
 from mainbank.periods import Span, month_end, shift_month

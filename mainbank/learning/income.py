@@ -25,7 +25,8 @@ def impute_income(panel: DataFrame, rules: IncomeRules, test_every: int = 5, pen
         **{f"has_{name}": F.expr(f"int({name} > 0)") for name in _AMOUNTS},
         **{f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in (*_AMOUNTS, *_COUNTS)},
     }
-    split = F.when(F.col("income") == 0, "missing").when(F.col("customer_id") % test_every == 0, "test").otherwise("train")
+    held_out = F.col("customer_id") % test_every == 0
+    split = F.when(F.col("income") == 0, "missing").when(held_out, "test").otherwise("train")
     customers = panel.withColumns({**predictors, "split": split})
     training = customers.where("split = 'train'")
     predicted = F.lit(0.0)

@@ -40,7 +40,7 @@ def fit_logistic(
     examples: DataFrame, predictors: Sequence[str], label: Column, penalty: float, standardize: bool
 ) -> LinearModel:
     """Minimize the mean log loss plus ``penalty / 2`` times the sum of the squared coefficients."""
-    regression = LogisticRegression(family="binomial", regParam=penalty, standardization=standardize, maxIter=500, tol=1e-9)
+    regression = LogisticRegression(regParam=penalty, standardization=standardize, maxIter=500, tol=1e-9)
     return _rounded(regression.fit(_training_set(examples, predictors, label)), predictors)
 
 

@@ -21,8 +21,9 @@ def learn_uptake(baskets: DataFrame, prior_takers: float = 20) -> dict[str, Line
     It is a naive Bayes model: the product's overall rate, times a factor for holding or lacking each other product.
     ``prior_takers`` pulls the factors that rest on few customers towards 1.
     """
-    moves = baskets.select("basket", shifted("basket", 1).alias("next_basket")).dropna().groupBy("basket", "next_basket")
-    chances = moves.count().select("*", each_product()).where("(basket & bit) = 0").selectExpr(
+    moves = baskets.select("basket", shifted("basket", 1).alias("next_basket")).dropna()
+    counted = moves.groupBy("basket", "next_basket").count()
+    chances = counted.select("*", each_product()).where("(basket & bit) = 0").selectExpr(
         "product", "basket", "`count` AS chances", "if((next_basket & bit) != 0, `count`, 0) AS takers"
     )
     totals = chances.groupBy("product").agg(
@@ -65,7 +66,8 @@ def backtest_offers(baskets: DataFrame, period: date, outcome_period: date) -> D
     outcomes = baskets.where(F.col("period") == outcome_period).selectExpr("customer_id", "basket AS outcome")
     customers = baskets.where(F.col("period") == period).join(outcomes, "customer_id", "left")
     taken = holds("outcome", relabel("product", PRODUCT_BITS.items())).eqNullSafe(True)
-    return best_offers(customers, models).select("customer_id", "position", "product", "propensity", taken.alias("taken"))
+    offers = best_offers(customers, models)
+    return offers.select("customer_id", "position", "product", "propensity", taken.alias("taken"))
 
 
 def _uptake_model(totals: Row, prior_takers: float) -> LinearModel:

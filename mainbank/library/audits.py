@@ -33,9 +33,9 @@ def anchor_collisions(headers: DataFrame) -> DataFrame:
     A template copied without a new title can put any number of files in one group, so no step sorts a whole group.
     """
     group = ["directory", "anchor"]
-    anchors = materialize(headers.select("path", directory_of("path").alias("directory"), query_anchor().alias("anchor")))
+    anchors = headers.select("path", directory_of("path").alias("directory"), query_anchor().alias("anchor"))
     totals = {"group_size": (F.sum, F.lit(1)), "first_path": (F.min, "path")}
-    colliding = with_group_totals(anchors, group, totals, "path").where("group_size > 1")
+    colliding = with_group_totals(materialize(anchors), group, totals, "path").where("group_size > 1")
     return running_totals(colliding.withColumn("files", F.lit(1)), group, ["path"], ["files"]).selectExpr(
         "path", *group, "group_size", "files_so_far AS position", "first_path"
     )

@@ -24,7 +24,7 @@ def parent_of(directory: str) -> Column:
 
 
 def is_query_file() -> Column:
-    """Whether ``path`` has the extension ``.sql``. In a name like ``.sql`` the dot starts the name, not an extension."""
+    """Whether ``path`` has the extension ``.sql``. The leading dots of a name start no extension."""
     return F.col("path").endswith(".sql") & F.col("path").rlike(r"[^/.]\.+sql\z")
 
 

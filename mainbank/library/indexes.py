@@ -30,7 +30,7 @@ class IndexStyle:
     """
 
     notice: str = markdown.NOTICE
-    page_bytes: int = 512 * 2**20
+    page_bytes: int = 256 * 2**20
 
 
 DEFAULT_STYLE = IndexStyle()
@@ -42,23 +42,19 @@ def build_indexes(files: DataFrame, style: IndexStyle = DEFAULT_STYLE, only: Dat
     An index has a heading, a link to each direct subdirectory and query file by name, and then the files' sections.
     """
     tree = directories(files).select("directory")
-    children = stack([files.where(is_query_file()).select("path", "content"), tree.toDF("path")])
+    children = stack([
+        files.where(is_query_file()).selectExpr("path", "content", "true AS is_query"),
+        tree.selectExpr("directory AS path", "false AS is_query"),
+    ])
     children = children.withColumn("directory", directory_of("path")).where("directory != ''")
     if only is not None:
-        tree, children = (rows.join(only, "directory", "left_semi") for rows in (tree, children))
-    children = _with_pages(children, style.page_bytes)
+        tree = tree.join(only, "directory", "left_semi")
+        children = materialize(children.join(only, "directory", "left_semi"))
 
-    queries = parse_headers(children.where("content IS NOT NULL")).withColumns(
-        {"link": markdown.query_link(), "section": markdown.query_section(style.notice)}
-    )
-    subdirectories = children.where("content IS NULL").withColumns(
-        {"link": markdown.directory_link("path"), "section": F.lit("")}
-    )
-    item = F.struct(name_of("path").alias("name"), "link", "section").alias("item")
-    items = [rows.select("directory", "page", item) for rows in (queries, subdirectories)]
-    pages = stack([*items, tree.withColumn("page", F.lit(1))]).groupBy("directory", "page")
+    first_pages = tree.withColumn("page", F.lit(1))
+    pages = stack([_items(_with_pages(children, style.page_bytes), style.notice), first_pages])
     body = [F.array_join("items.link", ""), F.array_join("items.section", "")]
-    return pages.agg(F.sort_array(F.collect_list("item")).alias("items")).select(
+    return pages.groupBy("directory", "page").agg(F.sort_array(F.collect_list("item")).alias("items")).select(
         "directory",
         F.expr("concat(directory, '/README', if(page = 1, '', concat('-', page)), '.md') AS file_path"),
         F.concat(markdown.heading("directory"), *body).alias("content"),
@@ -127,6 +123,18 @@ class IndexStore:
         return changes.select("file_path", "change")
 
 
+def _items(children: DataFrame, notice: str) -> DataFrame:
+    """Each child's ``item``: its name, its link and its section. All rendering happens here, before the shuffle."""
+    queries = parse_headers(children.where("is_query")).withColumns(
+        {"link": markdown.query_link(), "section": markdown.query_section(notice)}
+    )
+    subdirectories = children.where("NOT is_query").withColumns(
+        {"link": markdown.directory_link("path"), "section": F.lit("")}
+    )
+    item = F.struct(name_of("path").alias("name"), "link", "section").alias("item")
+    return stack(rows.select("directory", "page", item) for rows in (queries, subdirectories))
+
+
 def _with_pages(children: DataFrame, page_bytes: int) -> DataFrame:
     """Add each child's ``page``. Only directories that need several pages are put in order to find it."""
     size = F.expr(f"bigint(octet_length(path)) + coalesce(octet_length(content), 0) + {_MARKUP_BYTES} AS size")

@@ -1,3 +1,3 @@
 SELECT month AS period, customer_id,
-       CAST(CASE WHEN i.income IS NOT NULL THEN least(greatest(i.income, 150000), 15000000) END AS DECIMAL(18,2)) AS income
+       if(i.income IS NULL, NULL, least(greatest(i.income, 150000), 15000000))::DECIMAL(18,2) AS income
 FROM income i

@@ -1,4 +1,4 @@
 SELECT month, customer_id,
-       CAST(CASE WHEN sum(debt_thousands) >= 10 THEN 1000 * sum(debt_thousands) ELSE 0 END AS DECIMAL(28,2)) AS market_debt
+       if(sum(debt_thousands) >= 10, 1000 * sum(debt_thousands), 0)::DECIMAL(28,2) AS market_debt
 FROM market_debt
 GROUP BY ALL

@@ -3,7 +3,8 @@ SELECT scored.* EXCLUDE (core, secondary, minor), tier
 FROM (
     SELECT *,
            checking + sight_account + credit_card + payroll AS core,
-           term_deposit + mutual_funds + additional_card + insurance + account_autopay + card_autopay + mortgage AS secondary,
+           term_deposit + mutual_funds + additional_card + insurance
+               + account_autopay + card_autopay + mortgage AS secondary,
            transit_card + savings AS minor,
            (50 * core + 20 * secondary + 10 * minor)::DOUBLE AS product_points,
            (130 * core + 60 * secondary + 30 * minor)::DOUBLE AS holdings_score,

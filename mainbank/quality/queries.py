@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainbank.defaults import FIRST_MONTH, OPEN_PERIOD, PERIOD
+from mainbank.defaults import FIRST_MONTH, HISTORY, OPEN_PERIOD, PERIOD
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_range, shift_month
-from mainbank.quality import consistency, coverage, timing, validation
+from mainbank.quality import consistency, coverage, sensitivity, timing, validation
 from mainbank.sources import Sources
 from mainbank.workspace import new_folder
 
@@ -77,3 +77,17 @@ def salary_deposit_check(
 ) -> DataFrame:
     """The payroll flag checked against the salary deposits seen."""
     return consistency.payroll_evidence(Sources.from_folder(spark, data_dir), period, model)
+
+
+def activity_scale_bounds(
+    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """The minimum and maximum that scale each activity feature, and how few customers set them."""
+    return sensitivity.scale_bounds(Sources.from_folder(spark, data_dir), periods, model)
+
+
+def redelivery_score_impact(
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Each customer's score as published and as it would be if every transaction counted only once."""
+    return sensitivity.redelivery_impact(Sources.from_folder(spark, data_dir), period, model)

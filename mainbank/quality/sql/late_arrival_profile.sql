@@ -12,6 +12,7 @@ WITH first_arrivals AS (
 )
 SELECT ledger, month, count(*) AS txns, min(delay) FILTER (2 * place >= n) AS p50_delay,
        min(delay) FILTER (100 * place >= 99 * n) AS p99_delay, max(delay) AS max_delay,
-       count(*) FILTER (missed) AS missed_close, coalesce(sum(amount) FILTER (missed), 0)::DECIMAL(28,2) AS missed_amount
+       count(*) FILTER (missed) AS missed_close,
+       coalesce(sum(amount) FILTER (missed), 0)::DECIMAL(28,2) AS missed_amount
 FROM ranked
 GROUP BY ALL

@@ -18,24 +18,25 @@ WITH checked AS (
     UNION ALL
     SELECT 'credit_txns', customer_id IS NULL, txn_date IS NULL, [merchant_code], t::VARCHAR FROM credit_txns t
     UNION ALL
-    SELECT 'wallet_txns', customer_id IS NULL, txn_date IS NULL, [if(message_type = '5210', void_amount, NULL)], t::VARCHAR
+    SELECT 'wallet_txns', customer_id IS NULL, txn_date IS NULL,
+           [if(message_type = '5210', void_amount, NULL)], t::VARCHAR
     FROM wallet_txns t
     UNION ALL
     SELECT 'category_map', category_code IS NULL, false, [], t::VARCHAR FROM category_map t
     UNION ALL
     SELECT 'merchants', category_code IS NULL, false, [], t::VARCHAR FROM merchants t
-), judged AS (
+), sorted_out AS (
     SELECT source, whole_row, CASE
         WHEN no_key THEN 'missing_key'
         WHEN no_date THEN 'bad_date'
         WHEN len([x FOR x IN numbers IF x IS NOT NULL AND TRY_CAST(x AS DECIMAL(38,9)) IS NULL]) > 0 THEN 'bad_number'
-        ELSE 'valid' END AS verdict
+        ELSE 'valid' END AS outcome
     FROM checked
 )
-SELECT source, count(verdict) AS row_count, count(*) FILTER (verdict = 'missing_key') AS missing_key,
-       count(*) FILTER (verdict = 'bad_date') AS bad_date, count(*) FILTER (verdict = 'bad_number') AS bad_number,
-       count(*) FILTER (verdict = 'valid') AS valid, count(verdict) - count(DISTINCT whole_row) AS repeated_rows
+SELECT source, count(outcome) AS row_count, count(*) FILTER (outcome = 'missing_key') AS missing_key,
+       count(*) FILTER (outcome = 'bad_date') AS bad_date, count(*) FILTER (outcome = 'bad_number') AS bad_number,
+       count(*) FILTER (outcome = 'valid') AS valid, count(outcome) - count(DISTINCT whole_row) AS repeated_rows
 FROM unnest(['holdings', 'accounts', 'market_debt', 'own_debt', 'income', 'account_txns', 'debit_txns', 'credit_txns',
              'wallet_txns', 'category_map', 'merchants']) AS sources(source)
-LEFT JOIN judged USING (source)
+LEFT JOIN sorted_out USING (source)
 GROUP BY source

@@ -37,7 +37,9 @@ def close_readiness(sources: Sources, periods: Sequence[date], calendar: Calenda
     """
     spans = {source: calendar.spans(source, periods) for source in DATE_COLUMN}
     days = stack(
-        sources[source].where(within(column, *spans[source].values())).selectExpr(f"'{source}' AS name", f"{column} AS day")
+        sources[source]
+        .where(within(column, *spans[source].values()))
+        .selectExpr(f"'{source}' AS name", f"{column} AS day")
         for source, column in DATE_COLUMN.items()
     ).groupBy("name", "day").agg(F.count("*").alias("rows"))
     slices = literal_rows(
@@ -63,10 +65,8 @@ def late_arrivals(sources: Sources, calendar: Calendar) -> DataFrame:
 
     The quantiles come from a histogram with one row per day of delay, so no month is sorted.
     """
-    arrivals = stack(
-        first_version(sources[name].select("txn_id", "txn_date", "amount", "loaded_at")).withColumn("ledger", F.lit(name))
-        for name in LEDGERS
-    )
+    needed = ("txn_id", "txn_date", "amount", "loaded_at")
+    arrivals = stack(first_version(sources[name].select(*needed)).withColumn("ledger", F.lit(name)) for name in LEDGERS)
     loaded_on = F.col("loaded_at").cast("date")
     missed = loaded_on >= F.date_add(F.last_day("txn_date"), calendar.close_day)
     histogram = (

@@ -20,7 +20,7 @@ def next_tier_gap(panel: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
     ``options`` is the number of products of that group that the customer does not hold yet.
     """
     bound = relabel("tier", zip(model.tiers.labels, model.tiers.bounds))
-    gaps = panel.withColumn("gap", denoised(bound - F.col("primacy_score"))).where(F.col("tier") != model.tiers.labels[-1])
+    gaps = panel.where(bound.isNotNull()).withColumn("gap", denoised(bound - F.col("primacy_score")))
     lifting_group, options = F.lit(None), F.lit(0)
     for name, group in sorted(model.products.by_name().items(), key=lambda item: -item[1].points):
         lacking = len(group.products) - count_held("basket", group.products)

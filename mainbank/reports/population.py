@@ -36,7 +36,7 @@ def tier_distribution(panel: DataFrame) -> DataFrame:
 
 
 def percentile_ranks(panel: DataFrame) -> DataFrame:
-    """Each customer's exact rank from the top, percentile and decile within the period. Equal scores share all three."""
+    """Each customer's exact rank from the top, percentile and decile within the period. Ties share all three."""
     scores = panel.select("period", "customer_id", "primacy_score", denoised("primacy_score").alias("level"))
     return scores.join(value_counts(scores, ["period"], "level"), ["level", "period"]).selectExpr(
         "period",

@@ -72,7 +72,7 @@ def bundle_rules(baskets: DataFrame, min_support_percent: int = 1) -> DataFrame:
 
 
 def customer_cohorts(holdings: DataFrame, lines: DataFrame) -> DataFrame:
-    """For the customers first listed in each month: how many are listed, and how many buy, in each later loaded month."""
+    """Of the customers first listed in each month: how many are listed, and how many buy, in each loaded month."""
     sightings = stack([
         holdings.select("customer_id", month_of("load_date").alias("month"), F.lit(1).alias("listed")),
         lines.where("units = 1").select("customer_id", "month", F.lit(1).alias("paying")),

@@ -189,7 +189,7 @@ def joint_account_households(spark: SparkSession, data_dir: str, period: date =
 def household_primacy(
     spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
-    """Primacy judged per household instead of per person."""
+    """Primacy measured per household instead of per person."""
     sources = Sources.from_folder(spark, data_dir)
     panel = customer_panel(sources, [period], model)
     return households.household_primacy(panel, sources["accounts"], period, model.tiers)

@@ -52,7 +52,8 @@ def busiest_accounts(account_txns: DataFrame, one_in: int = 500) -> DataFrame:
     The counts are exact. Account numbers are parsed once per spelling, after the movements have been counted.
     """
     spellings = account_txns.groupBy("account_no").count().select(
-        plain_digits("account_no").alias("account_number"), F.when(is_digits("account_no"), F.col("count")).alias("txns")
+        plain_digits("account_no").alias("account_number"),
+        F.when(is_digits("account_no"), F.col("count")).alias("txns"),
     )
     return (
         spellings.groupBy("account_number")

@@ -10,7 +10,8 @@ WITH regular AS (
 SELECT customer_id, merchant, min(month) AS first_month, max(month) AS last_month, count(*) AS months,
        min(charge) AS min_amount, max(charge) AS max_amount
 FROM (
-    SELECT *, month - to_months(row_number() OVER (PARTITION BY customer_id, merchant ORDER BY month)) AS run FROM regular
+    SELECT *, month - to_months(row_number() OVER (PARTITION BY customer_id, merchant ORDER BY month)) AS run
+    FROM regular
 )
 GROUP BY customer_id, merchant, run
 HAVING count(*) >= 3 AND 10 * max(charge) <= 11 * min(charge)

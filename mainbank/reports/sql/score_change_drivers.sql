@@ -3,7 +3,8 @@ WITH parts AS (
     SELECT period, customer_id, primacy_score, unnest(range(6)) AS precedence,
            unnest(['product_points', 'debt_points', 'account_points', 'wallet_points', 'payment_points',
                    'breadth_points']) AS part,
-           unnest([product_points, debt_points, account_points, wallet_points, payment_points, breadth_points]) AS points
+           unnest([product_points, debt_points, account_points, wallet_points, payment_points,
+                   breadth_points]) AS points
     FROM customer_score_panel
 ), changes AS (
     SELECT later.*, earlier.primacy_score AS previous_score, round(later.points - earlier.points, 9) AS change

@@ -16,7 +16,8 @@ WITH measured AS (
     WINDOW whole AS (PARTITION BY period, measure)
 ), gaps AS (
     SELECT period, measure,
-           abs(sum(is_now) OVER up_to / sum(is_now) OVER whole - sum(is_base) OVER up_to / sum(is_base) OVER whole) AS gap
+           abs(sum(is_now) OVER up_to / sum(is_now) OVER whole
+               - sum(is_base) OVER up_to / sum(is_base) OVER whole) AS gap
     FROM compared
     WINDOW whole AS (PARTITION BY period, measure), up_to AS (PARTITION BY period, measure ORDER BY x)
     QUALIFY sum(is_base) OVER whole > 0

@@ -13,7 +13,7 @@ from mainbank.functions.dates import within
 from mainbank.functions.numbers import MONEY_TOTAL
 from mainbank.periods import Span
 from mainbank.sources.schemas import cast_to
-from mainbank.workspace import materialize, new_folder
+from mainbank.workspace import materialize
 
 _DESCRIBED_COLUMNS = (
     ("period", "date", "First day of the scored month"),
@@ -54,7 +54,6 @@ _DESCRIBED_COLUMNS = (
 _DESCRIPTION = "How far the bank is the main bank of each customer, by month"
 
 SCORE_TABLE_COLUMNS = {name: data_type for name, data_type, _ in _DESCRIBED_COLUMNS}
-_DATA_COLUMNS = [name for name in SCORE_TABLE_COLUMNS if name != "period"]
 
 
 class ScoreTable:
@@ -79,7 +78,7 @@ class ScoreTable:
         columns = ", ".join(f"{name} {kind} COMMENT {_quoted(text)}" for name, kind, text in _DESCRIBED_COLUMNS)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (period) "
+            "USING parquet PARTITIONED BY (period) "
             f"COMMENT {_quoted(_DESCRIPTION)} {f'LOCATION {_quoted(folder.uri())}' if folder else ''}"
         )
         if folder and folder.names():
@@ -96,10 +95,9 @@ class ScoreTable:
         if emptied:
             rows = materialize(rows)
             emptied -= {row.period for row in rows.select("period").distinct().collect()}
-        rows.selectExpr(*_DATA_COLUMNS, "period").write.insertInto(self.name, overwrite=True)
-        nothing = f"SELECT {', '.join('NULL' for _ in _DATA_COLUMNS)} WHERE false"
+        self._overwrite("WITH (partitionOverwriteMode = 'dynamic')", rows)
         for period in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (period = DATE '{period}') {nothing}")
+            self._overwrite(f"PARTITION (period = DATE '{period}')", rows.drop("period").limit(0))
 
     def read(self, first: date, last: date) -> DataFrame:
         """The stored rows from period ``first`` through ``last``. There is no way to read without a range."""
@@ -107,6 +105,9 @@ class ScoreTable:
             raise ValueError("reading the score history needs a first and a last period, in that order")
         return self.spark.table(self.name).where(within("period", Span(first, last))).selectExpr(*SCORE_TABLE_COLUMNS)
 
+    def _overwrite(self, scope: str, rows: DataFrame) -> None:
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {scope} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
     def _partitions(self) -> set[date]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {date.fromisoformat(row.partition.removeprefix("period=")) for row in partitions}

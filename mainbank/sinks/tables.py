@@ -39,7 +39,9 @@ class ParquetTable:
         return self._no_rows() if self.is_new() else self._read(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A folder that holds anything but such a table is refused."""
+        if not self._holds_only_this_table():
+            raise ValueError(f"{self.path} holds other data; give a new folder or one that this job wrote")
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -49,6 +51,12 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, "append").parquet(self.path)
 
+    def _holds_only_this_table(self) -> bool:
+        own = ("_", "part-", "spark-staging-", *(f"{column}=" for column in self._partition_by))
+        if not all(name.lstrip(".").startswith(own) for name in SharedPath(self.spark, self.path).names()):
+            return False
+        return self.is_new() or set(self.spark.read.parquet(self.path).columns) == set(self.columns)
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path).selectExpr(*self.columns)
 
@@ -92,7 +100,8 @@ class MergeTable(ParquetTable):
         """
         self.recover()
         last_batch = self._last_batch.read_text()
-        if self.is_new() if batch_id is None else not last_batch:
+        is_first = self.is_new() if batch_id is None else not last_batch
+        if is_first:
             self.overwrite_partitions(rows.hint("rebalance", self._partition))
             self._record(batch_id)
         elif batch_id is None or batch_id > int(last_batch):

@@ -55,8 +55,8 @@ class LedgerIngest(StreamJob):
             first, last = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
             same_loads = F.col("loaded_at").between(F.to_timestamp_ntz(F.lit(first)), F.to_timestamp_ntz(F.lit(last)))
             new = new.join(self._landed.read().where(same_loads), ["txn_id", "loaded_at"], "left_anti")
-        judged = new.withColumns({"outcome": outcome, "month": month_of("txn_date")})
-        self._landed.append(judged.withColumn("area", relabel("outcome", [(ACCEPTED, ACCEPTED)], QUARANTINE)))
+        rows = new.withColumns({"outcome": outcome, "month": month_of("txn_date")})
+        self._landed.append(rows.withColumn("area", relabel("outcome", [(ACCEPTED, ACCEPTED)], QUARANTINE)))
 
 
 class AccountActivity(StreamJob):

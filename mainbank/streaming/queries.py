@@ -1,6 +1,6 @@
 """Each stream run until it has caught up with a folder of source tables, returning what it stored.
 
-``target`` is the job's folder. Give the same one again to resume; without it the job starts afresh in the shared folder.
+``target`` is the job's folder. Give the same one again to resume; without it the job starts afresh.
 """
 
 from __future__ import annotations

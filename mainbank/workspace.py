@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mainbank.filesystem import SharedPath
 from mainbank.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,8 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _local_folder(spark)
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(spark)
+    if not in_use.startswith(SharedPath(spark, folder).uri()):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -9,6 +9,7 @@ from mainbank.periods import month_range
 from mainbank.sources.schemas import HOLDINGS_FLAGS
 
 _MONTHS = month_range(date(2023, 5, 1), date(2024, 2, 1))
+_MERCHANTS = [(3, "Zurbeko"), (3, "zurbeko"), (11, "ZURBEKO"), (None, "Zurbeko"), (4, "Zurbeko "), (5, None)]
 _LINES = [
     "-- Uno dos\n", "-- UNO DOS\n", "-- \n", "--x\n", "-- Año  ñ $1 \\\n", "/*\n", "*/\n", "/*\r\n", "*/\r", " /*\n",
     "*/", "/* x */\n", "\n", "from lake.INCOME, holdings_old\n", "join éholdings income", "\u2028", "\x85", "\ufeff",
@@ -37,8 +38,11 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     def report_month():
         return pick(*_MONTHS).replace(day=pick(*[1] * 9, 15))
 
+    def sometimes_null(value):
+        return None if random.random() < 0.04 else value
+
     def rows(number, make):
-        made = [{name: None if random.random() < 0.04 else value for name, value in make().items()} for _ in range(number)]
+        made = [{name: sometimes_null(value) for name, value in make().items()} for _ in range(number)]
         return made + random.choices(made, k=number // 10)
 
     def ledger(number, make):
@@ -66,9 +70,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "accounts": rows(220, lambda: {
             "account_no": account(), "customer_id": customer(), "load_date": pick(*account_loads),
         }),
-        "market_debt": rows(400, lambda: {"customer_id": customer(), "month": report_month(), "debt_thousands": money()}),
+        "market_debt": rows(400, lambda: {
+            "customer_id": customer(), "month": report_month(), "debt_thousands": money(),
+        }),
         "own_debt": rows(900, lambda: {
-            "customer_id": customer(), "month": report_month(), "entity": pick("BANK", "BANK", "CARD", "card", "LEASING"),
+            "customer_id": customer(), "month": report_month(),
+            "entity": pick("BANK", "BANK", "CARD", "card", "LEASING"),
             "debtor_type": pick(1, 1, 1, 2), "credit_type": pick(2, 2, 2, 3), "amount": money(),
         }),
         "income": rows(500, lambda: {
@@ -90,16 +97,14 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         }),
         "wallet_txns": ledger(700, lambda: {
             "customer_id": customer(), "commerce_code": pick("001", "001", "007", "008", "1"), "amount": money(),
-            "commerce_name": pick("Velmora", "Tarnuvo", "VIAJES", "Seguros"), "response_code": pick("000", "000", "051"),
+            "commerce_name": pick("Velmora", "Tarnuvo", "VIAJES", "Seguros"),
+            "response_code": pick("000", "000", "051"),
             "message_type": pick("0210", "0210", "0430", "5210", "0800"), "void_amount": spelled(20),
             "original_txn_id": random.randrange(2100),
         }),
         "category_map": rows(14, lambda: {
             "category_code": random.randrange(10), "category": pick("OTROS", "otros", "OTROS ", "", "Ñ.`", "SEGUROS"),
         }),
-        "merchants": [
-            {"category_code": code, "name": name}
-            for code, name in [(3, "Zurbeko"), (3, "zurbeko"), (11, "ZURBEKO"), (None, "Zurbeko"), (4, "Zurbeko "), (5, None)]
-        ],
+        "merchants": [{"category_code": code, "name": name} for code, name in _MERCHANTS],
         "library_files": list({file["path"]: file for file in map(library_file, range(400))}.values()),
     }

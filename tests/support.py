@@ -56,10 +56,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     def complete(row: Mapping) -> dict:
         assert set(row) <= set(columns), f"{name} has no {set(row) - set(columns)}"
         values = {"txn_id": next(_txn_ids), **USUAL_ROW[name], **row}
-        return {
-            column: _PARSERS[kind](str(values[column])) if kind in _PARSERS and values[column] is not None else values[column]
-            for column, kind in columns.items()
-        }
+        return {column: _parsed(values[column], kind) for column, kind in columns.items()}
 
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
     return pa.Table.from_pylist([complete(row) for row in rows], schema)
@@ -126,6 +123,10 @@ def stop_once(monkeypatch, owner: type, method: str, after: bool, on_call: int =
     monkeypatch.setattr(owner, method, stopping)
 
 
+def _parsed(value: object, kind: str) -> object:
+    return _PARSERS[kind](str(value)) if kind in _PARSERS and value is not None else value
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return [(value is not None) for value in row], exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -27,8 +27,12 @@ def data_dir(request, tmp_path_factory):
 def results(request, spark, data_dir):
     """The selected queries, started side by side because each alone leaves most cores idle."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), QUERIES[name]) for name in DEFINED if name in selected}
+    yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
     pool.shutdown(cancel_futures=True)
 
 

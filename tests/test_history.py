@@ -33,11 +33,11 @@ def test_movements_go_to_the_holder_of_the_day(spark, tables):
 
 
 def test_an_old_or_repeated_load_never_overwrites_a_newer_one(spark, sources, tmp_path):
-    newer = sources(holdings=[{"load_date": JANUARY, "savings": None}])["holdings"]
-    older = sources(holdings=[{"load_date": DECEMBER, "savings": 1}, {"load_date": DECEMBER, "customer_id": 2}])["holdings"]
+    newer = [{"load_date": JANUARY, "savings": None}]
+    older = [{"load_date": DECEMBER, "savings": 1}, {"load_date": DECEMBER, "customer_id": 2}]
     current = CurrentHoldings(spark, str(tmp_path / "current"))
     for batch in (newer, older, older):
-        current.merge(batch)
+        current.merge(sources(holdings=batch)["holdings"])
     assert tuples(current.read(), "customer_id", "first_seen", "last_seen", "savings", "is_current") == [
         (1, DECEMBER, JANUARY, None, True), (2, DECEMBER, DECEMBER, 0, False),
     ]

@@ -61,7 +61,8 @@ def test_the_command_line_closes_a_month_with_a_model_file(spark, tables, tmp_pa
     model = tmp_path / "model.json"
     model.write_text(json.dumps({"products": {"minor": {"points": 300}}}))
     table = ["--table", "cli_scores", "--location", str(tmp_path / "scores")]
-    main(["close", "--sources", tables(holdings=[{"savings": 1}]), "--run-date", "2024-02-04", "--model", str(model), *table])
+    folder = tables(holdings=[{"savings": 1}])
+    main(["close", "--sources", folder, "--run-date", "2024-02-04", "--model", str(model), *table])
     main(["history", *table, "--first", "2023-01-01", "--last", "2024-01-01", "--output", str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "max_score", "last_tier") == [(300, "ALTA")]
 

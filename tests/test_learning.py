@@ -88,8 +88,8 @@ def test_clusters_left_empty_are_refilled_while_profiles_differ(spark, tables, m
         category_map=[{"category_code": code, "category": f"C{code}"} for code in range(5)],
         debit_txns=[{"customer_id": who, "category_code": code} for who, codes in mixes.items() for code in codes],
     )
-    found = queries.spend_segments(spark, folder)
-    assert tuples(found, "customer_id", "segment", "distance") == [(1, 1, 0), (2, 2, 0), (3, 1, 0), (4, 3, 0), (5, 4, 0)]
+    found = tuples(queries.spend_segments(spark, folder), "customer_id", "segment", "distance")
+    assert found == [(1, 1, 0), (2, 2, 0), (3, 1, 0), (4, 3, 0), (5, 4, 0)]
 
 
 def test_offers_are_for_lacking_products_and_catch_what_was_taken(spark, folder):

@@ -76,7 +76,8 @@ def test_an_index_lists_children_by_name_and_then_the_sections(spark, tables, tm
 @pytest.mark.usefixtures("many_tasks")
 def test_a_huge_directory_continues_on_further_pages_with_nothing_left_out(sources):
     paths = [f"big/q{number:03}.sql" for number in range(200)]
-    pages = build_indexes(sources(library_files=titled(*paths, "small/a.sql"))["library_files"], IndexStyle(page_bytes=5000))
+    library = sources(library_files=titled(*paths, "small/a.sql"))["library_files"]
+    pages = build_indexes(library, IndexStyle(page_bytes=5000))
     contents = dict(tuples(pages, "file_path", "content"))
     in_order = [contents.pop("big/README.md"), *(contents.pop(f"big/README-{page}.md") for page in range(2, 10))]
     assert re.findall(r"^### (.*)", "".join(in_order), re.MULTILINE) == paths

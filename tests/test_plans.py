@@ -6,6 +6,8 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mainbank import Sources, primacy_scores
@@ -52,8 +54,9 @@ def test_lookups_are_broadcast_only_while_they_are_small(supplied, setting):
 @pytest.mark.parametrize("periods", [[JANUARY], HISTORY], ids=["one period", "several"])
 def test_only_the_chosen_loads_of_a_partitioned_snapshot_are_read(spark, supplied, tmp_path, periods):
     supplied["holdings"].write.partitionBy("load_date").parquet(str(tmp_path / "holdings.parquet"))
-    # Made-up damage to a load of the right month that is not its last: reading it would fail.
-    (tmp_path / "holdings.parquet" / "load_date=2024-01-15" / "damaged.parquet").write_text("not Parquet")
+    # Made-up damage to a load of the right month that is not its last: reading its rows would fail.
+    damaged = tmp_path / "holdings.parquet" / "load_date=2024-01-15" / "damaged.parquet"
+    pq.write_table(pa.table({"customer_id": ["no number"]}), damaged)
     partitioned = Sources.from_folder(spark, str(tmp_path))["holdings"]
     assert tuples(product_holdings(partitioned, periods)) == tuples(product_holdings(supplied["holdings"], periods))
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+from operator import itemgetter
 
+from mainbank.definitions import definition
 from mainbank.quality import queries
-from tests.support import data_files, tuples
+from mainbank.sources.schemas import LEDGERS
+from tests.awkward import awkward_rows
+from tests.support import assert_same_rows, data_files, run_sql, tuples
 
 
 def test_rejected_rows_are_quarantined_under_their_first_fault(spark, tables, tmp_path):
@@ -39,7 +43,7 @@ def test_every_movement_has_one_outcome_however_many_hold_its_account(spark, tab
     }
 
 
-def test_lateness_is_judged_by_the_first_delivery(spark, tables):
+def test_lateness_is_measured_by_the_first_delivery(spark, tables):
     deliveries = [
         {"txn_id": 1, "loaded_at": "2024-01-09"}, {"txn_id": 1, "loaded_at": "2024-03-01"},
         {"loaded_at": "2024-02-03 23:00"}, {"loaded_at": "2024-02-04", "amount": 7},
@@ -47,3 +51,19 @@ def test_lateness_is_judged_by_the_first_delivery(spark, tables):
     ]
     found = queries.late_arrival_profile(spark, tables(debit_txns=deliveries)).drop("ledger", "month")
     assert tuples(found) == [(3, 24, 25, 25, 1, 7)]
+
+
+def test_the_corrected_score_is_the_score_of_ledgers_without_redeliveries(spark, tables):
+    rows = awkward_rows(seed=7)
+    latest = {
+        name: list({row["txn_id"]: row for row in sorted(rows[name], key=itemgetter("loaded_at"))}.values())
+        for name in LEDGERS
+    }
+    delivered, cleaned = tables(**rows), tables(**(rows | latest))
+    found = queries.redelivery_score_impact(spark, delivered).toArrow()
+    for folder, score, tier in [(delivered, "primacy_score", "tier"), (cleaned, "corrected_score", "corrected_tier")]:
+        scores = f"SELECT customer_id, primacy_score AS {score}, tier AS {tier} FROM ({definition('latest_panel')})"
+        assert_same_rows(found.select(["customer_id", score, tier]), run_sql(folder, scores))
+    differences = tuples(found, "overstated_by", "primacy_score", "corrected_score")
+    assert any(difference for difference, _, _ in differences)
+    assert all(abs(published - corrected - difference) < 1e-9 for difference, published, corrected in differences)

@@ -75,29 +75,32 @@ def test_ranks_medians_cutoffs_and_drift_with_many_ties(spark):
     for period, percent, customers, cutoff in cutoffs:
         assert customers == len(scores[period])
         assert_near_quantile(cutoff, scores[period], percent / 100, 0.001)
-    gap = max(abs(bisect_right(ordered[JANUARY], x) / 2001 - bisect_right(ordered[DECEMBER], x) / 1500) for *_, x, _ in rows)
+    base, later = ordered.values()
+    gap = max(abs(bisect_right(later, x) / len(later) - bisect_right(base, x) / len(base)) for x in base + later)
     drift = population.score_drift(panel.selectExpr("*", *(f"0D AS {name}" for name in CONTRIBUTIONS)), list(scores))
-    assert dict(tuples(drift, "measure", "ks")) == {"primacy_score": pytest.approx(gap), **dict.fromkeys(CONTRIBUTIONS, 0)}
+    expected = {"primacy_score": gap, **dict.fromkeys(CONTRIBUTIONS, 0)}
+    assert dict(tuples(drift, "measure", "ks")) == pytest.approx(expected)
 
 
 def test_a_missing_month_breaks_spells_and_counts_as_leaving_and_returning(spark):
     rows = [(NOVEMBER, 1, 0, "BAJA"), (JANUARY, 1, 0, "BAJA"), (NOVEMBER, 2, 0, "ALTA"), (DECEMBER, 2, 0, "MEDIA")]
     panel = literal_rows(spark, rows, PANEL_COLUMNS)
-    assert tuples(movements.tier_spells(panel, JANUARY, DEFAULT_MODEL.tiers), "customer_id", "first_period", "ended_by") == [
+    spells = movements.tier_spells(panel, JANUARY, DEFAULT_MODEL.tiers)
+    assert tuples(spells, "customer_id", "first_period", "ended_by") == [
         (1, NOVEMBER, "absent"), (1, JANUARY, "open"), (2, NOVEMBER, "down"), (2, DECEMBER, "absent"),
     ]
     assert tuples(movements.tier_migration(panel, NOVEMBER, JANUARY), "period", "from_tier", "to_tier") == [
-        (DECEMBER, "ALTA", "MEDIA"), (DECEMBER, "BAJA", "ABSENT"), (JANUARY, "ABSENT", "BAJA"), (JANUARY, "MEDIA", "ABSENT"),
+        (DECEMBER, "ALTA", "MEDIA"), (DECEMBER, "BAJA", "ABSENT"),
+        (JANUARY, "ABSENT", "BAJA"), (JANUARY, "MEDIA", "ABSENT"),
     ]
 
 
 def test_a_category_leaves_the_rolling_window_after_exactly_90_days(spark, tables):
-    folder = tables(
-        category_map=[{}],
-        credit_txns=[{"txn_date": NOVEMBER + timedelta(days), "category_code": code} for days, code in [(0, 1), (89, 2), (90, 2)]],
-    )
-    found = queries.rolling_spend_90_days(spark, folder)
-    assert [row[1:] for row in tuples(found, "txn_date", "amount_90d", "categories_90d")] == [(100, 1), (200, 1), (200, 0)]
+    codes = {0: 1, 89: 2, 90: 2}
+    purchases = [{"txn_date": NOVEMBER + timedelta(days), "category_code": code} for days, code in codes.items()]
+    found = queries.rolling_spend_90_days(spark, tables(category_map=[{}], credit_txns=purchases))
+    windows = tuples(found, "txn_date", "amount_90d", "categories_90d")
+    assert [row[1:] for row in windows] == [(100, 1), (200, 1), (200, 0)]
 
 
 def test_estimated_reach_is_within_five_percent(spark, tmp_path):
@@ -119,8 +122,8 @@ def test_estimated_reach_is_within_five_percent(spark, tmp_path):
 def test_estimated_ticket_quantiles_are_real_amounts_near_the_true_rank(spark):
     folder = supplied_tables("sf0.1")
     amounts = defaultdict(list)
-    purchases = f"SELECT channel, category, amount FROM ({definition('payment_lines')}) WHERE units = 1 AND amount NOT NULL"
-    for channel, category, amount in tuples(run_sql(folder, purchases)):
+    purchases = run_sql(folder, f"FROM ({definition('payment_lines')}) WHERE units = 1 AND amount IS NOT NULL")
+    for channel, category, amount in tuples(purchases, "channel", "category", "amount"):
         amounts[channel, category].append(amount)
     found = tuples(queries.approx_ticket_quantiles(spark, folder))
     assert {row[:3] for row in found} == {(*key, len(values)) for key, values in amounts.items()}

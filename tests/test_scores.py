@@ -33,7 +33,9 @@ def worked_example():
             holding(7, 4, 2),
         ],
         "market_debt": [{"customer_id": who, "debt_thousands": debt} for who, debt in [(1, 100), (2, 10), (7, 10)]],
-        "own_debt": [{"customer_id": who, "amount": debt} for who, debt in [(1, 50_000), (2, 30_000), (3, 5000), (7, 10_000)]],
+        "own_debt": [
+            {"customer_id": who, "amount": debt} for who, debt in [(1, 50_000), (2, 30_000), (3, 5000), (7, 10_000)]
+        ],
         "accounts": [{"account_no": str(who), "customer_id": who} for who in (1, 2, 3)],
         "account_txns": [{"account_no": "1"}] * 20 + [{"account_no": "2"}] * 10 + [{"account_no": "3"}] * 2,
         "category_map": [{"category_code": code, "category": f"C{code}"} for code in range(4)],
@@ -66,7 +68,7 @@ def test_unscored_customers_set_the_extremes_and_missing_activity_scales_to_zero
     found = primacy_scores(
         sources(
             holdings=[holding(1), holding(2), holding(4), holding(None)],
-            accounts=[{"account_no": "1"}, {"account_no": "2", "customer_id": 2}, {"account_no": "3", "customer_id": None}],
+            accounts=[{}, {"account_no": "2", "customer_id": 2}, {"account_no": "3", "customer_id": None}],
             account_txns=[{"account_no": "1"}] * 2 + [{"account_no": "2"}] * 10 + [{"account_no": "3"}] * 18,
             debit_txns=[{"customer_id": 1}, {"customer_id": 2}],
         ),
@@ -92,7 +94,8 @@ def test_weights_caps_code_lists_and_tiers_are_settings(sources):
         "tiers": {"bounds": [101], "labels": ["LOW", "HIGH"]},
     })
     found = compare_models(sources(**worked_example()), JANUARY, {"baseline": DEFAULT_MODEL, "changed": changed})
-    assert tuples(found.where("scenario = 'changed' AND customer_id <= 2"), "primacy_score", "tier", "tier_changed") == [
+    first_two = found.where("scenario = 'changed' AND customer_id <= 2")
+    assert tuples(first_two, "primacy_score", "tier", "tier_changed") == [
         (3 + 60 + 10 + 80, "HIGH", True), (1 + 20 + 80, "LOW", True),
     ]
 

@@ -12,6 +12,7 @@ from mainbank import ScoreTable
 from mainbank.operators.combine import literal_rows
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sinks.score_table import SCORE_TABLE_COLUMNS
+from mainbank.sources.schemas import cast_to
 from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, data_files, stop_once, tuples
 
 COUNTER_COLUMNS = {"id": "bigint", "total": "bigint", "month": "date"}
@@ -68,6 +69,15 @@ def test_a_new_catalog_adopts_the_stored_periods(spark, scores):
     assert stored_keys(scores) == [(DECEMBER, 1)]
 
 
+def test_a_table_that_someone_else_created_keeps_its_other_periods(spark, tmp_path):
+    stored = cast_to(score_rows(spark, (DECEMBER, 1)), dict(reversed(SCORE_TABLE_COLUMNS.items())))
+    stored.write.partitionBy("period").saveAsTable("inherited_scores", path=str(tmp_path / "inherited"))
+    table = ScoreTable(spark, "inherited_scores")
+    assert stored_keys(table) == [(DECEMBER, 1)]
+    table.replace(score_rows(spark, (JANUARY, 2)), [JANUARY])
+    assert stored_keys(table) == [(DECEMBER, 1), (JANUARY, 2)]
+
+
 def test_a_read_needs_a_range_and_opens_nothing_outside_it(scores):
     for first, last in [(None, None), (DECEMBER, None), (JANUARY, DECEMBER)]:
         with pytest.raises(ValueError, match="first and a last period"):
@@ -86,6 +96,15 @@ def test_overwriting_drops_partitions_whatever_the_session_prefers(spark, tmp_pa
     assert tuples(table.read()) == [(1, 1, JANUARY)]
 
 
+def test_a_folder_with_other_data_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "checkout" / ".git").mkdir(parents=True)
+    spark.range(1).write.parquet(str(tmp_path / "other table"))
+    for name in ("checkout", "other table"):
+        table = ParquetTable(spark, str(tmp_path / name), COUNTER_COLUMNS)
+        with pytest.raises(ValueError, match="holds other data"):
+            table.overwrite(literal_rows(spark, [], COUNTER_COLUMNS))
+
+
 def test_an_upsert_matches_null_keys_and_rewrites_only_its_partitions(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path / "table"), COUNTER_COLUMNS, "month")
     table.upsert(literal_rows(spark, [(1, 1, DECEMBER), (None, 1, None), (2, 1, None)], COUNTER_COLUMNS), ["id"])

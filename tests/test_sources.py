@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from mainbank import SchemaError, Sources
 from mainbank.workspace import materialize, new_folder, shared_folder
@@ -30,7 +29,7 @@ def test_columns_are_found_in_any_case_and_order_and_widened(spark):
 
 
 def test_sources_can_be_catalog_views(spark, sources):
-    sources(merchants=[{"name": "Kiosco"}])["merchants"].withColumn("x", F.lit(1)).createOrReplaceGlobalTempView("merchants")
+    sources(merchants=[{"name": "Kiosco"}])["merchants"].createOrReplaceGlobalTempView("merchants")
     assert tuples(Sources.from_catalog(spark, "global_temp")["merchants"]) == [(1, "Kiosco")]
 
 

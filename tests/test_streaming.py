@@ -93,7 +93,8 @@ def test_reversals_pair_across_batches_and_restarts(spark, tmp_path):
 
     # The session's clocks go forward on 2023-09-03, between these messages.
     messages = [
-        reversal(11, 1, "2023-08-01 00:00"), reversal(12, 1, "2023-07-31 23:59"), {"txn_id": 1, "loaded_at": "2023-08-31"},
+        reversal(11, 1, "2023-08-01 00:00"), reversal(12, 1, "2023-07-31 23:59"),
+        {"txn_id": 1, "loaded_at": "2023-08-31"},
         {"txn_id": 1, "loaded_at": "2023-08-31"}, {"txn_id": 1, "loaded_at": "2023-09-03 00:30", "amount": 7},
         reversal(13, 1, "2023-09-30 00:00"), reversal(14, 1, "2023-09-30 00:01"), reversal(14, 1, "2023-09-30 00:01"),
         reversal(15, None, "2023-10-01"), {"txn_id": 2, "loaded_at": "2024-01-01", "response_code": "051"},

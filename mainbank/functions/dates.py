@@ -39,15 +39,6 @@ def months_apart(earlier: str, later: str) -> Column:
     return month_number(later) - month_number(earlier)
 
 
-def count_months(where: Column | None = None) -> Column:
-    """An aggregate: the number of different ``month`` values, each at most 63 months before the row's ``period``.
-
-    One bit per month makes it an ordinary aggregate, where a distinct count would need a shuffle of its own.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), months_apart("month", "period"))
-    return F.bit_count(F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))).cast("bigint")
-
-
 def start_of(day: date) -> Column:
     """Midnight at the start of ``day``, as a timestamp without zone."""
     return F.lit(day).cast("timestamp_ntz")

@@ -39,13 +39,13 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
 
 
-def sum_cents(money: str) -> Column:
-    """The sum of a money column in cents, as a double.
+def in_cents(money: str) -> Column:
+    """A money column as a whole number of cents in a double.
 
     Whole numbers add exactly and in any order up to 2**53 cents, cannot overflow beyond, and cost far less to
     aggregate than a wide decimal.
     """
-    return F.expr(f"sum(rint(double(`{money}`) * 100))")
+    return F.expr(f"rint(double(`{money}`) * 100)")
 
 
 def weighted_sum(weights: Iterable[tuple[str, float]]) -> Column:

@@ -70,6 +70,5 @@ def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def _salt_of(*columns: str) -> Column:
-    # Unlike a remainder, a mask is never null. No null test then sets the plan's two branches apart, and they can
-    # share the shuffle that feeds them.
+    # Unlike a remainder, a mask is never null, so the join adds no null test that would compute the hash again.
     return F.xxhash64(*columns).bitwiseAND(SALTS - 1)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.functions.conditions import passes_all
-from mainbank.functions.dates import count_months, month_of, months_apart
+from mainbank.functions.counts import count_months
+from mainbank.functions.dates import month_of, months_apart
 from mainbank.functions.numbers import MONEY_TOTAL, cap
 from mainbank.functions.text import as_decimal, code_in, mentions_any
 from mainbank.model import DEFAULT_MODEL, AccountRules, Model

@@ -17,7 +17,7 @@ from mainbank.plans.debt import DEBTS, debt_features, debt_share, own_debt
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.income import customer_income, distinct_incomes, wallet_share
 from mainbank.plans.keys import CUSTOMER_PERIOD
-from mainbank.plans.payments import category_months, monthly_breadth, payment_lines, payment_profile
+from mainbank.plans.payments import monthly_breadth, net_values, payment_lines, payment_profile
 from mainbank.sources import Sources
 from mainbank.workspace import materialize
 
@@ -37,9 +37,10 @@ class LedgerTotals(NamedTuple):
 def ledger_totals(sources: Sources, windows: Iterable[Span], model: Model = DEFAULT_MODEL) -> LedgerTotals:
     """Sum the ledger rows dated in any of ``windows``. This is the only step that reads single transactions."""
     recent = sources.dated(*windows)
+    payments = net_values(payment_lines(recent, model.payments)).drop("net_amount")
     return LedgerTotals(
         account_months(qualifying_movements(recent["account_txns"], model.accounts)).drop("amount"),
-        monthly_breadth(category_months(payment_lines(recent, model.payments))).drop("net_amount"),
+        monthly_breadth(payments, sources["category_map"], model.payments),
     )
 
 

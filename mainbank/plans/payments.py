@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.functions.conditions import passes_all
+from mainbank.functions.counts import MAX_LABELS, count_labels
 from mainbank.functions.dates import month_of
-from mainbank.functions.numbers import MONEY, cap, sum_cents
+from mainbank.functions.numbers import MONEY, cap, in_cents
 from mainbank.functions.text import as_code, as_decimal, code_in, is_number, relabel, trimmed
 from mainbank.model import DEFAULT_MODEL, Model, PaymentRules
 from mainbank.operators.combine import stack
@@ -30,6 +31,7 @@ LINE_COLUMNS = {
     "channel": "string", "txn_id": "bigint", "customer_id": "bigint", "txn_date": "date", "month": "date",
     "category": "string", "amount": MONEY, "units": "int",
 }
+_CATEGORY_MONTH = ("month", "customer_id", "category")
 
 
 def debit_tests(rules: PaymentRules) -> dict[str, Column]:
@@ -102,20 +104,39 @@ def payment_lines(sources: Sources, rules: PaymentRules = DEFAULT_MODEL.payments
     return stack(lines(sources, rules) for lines in (debit_lines, credit_lines, wallet_lines))
 
 
-def category_months(lines: DataFrame) -> DataFrame:
-    """``net_amount`` and ``net_count`` per month, customer and category. Groups that net to zero stay.
+def net_values(lines: DataFrame) -> DataFrame:
+    """Lines in the form in which they are summed, which is also the form of their sums.
 
-    ``net_cents`` is the same money in the form that the score uses; Spark computes only the one that a plan reads.
+    ``net_cents`` is ``net_amount`` as the score uses it; Spark computes only the one that a plan reads.
     """
-    return lines.groupBy("month", "customer_id", "category").agg(
-        F.sum("amount").alias("net_amount"), F.sum("units").alias("net_count"), sum_cents("amount").alias("net_cents")
+    return lines.select(
+        *_CATEGORY_MONTH,
+        F.col("amount").alias("net_amount"),
+        F.col("units").alias("net_count"),
+        in_cents("amount").alias("net_cents"),
     )
 
 
-def monthly_breadth(months: DataFrame) -> DataFrame:
-    """The net totals of ``category_months`` per customer and month. Unmapped spending adds money but no category."""
-    totals = [F.sum(name).cast(data_type).alias(name) for name, data_type in months.dtypes if name.startswith("net_")]
-    return months.groupBy("customer_id", "month").agg(F.count("category").alias("categories"), *totals)
+def category_months(values: DataFrame) -> DataFrame:
+    """``net_values`` summed per month, customer and category. Groups that net to zero stay."""
+    return values.groupBy(*_CATEGORY_MONTH).agg(*_net_sums(values))
+
+
+def monthly_breadth(values: DataFrame, lookup: DataFrame, rules: PaymentRules) -> DataFrame:
+    """``net_values`` summed per customer and month, with their number of different ``categories``.
+
+    Unmapped spending adds money but no category, while a category that nets to zero still counts. ``lookup`` has
+    every ``category`` that does not come from ``rules``.
+    """
+    mapped = lookup.select("category").dropna().distinct().limit(MAX_LABELS + 1).collect()
+    labels = {
+        *(label for (label,) in mapped),
+        *(label for _, label in rules.wallet_categories),
+        rules.wallet_other_category,
+        rules.override_category,
+    }
+    categories = count_labels("category", labels).alias("categories")
+    return values.groupBy("customer_id", "month").agg(categories, *_net_sums(values))
 
 
 def payment_profile(breadth: DataFrame, periods: Sequence[date], model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -132,6 +153,10 @@ def payment_profile(breadth: DataFrame, periods: Sequence[date], model: Model =
     )
 
 
+def _net_sums(values: DataFrame) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in values.columns if name.startswith("net_")]
+
+
 def _card_category(code: Column, merchants: DataFrame, rules: PaymentRules) -> Column:
     return F.when(code.isin(override_codes(merchants, rules)), rules.override_category).otherwise(F.col("category"))
 

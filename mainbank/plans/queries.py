@@ -157,8 +157,9 @@ def _held_movements(spark: SparkSession, data_dir: str, period: date, model: Mod
 
 
 def _spend(lines: DataFrame) -> DataFrame:
-    return payments.category_months(lines).drop("net_cents")
+    return payments.category_months(payments.net_values(lines)).drop("net_cents")
 
 
 def _breadth(sources: Sources, model: Model) -> DataFrame:
-    return payments.monthly_breadth(payments.category_months(payments.payment_lines(sources, model.payments)))
+    values = payments.net_values(payments.payment_lines(sources, model.payments))
+    return payments.monthly_breadth(values, sources["category_map"], model.payments)

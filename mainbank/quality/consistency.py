@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.functions.baskets import PRODUCT_BITS, holds
-from mainbank.functions.dates import count_months
+from mainbank.functions.counts import count_months
 from mainbank.functions.numbers import MONEY_TOTAL, or_zero
 from mainbank.functions.text import is_digits, plain_digits
 from mainbank.model import DEFAULT_MODEL, Model

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampNTZType, TimestampType
 
 from mainbank.functions.numbers import MONEY
 
@@ -91,7 +91,9 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
 
 
 def _usable_as(found: DataType, declared: str) -> bool:
-    """Exact numbers may differ in width as long as no fraction is lost; other types must match."""
+    """Exact numbers may differ in width if no fraction is lost, and timestamps may have a zone; the rest must match."""
+    if declared == "timestamp_ntz":
+        return isinstance(found, (TimestampNTZType, TimestampType))
     if declared not in ("int", "bigint", MONEY):
         return found.simpleString() == declared
     if isinstance(found, DecimalType):

@@ -39,7 +39,12 @@ class Sources:
         """
 
         def inspect(name: str) -> DataFrame:
-            return conform(spark.read.parquet(f"{folder}/{name}.parquet"), name)
+            path = f"{folder}/{name}.parquet"
+            stored = spark.read.parquet(path)
+            # Reading a zoned timestamp as unzoned keeps its UTC clock time, where a cast would use the session's zone.
+            if zoned := {column: "timestamp_ntz" for column, kind in stored.dtypes if kind == "timestamp"}:
+                stored = spark.read.schema(ddl(dict(stored.dtypes) | zoned)).parquet(path)
+            return conform(stored, name)
 
         with ThreadPoolExecutor() as pool:
             tables = {name: pool.submit(inheritable_thread_target(spark)(inspect), name) for name in names}

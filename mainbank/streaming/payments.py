@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mainbank.functions.dates import count_months
-from mainbank.functions.numbers import MONEY_TOTAL, cap, sum_cents
+from mainbank.functions.counts import count_months
+from mainbank.functions.numbers import MONEY_TOTAL, cap, in_cents
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.operators.runs import nearby_intervals
 from mainbank.operators.slices import assign_periods
@@ -49,7 +49,7 @@ class PaymentProfiles(StreamJob):
         profiles = lines.groupBy(*CUSTOMER_PERIOD).agg(
             active_months.alias("active_months"),
             (category_months / active_months).alias("categories"),
-            (F.try_divide(sum_cents("amount"), count_months(F.isnotnull("amount"))) / 100).alias("spend"),
+            (F.try_divide(F.sum(in_cents("amount")), count_months(F.isnotnull("amount"))) / 100).alias("spend"),
             cap(F.sum("units") / active_months, self._rules.txns_cap).alias("payment_txns"),
         )
         updates = profiles.writeStream.outputMode("update")

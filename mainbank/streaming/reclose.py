@@ -15,7 +15,7 @@ from mainbank.operators.combine import stack
 from mainbank.operators.slices import assign_periods
 from mainbank.plans.accounts import account_months, qualifying_movements
 from mainbank.plans.features import LedgerTotals
-from mainbank.plans.payments import category_months, monthly_breadth, payment_lines
+from mainbank.plans.payments import category_months, monthly_breadth, net_values, payment_lines
 from mainbank.plans.scores import primacy_scores
 from mainbank.sinks import ParquetTable, ScoreTable
 from mainbank.sources import Sources
@@ -76,14 +76,13 @@ class PeriodReclose(StreamJob):
         return movements.select("account_no", "txn_date", "amount"), lines.drop("channel", "txn_id")
 
     def _store_totals(self, movements: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        totals = stack([account_months(movements), category_months(lines)])
+        totals = stack([account_months(movements), category_months(net_values(lines))])
         self._totals.overwrite_partitions(totals.withColumn("batch", F.lit(batch_id)))
 
     def _score(self, sources: Sources, periods: list[date]) -> None:
         stored = self._totals.read()
-        categories = stored.where("net_count IS NOT NULL").groupBy("month", "customer_id", "category").agg(
-            F.sum("net_count").alias("net_count"), F.sum("net_cents").alias("net_cents")
-        )
+        payments = stored.where("net_count IS NOT NULL")
         accounts = stored.where("txn_count IS NOT NULL").select("account_no", "month", "txn_count")
-        totals = LedgerTotals(accounts, monthly_breadth(categories))
+        # The lookup may have changed since earlier batches, so the stored totals themselves say which labels exist.
+        totals = LedgerTotals(accounts, monthly_breadth(payments, payments, self._model.payments))
         self._table.replace(primacy_scores(sources, periods, self._model, totals), periods)

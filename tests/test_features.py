@@ -133,3 +133,12 @@ def test_wallet_share_has_a_row_per_different_income_and_no_lower_bound(spark, t
     assert tuples(queries.share_of_wallet(spark, folder), "customer_id", "income", "wallet_share") == [
         (1, 0, 0), (1, 150_000, 1), (1, 15_000_000, 0.02), (2, 1_000_000, -0.002), (3, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("labels", [57, 58, 200])
+def test_breadth_is_exact_for_any_number_of_categories(spark, tables, labels):
+    # The labels are made up so that they would break if they were ever pasted into SQL text.
+    lookup = [{"category_code": code, "category": f"l'${{env:HOME}}\\{code}"} for code in range(labels)]
+    purchases = [{"category_code": code} for code in range(labels + 1)] * 2
+    folder = tables(category_map=lookup, credit_txns=purchases, wallet_txns=[{}, {"commerce_name": None}])
+    assert tuples(queries.monthly_payment_breadth(spark, folder), "categories") == [(labels + 2,)]

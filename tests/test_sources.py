@@ -21,6 +21,15 @@ def test_a_checked_folder_names_every_missing_or_unusable_column(spark, tables):
         Sources.from_checked_folder(spark, folder)
 
 
+def test_zoned_load_times_read_the_same_with_and_without_the_check(spark, tables):
+    folder = tables(debit_txns=[{}])
+    rows = pq.read_table(f"{folder}/debit_txns.parquet")
+    zoned = rows["loaded_at"].cast(pa.timestamp("us", "UTC"))
+    pq.write_table(rows.drop("loaded_at").append_column("loaded_at", zoned), f"{folder}/debit_txns.parquet")
+    for opened in (Sources.from_folder, Sources.from_checked_folder):
+        assert tuples(opened(spark, folder)["debit_txns"]) == tuples(rows)
+
+
 def test_columns_are_found_in_any_case_and_order_and_widened(spark):
     rows = spark.sql("SELECT 7 AS INCOME, 'x' AS extra, DATE '2024-01-01' AS Month, decimal(3) AS customer_id")
     income = Sources.from_frames({"income": rows})["income"]

@@ -12,6 +12,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)\s*\z"
 _WHOLE_NUMBER = r"^\s*[+-]?\d+(?:\.0*)?\s*\z"
 _DIGITS = r"^\s*\d+\s*\z"
+_SIGNIFICANT_DIGITS = r"^\s*\+?0*(\d{1,29})(?:\.0*)?\s*\z"
 
 
 def trimmed(column: str) -> Column:
@@ -34,6 +35,15 @@ def as_decimal(column: str, data_type: str = "decimal(38,9)") -> Column:
     return F.expr(f"if({_matches(column, _DECIMAL_NUMBER)}, try_cast(`{column}` AS {data_type}), NULL)")
 
 
+def number_key(column: str) -> Column:
+    """One text for all spellings of a number of up to 29 digits, to join on; null if it is unreadable.
+
+    Text is faster to hash and to sort than a decimal that wide, and whole numbers are never parsed at all.
+    """
+    whole = F.expr(f"nullif(regexp_extract(`{column}`, r'{_SIGNIFICANT_DIGITS}', 1), '')")
+    return F.coalesce(whole, as_decimal(column).cast("string"))
+
+
 def as_code(column: str) -> Column:
     """The text as a whole number: ``' 9 '``, ``'0009'`` and ``'9.0'`` are 9, while ``'9.5'`` and ``'T9'`` are null."""
     return F.expr(_code(column))
@@ -57,10 +67,11 @@ def mentions_any(column: str, fragments: Iterable[str]) -> Column:
 
 def relabel(column: str, labels: Iterable[tuple[str, object]], default: object = None) -> Column:
     """The label paired with the exact text, or ``default`` for any other text and for null."""
-    result = F.lit(default)
-    for text, label in reversed(list(labels)):
-        result = F.when(F.col(column) == text, label).otherwise(result)
-    return result
+    lookup = dict(labels)
+    if not lookup:
+        return F.lit(default)
+    pairs = F.map_from_arrays(F.lit(list(lookup)), F.lit(list(lookup.values())))
+    return F.coalesce(F.try_element_at(pairs, column), F.lit(default))
 
 
 def _matches(column: str, pattern: str) -> str:

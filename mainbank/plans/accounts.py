@@ -16,32 +16,24 @@ from mainbank.functions.conditions import passes_all
 from mainbank.functions.counts import count_months
 from mainbank.functions.dates import month_of, months_apart
 from mainbank.functions.numbers import MONEY_TOTAL, cap
-from mainbank.functions.text import as_decimal, code_in, mentions_any
+from mainbank.functions.text import code_in, mentions_any, number_key
 from mainbank.model import DEFAULT_MODEL, AccountRules, Model
 from mainbank.operators.slices import latest_snapshot
 from mainbank.plans.keys import CUSTOMER_PERIOD
 
 
-def account_key() -> Column:
-    """One spelling for ``account_no`` whatever its padding and leading zeros; null if it is unreadable.
-
-    The key is text because wide decimals are slow to hash and to sort.
-    """
-    return as_decimal("account_no").cast("string")
-
-
 def movement_account() -> Column:
-    """``account_key`` for movements, with a value that no holder has in place of null.
+    """The join key of a movement's account. An unreadable number gets a value that no holder has, rather than null.
 
     A join tests a nullable key for null, and Spark would push that test, and with it the parsing of every single
     account number, below the aggregation of the movements.
     """
-    return F.coalesce(account_key(), F.lit("unreadable movement")).alias("account")
+    return F.coalesce(number_key("account_no"), F.lit("unreadable movement")).alias("account")
 
 
 def holder_account() -> Column:
-    """``account_key`` for holders, with a value that no movement has in place of null."""
-    return F.coalesce(account_key(), F.lit("unreadable holder")).alias("account")
+    """The join key of a holder's account. An unreadable number gets a value that no movement has."""
+    return F.coalesce(number_key("account_no"), F.lit("unreadable holder")).alias("account")
 
 
 def movement_tests(rules: AccountRules) -> dict[str, Column]:

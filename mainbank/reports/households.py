@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainbank.functions.text import number_key
 from mainbank.model import Tiers
 from mainbank.operators.combine import with_group_totals
 from mainbank.operators.components import connected_components
 from mainbank.operators.slices import latest_snapshot
 from mainbank.periods import Span
-from mainbank.plans.accounts import account_key
 from mainbank.plans.debt import debt_share
 from mainbank.plans.points import tier_of
 from mainbank.workspace import materialize
@@ -52,7 +52,7 @@ def _holders(accounts: DataFrame, as_of: date) -> DataFrame:
     Linking each holder to that one connects them all without listing their pairs.
     """
     load = latest_snapshot(accounts, "load_date", {as_of: Span(date.min, as_of)})
-    held = load.select(account_key().alias("account"), "customer_id").dropna().distinct()
+    held = load.select(number_key("account_no").alias("account"), "customer_id").dropna().distinct()
     linked = with_group_totals(held, ["account"], {"first_holder": (F.min, "customer_id")}, "customer_id")
     return materialize(linked.select("customer_id", "first_holder"))
 

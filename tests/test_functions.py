@@ -26,6 +26,14 @@ def test_decimals_hold_29_digits(spark):
     assert found == [Decimal("1" * 29), Decimal("1" * 29), None, Decimal("-0.5"), None, None]
 
 
+def test_equal_numbers_and_only_those_have_equal_keys(spark):
+    numbers = [["120", " 00120\t", "+120.00"], ["12"], ["0", "000.0"], ["12.5", "012.50"], ["-12"], ["1" * 29]]
+    keys = [set(evaluate(spark, spellings, text.number_key("x"))) for spellings in numbers]
+    assert [len(found) for found in keys] == [1] * len(numbers)
+    assert len(set.union(*keys) - {None}) == len(numbers)
+    assert evaluate(spark, ["1" * 30, "S/N", "", None], text.number_key("x")) == [None] * 4
+
+
 def test_digits_of_any_length_lose_padding_and_leading_zeros(spark):
     digits = F.when(text.is_digits("x"), text.plain_digits("x"))
     assert evaluate(spark, [" 0120\t", "000", "7" * 60, "1.0", ""], digits) == ["120", "0", "7" * 60, None, None]

@@ -28,8 +28,8 @@ class CurrentLedger:
     def merge(self, deliveries: DataFrame) -> None:
         """Merge a batch, rewriting only the months in which a row changes.
 
-        A correction can move a transaction to another month, so ids are looked up in all months; that scan reads
-        only the id and the two load times.
+        A correction can move a transaction to another month, so ids are looked up in all months. That scan reads
+        only the id and the two load times, and only within the batch's range of ids.
         """
         self._table.recover()
         incoming = latest_version(deliveries, F.min("loaded_at").alias("first_loaded_at"))
@@ -38,7 +38,8 @@ class CurrentLedger:
             self._table.overwrite_partitions(incoming)
             return
 
-        known = self._table.read().selectExpr(
+        lowest, highest = deliveries.selectExpr("min(txn_id)", "max(txn_id)").first()
+        known = self._table.read().where(F.col("txn_id").between(lowest, highest)).selectExpr(
             "txn_id", "loaded_at AS known_last", "first_loaded_at AS known_first", "month AS known_month"
         )
         changes = materialize(

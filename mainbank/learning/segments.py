@@ -40,7 +40,8 @@ def spend_segments(lines: DataFrame, segments: int = 6, min_purchases: int = 5,
         .repartition(1 + math.ceil(customers / _CUSTOMERS_PER_TASK), "customer_id")
         .sortWithinPartitions("customer_id")
     ).withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(predictionCol="cluster", k=segments, seed=seed, maxIter=100, tol=1e-3)
+    # The block solver fails when there are fewer different profiles than segments.
+    kmeans = KMeans(predictionCol="cluster", k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row")
     assigned = kmeans.fit(profiles).transform(profiles)
 
     # K-means can leave a cluster empty. The profile farthest from its mean then founds one, until none is missing.

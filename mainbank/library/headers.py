@@ -25,11 +25,11 @@ from mainbank.library.files import is_query_file, with_line_feeds
 FIELDS = ("description", "date_text", "change_note", "body")
 HEADER_COLUMNS = {"path": "string", "title": "string", **dict.fromkeys(FIELDS, "string"), "malformed": "boolean"}
 
+_TITLE_MARK = "-- "
+_TITLE_LINE = rf"(?md)^{_TITLE_MARK}.*"
 # Each piece is atomic: once matched it is never tried again, so a malformed file costs one pass however long it is.
-_TITLE = r"(?>.*?^-- ([^\n]*+))"
 _BLOCK = r"(?>.*?^/\*\n)(?>(.*?)^\*/\n)"
-_HEADER = rf"(?smd)\A{_TITLE}(?:{_BLOCK * 3}(.*)|.*)"
-_COMPLETE_HEADER = rf"(?smd)\A{_TITLE}{_BLOCK * 3}"
+_HEADER = rf"(?smd)\A(?>.*?^{_TITLE_MARK}){_BLOCK * 3}"
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -38,13 +38,14 @@ def parse_headers(files: DataFrame) -> DataFrame:
     A file without a title or three complete blocks is kept and marked. Its fields are null, and its title is null
     only if it has none.
     """
-    # No carriage return is left in the text, so one can separate the groups and a single match yields them all.
-    groups = F.split(F.regexp_replace("content", _HEADER, "$1\r$2\r$3\r$4\r$5"), "\r")
-    fields = {name: F.when(~F.col("malformed"), F.get("_groups", at)) for at, name in enumerate(FIELDS, start=1)}
+    title = F.substr(F.regexp_substr("content", F.lit(_TITLE_LINE)), F.lit(len(_TITLE_MARK) + 1))
+    # No carriage return is left in the text, so one can end each block and a single match yields all the fields.
+    fields = F.split(F.regexp_replace("content", _HEADER, "$1\r$2\r$3\r"), "\r")
     return (
         files.where(is_query_file())
         .withColumn("content", with_line_feeds("content"))
-        .withColumns({"_groups": groups, "malformed": ~F.col("content").rlike(_COMPLETE_HEADER)})
-        .withColumns({"title": F.when(F.size("_groups") > 1, F.get("_groups", 0)), **fields})
-        .drop("_groups")
+        .withColumns({"title": title, "malformed": ~F.col("content").rlike(_HEADER)})
+        .withColumn("_fields", F.when(~F.col("malformed"), fields))
+        .withColumns({name: F.get("_fields", position) for position, name in enumerate(FIELDS)})
+        .drop("_fields")
     )

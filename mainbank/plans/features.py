@@ -17,7 +17,7 @@ from mainbank.plans.debt import DEBTS, debt_features, debt_share, own_debt
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.income import customer_income, distinct_incomes, wallet_share
 from mainbank.plans.keys import CUSTOMER_PERIOD
-from mainbank.plans.payments import monthly_breadth, net_values, payment_lines, payment_profile
+from mainbank.plans.payments import category_labels, monthly_breadth, net_values, payment_lines, payment_profile
 from mainbank.sources import Sources
 from mainbank.workspace import materialize
 
@@ -40,7 +40,7 @@ def ledger_totals(sources: Sources, windows: Iterable[Span], model: Model = DEFA
     payments = net_values(payment_lines(recent, model.payments)).drop("net_amount")
     return LedgerTotals(
         account_months(qualifying_movements(recent["account_txns"], model.accounts)).drop("amount"),
-        monthly_breadth(payments, sources["category_map"], model.payments),
+        monthly_breadth(payments, category_labels(sources["category_map"], model.payments)),
     )
 
 

@@ -122,19 +122,22 @@ def category_months(values: DataFrame) -> DataFrame:
     return values.groupBy(*_CATEGORY_MONTH).agg(*_net_sums(values))
 
 
-def monthly_breadth(values: DataFrame, lookup: DataFrame, rules: PaymentRules) -> DataFrame:
-    """``net_values`` summed per customer and month, with their number of different ``categories``.
-
-    Unmapped spending adds money but no category, while a category that nets to zero still counts. ``lookup`` has
-    every ``category`` that does not come from ``rules``.
-    """
+def category_labels(lookup: DataFrame, rules: PaymentRules) -> set[str]:
+    """The categories of ``lookup`` and of the rules, as ``count_labels`` needs them: all, or enough to be too many."""
     mapped = lookup.select("category").dropna().distinct().limit(MAX_LABELS + 1).collect()
-    labels = {
+    return {
         *(label for (label,) in mapped),
         *(label for _, label in rules.wallet_categories),
         rules.wallet_other_category,
         rules.override_category,
     }
+
+
+def monthly_breadth(values: DataFrame, labels: set[str]) -> DataFrame:
+    """``net_values`` summed per customer and month, with their number of different ``categories``.
+
+    Unmapped spending adds money but no category, while a category that nets to zero still counts.
+    """
     categories = count_labels("category", labels).alias("categories")
     return values.groupBy("customer_id", "month").agg(categories, *_net_sums(values))
 

@@ -162,4 +162,4 @@ def _spend(lines: DataFrame) -> DataFrame:
 
 def _breadth(sources: Sources, model: Model) -> DataFrame:
     values = payments.net_values(payments.payment_lines(sources, model.payments))
-    return payments.monthly_breadth(values, sources["category_map"], model.payments)
+    return payments.monthly_breadth(values, payments.category_labels(sources["category_map"], model.payments))

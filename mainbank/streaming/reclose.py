@@ -15,7 +15,7 @@ from mainbank.operators.combine import stack
 from mainbank.operators.slices import assign_periods
 from mainbank.plans.accounts import account_months, qualifying_movements
 from mainbank.plans.features import LedgerTotals
-from mainbank.plans.payments import category_months, monthly_breadth, net_values, payment_lines
+from mainbank.plans.payments import category_labels, category_months, monthly_breadth, net_values, payment_lines
 from mainbank.plans.scores import primacy_scores
 from mainbank.sinks import ParquetTable, ScoreTable
 from mainbank.sources import Sources
@@ -84,5 +84,5 @@ class PeriodReclose(StreamJob):
         payments = stored.where("net_count IS NOT NULL")
         accounts = stored.where("txn_count IS NOT NULL").select("account_no", "month", "txn_count")
         # The lookup may have changed since earlier batches, so the stored totals themselves say which labels exist.
-        totals = LedgerTotals(accounts, monthly_breadth(payments, payments, self._model.payments))
+        totals = LedgerTotals(accounts, monthly_breadth(payments, category_labels(payments, self._model.payments)))
         self._table.replace(primacy_scores(sources, periods, self._model, totals), periods)

@@ -92,6 +92,16 @@ def test_clusters_left_empty_are_refilled_while_profiles_differ(spark, tables, m
     assert found == [(1, 1, 0), (2, 2, 0), (3, 1, 0), (4, 3, 0), (5, 4, 0)]
 
 
+@pytest.mark.parametrize("codes", ["1", "111", "1221"])
+def test_fewer_profiles_than_segments(spark, tables, codes):
+    folder = tables(
+        category_map=[{}, {"category_code": 2, "category": "B"}],
+        debit_txns=[{"customer_id": who, "category_code": code} for who, code in enumerate(codes)] * 5,
+    )
+    found = tuples(queries.spend_segments(spark, folder), "customer_id", "segment", "distance")
+    assert found == [(who, int(code), 0) for who, code in enumerate(codes)]
+
+
 def test_offers_are_for_lacking_products_and_catch_what_was_taken(spark, folder):
     found = run_twice(queries.next_product_offers, spark, folder)
     held = {OCTOBER: defaultdict(set), JANUARY: defaultdict(set)}

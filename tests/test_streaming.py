@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from mainbank import ScoreTable, Sources
 from mainbank.defaults import RUN_DATE
 from mainbank.definitions import definition
+from mainbank.session import session_for_state
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sources.schemas import COLUMNS, LEDGERS
 from mainbank.streaming import queries
@@ -135,3 +136,11 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         running.stop()
     assert tuples(job.result(), "attempts", "approved", "alert") == [(5, 3, True)] * 4
+
+
+def test_one_machine_keeps_no_more_state_partitions_than_cores(spark, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    sibling = session_for_state(spark)
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert sibling.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -9,6 +9,8 @@ from mainbank.functions.baskets import PRODUCT_BITS, holds
 from mainbank.functions.numbers import MONEY, clamp
 from mainbank.learning.linear import fit_ridge
 from mainbank.model import IncomeRules
+from mainbank.plans.debt import own_debt
+from mainbank.workspace import materialize
 
 _AMOUNTS = ("market_debt", "own_debt", "spend")
 _COUNTS = ("account_txns", "payment_txns", "categories")
@@ -27,7 +29,8 @@ def impute_income(panel: DataFrame, rules: IncomeRules, test_every: int = 5, pen
     }
     held_out = F.col("customer_id") % test_every == 0
     split = F.when(F.col("income") == 0, "missing").when(held_out, "test").otherwise("train")
-    customers = panel.withColumns({**predictors, "split": split})
+    known = panel.withColumn("own_debt", own_debt()).select("customer_id", "income", "basket", *_AMOUNTS, *_COUNTS)
+    customers = materialize(known).withColumns({**predictors, "split": split})
     training = customers.where("split = 'train'")
     predicted = F.lit(0.0)
     if not training.isEmpty():

@@ -21,6 +21,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def left_join_all(spine: DataFrame, frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``spine`` with the columns of frames that each have at most one row per key.
+
+    A frame that was aggregated by ``keys`` is already partitioned for the join and is not shuffled again.
+    """
+    return reduce(lambda rows, frame: rows.join(frame, list(keys), "left"), frames, spine)
+
+
 def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of frames that each have at most one row per key. Null keys match each other.
 

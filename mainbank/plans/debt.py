@@ -62,12 +62,12 @@ def own_debt() -> Column:
     return F.expr("bank_debt + card_debt")
 
 
-def debt_share(own: Column) -> Column:
-    """``own`` debt over ``market_debt``, from 0 to 1; 0 without market debt."""
-    return clamp(ratio(own, F.col("market_debt")), 0.0, 1.0)
+def debt_share() -> Column:
+    """Own debt over market debt, from 0 to 1; 0 without market debt."""
+    return clamp(ratio(own_debt(), F.col("market_debt")), 0.0, 1.0)
 
 
 def share_of_debt(sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL) -> DataFrame:
     """The three debts and ``debt_share`` of every known customer in either report."""
     debts = side_by_side(debt_features(sources, periods, model), CUSTOMER_PERIOD).where("customer_id IS NOT NULL")
-    return zero_fill(debts, DEBTS).withColumn("debt_share", debt_share(own_debt()))
+    return zero_fill(debts, DEBTS).withColumn("debt_share", debt_share())

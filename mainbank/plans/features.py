@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from mainbank.functions.numbers import or_zero
 from mainbank.model import DEFAULT_MODEL, PRODUCTS, Model
-from mainbank.operators.combine import side_by_side, spread_join, zero_fill
+from mainbank.operators.combine import left_join_all, side_by_side, spread_join, zero_fill
 from mainbank.operators.scaling import scale_per_period
 from mainbank.periods import Span
 from mainbank.plans.accounts import account_months, account_usage, qualifying_movements, with_holders
-from mainbank.plans.debt import DEBTS, debt_features, debt_share, own_debt
+from mainbank.plans.debt import DEBTS, debt_features, debt_share
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.income import customer_income, distinct_incomes, wallet_share
 from mainbank.plans.keys import CUSTOMER_PERIOD
@@ -56,26 +57,33 @@ def activity_features(
     ]
 
 
-def customer_facts(features: Iterable[DataFrame]) -> DataFrame:
-    """Feature tables side by side, one row per period and known customer, with the activity scaled from 0 to 1.
+def scaled_activity(
+    sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL, totals: LedgerTotals | None = None
+) -> DataFrame:
+    """The ``ACTIVITY`` and its ``NORMS`` for every known customer with movements or payments in a period.
 
     Minimum and maximum come from everyone with activity, scored or not, and from the rows without a customer too.
-    They are needed before any row can be scaled, so the facts are materialized and the ledgers are read only once.
+    They are needed before any row can be scaled, so the activity is materialized and the ledgers are read only once.
     """
-    facts = materialize(side_by_side(features, CUSTOMER_PERIOD))
-    return scale_per_period(facts, SCALED_ACTIVITY).where("customer_id IS NOT NULL")
+    activity = materialize(side_by_side(activity_features(sources, periods, model, totals), CUSTOMER_PERIOD))
+    return scale_per_period(activity, SCALED_ACTIVITY).where("customer_id IS NOT NULL")
+
+
+def features_before_income(
+    customers: DataFrame, activity: DataFrame, sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Each row of ``customers`` with its debts, ``debt_share`` and ``scaled_activity``; 0 for whatever is missing."""
+    rows = left_join_all(customers, [*debt_features(sources, periods, model), activity], CUSTOMER_PERIOD)
+    return zero_fill(rows, [*DEBTS, *ACTIVITY, *NORMS]).withColumn("debt_share", debt_share())
 
 
 def customer_features(
     sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL, totals: LedgerTotals | None = None
 ) -> DataFrame:
     """One row per combination of a customer's different holdings rows and different incomes, with 0 for the unknown."""
-    features = [*debt_features(sources, periods, model), *activity_features(sources, periods, model, totals)]
+    holdings = product_holdings(sources["holdings"], periods, model)
+    rows = features_before_income(holdings, scaled_activity(sources, periods, model, totals), sources, periods, model)
     incomes = distinct_incomes(customer_income(sources["income"], periods, model))
-    rows = product_holdings(sources["holdings"], periods, model).join(customer_facts(features), CUSTOMER_PERIOD, "left")
-    rows = zero_fill(spread_join(rows, incomes, CUSTOMER_PERIOD, "left"), [*DEBTS, *ACTIVITY, "income", *NORMS])
-    return rows.withColumns({
-        "debt_share": debt_share(own_debt()),
-        "wallet_share": wallet_share("income", model.income),
-        "income": rows["income"].cast("double"),
-    }).selectExpr(*FEATURE_COLUMNS)
+    return spread_join(rows, incomes, CUSTOMER_PERIOD, "left").withColumns(
+        {"income": or_zero("income").cast("double"), "wallet_share": wallet_share("income", model.income)}
+    ).selectExpr(*FEATURE_COLUMNS)

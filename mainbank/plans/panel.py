@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.functions.baskets import basket_of_flags
+from mainbank.functions.numbers import or_zero
 from mainbank.model import DEFAULT_MODEL, IncomeRules, Model
-from mainbank.operators.combine import zero_fill
-from mainbank.plans.debt import debt_features, debt_share, own_debt
-from mainbank.plans.features import ACTIVITY, NORMS, LedgerTotals, activity_features, customer_facts
+from mainbank.plans.debt import DEBTS
+from mainbank.plans.features import ACTIVITY, NORMS, features_before_income, scaled_activity
 from mainbank.plans.holdings import customer_baskets
 from mainbank.plans.income import customer_income, wallet_share
 from mainbank.plans.keys import CUSTOMER_PERIOD
@@ -24,74 +24,52 @@ from mainbank.plans.points import CONTRIBUTIONS, behaviour_points, product_point
 from mainbank.sources import Sources
 
 SCORE_COLUMNS = (*CUSTOMER_PERIOD, *CONTRIBUTIONS, "primacy_score", "tier")
-_FEATURES = ("market_debt", "own_debt", "debt_share", *ACTIVITY, "income", "wallet_share", *NORMS)
+_FEATURES = (*DEBTS, "debt_share", *ACTIVITY, "income", "wallet_share", *NORMS)
 
 
-def customer_panel(sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL) -> DataFrame:
-    """The panel straight from the sources.
+def customer_panel(
+    sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL, activity: DataFrame | None = None
+) -> DataFrame:
+    """The panel straight from the sources, or from ``scaled_activity`` if that is at hand.
 
-    Beside ``SCORE_COLUMNS`` it has the customer's ``basket`` and the highest value of each feature, as a double.
+    Beside ``SCORE_COLUMNS`` it has the customer's ``basket`` and the highest value of each feature. Holdings and
+    incomes are each reduced on their own, so their conflicting rows are never multiplied.
     """
-    return score_facts(panel_facts(sources, periods, model), customer_income(sources["income"], periods, model), model)
+    activity = scaled_activity(sources, periods, model) if activity is None else activity
+    baskets = customer_baskets(sources["holdings"], periods, model)
+    incomes = _decisive_incomes(customer_income(sources["income"], periods, model), activity, model.income)
+    rows = features_before_income(baskets, activity, sources, periods, model).join(incomes, CUSTOMER_PERIOD, "left")
+    shares = [wallet_share(name, model.income) for name in incomes.columns if name not in CUSTOMER_PERIOD]
+    best = {"income": or_zero("income").cast("double"), "wallet_share": F.greatest(*shares)}
+    return _with_score(rows.withColumns(best), model)
 
 
 def stored_panel(scores: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
     """The same panel from published score rows, for months that are closed already."""
-    known = scores.where("customer_id IS NOT NULL").withColumn("own_debt", own_debt())
-    best = known.groupBy(*CUSTOMER_PERIOD).agg(
+    best = scores.where("customer_id IS NOT NULL").groupBy(*CUSTOMER_PERIOD).agg(
         F.bit_or(basket_of_flags()).alias("basket"),
         F.max(product_points(model)).alias("product_points"),
-        *(F.max(name).cast("double").alias(name) for name in _FEATURES),
+        *(F.max(name).alias(name) for name in _FEATURES),
     )
     return _with_score(best, model)
 
 
-def panel_facts(
-    sources: Sources, periods: Sequence[date], model: Model = DEFAULT_MODEL, totals: LedgerTotals | None = None
-) -> DataFrame:
-    """One row of facts per scored customer and period.
+def _decisive_incomes(estimates: DataFrame, activity: DataFrame, rules: IncomeRules) -> DataFrame:
+    """Per period and customer, the few estimates among which the best wallet share must lie.
 
-    Holdings and incomes are each reduced on their own, so their conflicting rows are never multiplied.
+    That is the highest, the lowest, or an unknown one, which counts as 0. Only where overspending is penalized can
+    the share peak in between: at the lowest income that covers the spend.
     """
-    income_range = customer_income(sources["income"], periods, model).groupBy(*CUSTOMER_PERIOD).agg(
-        F.max("income").cast("double").alias("income"),
-        F.min("income").cast("double").alias("lowest_income"),
-        F.bool_or(F.isnull("income")).alias("has_unknown_income"),
+    extremes = estimates.groupBy(*CUSTOMER_PERIOD).agg(
+        F.max("income").alias("income"),
+        F.min("income").alias("lowest_known"),
+        F.min(or_zero("income")).alias("lowest"),
     )
-    market, own = debt_features(sources, periods, model)
-    facts = customer_facts([
-        customer_baskets(sources["holdings"], periods, model),
-        income_range,
-        market.withColumn("market_debt", F.col("market_debt").cast("double")),
-        own.select(*CUSTOMER_PERIOD, own_debt().cast("double").alias("own_debt")),
-        *activity_features(sources, periods, model, totals),
-    ])
-    return zero_fill(facts.where("basket IS NOT NULL"), ["market_debt", "own_debt", *ACTIVITY, "income"])
-
-
-def score_facts(facts: DataFrame, estimates: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
-    """Turn ``panel_facts`` into the panel. ``estimates`` are the rows of ``customer_income``."""
-    rows = _with_best_wallet_share(facts, estimates, model.income)
-    return _with_score(rows.withColumn("debt_share", debt_share(F.col("own_debt"))), model)
-
-
-def _with_best_wallet_share(facts: DataFrame, estimates: DataFrame, rules: IncomeRules) -> DataFrame:
-    """The share is highest at one end of a customer's incomes, or at the 0 that an unknown income gives.
-
-    Only where overspending is penalized can it peak in between: at the lowest income that covers the spend.
-    """
-    candidates = ["income", "lowest_income"]
-    if rules.overspend_share < 1:
-        covering = (
-            estimates.join(facts.select(*CUSTOMER_PERIOD, "spend"), CUSTOMER_PERIOD)
-            .where("income >= spend")
-            .groupBy(*CUSTOMER_PERIOD)
-            .agg(F.min("income").alias("covering_income"))
-        )
-        facts = facts.join(covering, CUSTOMER_PERIOD, "left")
-        candidates.append("covering_income")
-    shares = [wallet_share(income, rules) for income in candidates]
-    return facts.withColumn("wallet_share", F.greatest(*shares, F.when(F.col("has_unknown_income"), 0.0)))
+    if rules.overspend_share >= 1:
+        return extremes
+    covering = estimates.join(activity, CUSTOMER_PERIOD).where("income >= spend")
+    lowest_covering = covering.groupBy(*CUSTOMER_PERIOD).agg(F.min("income").alias("lowest_covering"))
+    return extremes.join(lowest_covering, CUSTOMER_PERIOD, "left")
 
 
 def _with_score(rows: DataFrame, model: Model) -> DataFrame:

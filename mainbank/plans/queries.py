@@ -108,8 +108,8 @@ def normalized_activity(
     spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Account movements, payments and categories, each scaled from 0 to 1."""
-    activity = features.activity_features(Sources.from_folder(spark, data_dir), [period], model)
-    return features.customer_facts(activity).select("customer_id", *features.NORMS)
+    activity = features.scaled_activity(Sources.from_folder(spark, data_dir), [period], model)
+    return activity.select("customer_id", *features.NORMS)
 
 
 def customer_features(

@@ -10,11 +10,11 @@ from functools import cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.model import DEFAULT_MODEL, Model
+from mainbank.model import Model
 from mainbank.operators.combine import stack
-from mainbank.plans.features import LedgerTotals, ledger_totals
-from mainbank.plans.income import customer_income
-from mainbank.plans.panel import panel_facts, score_facts
+from mainbank.periods import Calendar
+from mainbank.plans.features import LedgerTotals, ledger_totals, scaled_activity
+from mainbank.plans.panel import customer_panel
 from mainbank.plans.points import behaviour_scores
 from mainbank.sources import Sources
 from mainbank.workspace import materialize
@@ -32,8 +32,8 @@ STANDARD_CHANGES = {
 def compare_models(sources: Sources, period: date, models: Mapping[str, Model]) -> DataFrame:
     """Each customer's best scores and tier under each model, and whether the tier differs from ``BASELINE``'s.
 
-    Models that agree on their code lists share one pass over the ledgers, and models that differ only in how facts
-    are weighted share the facts too.
+    Models that agree on their code lists share one pass over the ledgers. If they also agree on the window, they
+    share the activity features too.
     """
     if BASELINE not in models:
         raise ValueError(f"one of the models must be named {BASELINE}")
@@ -44,20 +44,16 @@ def compare_models(sources: Sources, period: date, models: Mapping[str, Model])
         return LedgerTotals(*map(materialize, ledger_totals(sources, windows, rules)))
 
     @cache
-    def facts(rules: Model) -> DataFrame:
-        return panel_facts(sources, [period], rules, totals(Model(accounts=rules.accounts, payments=rules.payments)))
+    def activity(rules: Model, calendar: Calendar) -> DataFrame:
+        return scaled_activity(sources, [period], replace(rules, calendar=calendar), totals(rules))
 
     def scores(name: str, model: Model) -> DataFrame:
-        panel = score_facts(facts(_fact_settings(model)), customer_income(sources["income"], [period], model), model)
+        ledger_rules = Model(accounts=model.accounts, payments=model.payments)
+        ledger_calendar = replace(model.calendar, debt_lag_months=0)
+        panel = customer_panel(sources, [period], model, activity(ledger_rules, ledger_calendar))
         payments_score = behaviour_scores(model)["payments_score"].alias("payments_score")
         return panel.select(F.lit(name).alias("scenario"), "customer_id", "primacy_score", payments_score, "tier")
 
     baseline_tier = F.max(F.when(F.col("scenario") == BASELINE, F.col("tier"))).over(Window.partitionBy("customer_id"))
     rows = stack(scores(name, model) for name, model in models.items())
     return rows.withColumn("tier_changed", F.col("tier") != baseline_tier)
-
-
-def _fact_settings(model: Model) -> Model:
-    """``model`` with the defaults for everything that does not affect ``panel_facts``."""
-    income = replace(model.income, overspend_share=DEFAULT_MODEL.income.overspend_share)
-    return Model(model.calendar, model.debt, model.accounts, model.payments, income, model.products)

@@ -8,9 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from mainbank.model import DEFAULT_MODEL, Model
-from mainbank.operators.combine import zero_fill
-from mainbank.plans.debt import DEBTS, debt_features, debt_share, own_debt
-from mainbank.plans.features import NORMS, LedgerTotals, activity_features, customer_facts, customer_features
+from mainbank.plans.features import LedgerTotals, customer_features, features_before_income, scaled_activity
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.keys import CUSTOMER_PERIOD
 from mainbank.plans.points import (
@@ -53,11 +51,6 @@ def component_scores(sources: Sources, periods: Sequence[date], model: Model = D
     if any(weights.wallet_share for weights in (model.debt_score, model.account_score, model.payments_score)):
         rows = customer_features(sources, periods, model)
     else:
-        rows = _features_without_income(sources, periods, model)
+        holdings = product_holdings(sources["holdings"], periods, model)
+        rows = features_before_income(holdings, scaled_activity(sources, periods, model), sources, periods, model)
     return rows.where("customer_id IS NOT NULL").withColumns(scores).select(*CUSTOMER_PERIOD, *scores).distinct()
-
-
-def _features_without_income(sources: Sources, periods: Sequence[date], model: Model) -> DataFrame:
-    facts = customer_facts([*debt_features(sources, periods, model), *activity_features(sources, periods, model)])
-    rows = product_holdings(sources["holdings"], periods, model).join(facts, CUSTOMER_PERIOD, "left")
-    return zero_fill(rows, [*DEBTS, *NORMS]).withColumn("debt_share", debt_share(own_debt()))

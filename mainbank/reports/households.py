@@ -13,7 +13,7 @@ from mainbank.operators.combine import with_group_totals
 from mainbank.operators.components import connected_components
 from mainbank.operators.slices import latest_snapshot
 from mainbank.periods import Span
-from mainbank.plans.debt import debt_share
+from mainbank.plans.debt import DEBTS, debt_share
 from mainbank.plans.points import tier_of
 from mainbank.workspace import materialize
 
@@ -34,15 +34,14 @@ def household_primacy(panel: DataFrame, accounts: DataFrame, period: date, tiers
         F.count("*").alias("scored_members"),
         F.max("primacy_score").alias("best_score"),
         F.bit_count(F.bit_or("basket")).alias("products"),
-        F.sum("own_debt").alias("own_debt"),
-        F.sum("market_debt").alias("market_debt"),
+        *(F.sum(debt).alias(debt) for debt in DEBTS),
     ).select(
         "household_id",
         "scored_members",
         "best_score",
         tier_of("best_score", tiers).alias("best_tier"),
         "products",
-        debt_share(F.col("own_debt")).alias("debt_share"),
+        debt_share().alias("debt_share"),
     )
 
 

@@ -29,10 +29,9 @@ def next_tier_gap(panel: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
     return gaps.select(*CUSTOMER_PERIOD, "tier", "gap", lifting_group.alias("lifting_group"), options.alias("options"))
 
 
-def debt_prospects(panel: DataFrame, debts: DataFrame, per_tier: int = 100) -> DataFrame:
-    """The customers of each tier who owe other lenders the most. ``debts`` is the result of ``share_of_debt``."""
-    outside_debt = (F.col("market_debt") - own_debt()).cast(MONEY_TOTAL).alias("outside_debt")
-    indebted = debts.select(*CUSTOMER_PERIOD, outside_debt, "debt_share").where("outside_debt > 0")
-    prospects = panel.select(*CUSTOMER_PERIOD, "tier").join(indebted, CUSTOMER_PERIOD)
+def debt_prospects(panel: DataFrame, per_tier: int = 100) -> DataFrame:
+    """The customers of each tier who owe other lenders the most."""
+    outside_debt = (F.col("market_debt") - own_debt()).cast(MONEY_TOTAL)
+    prospects = panel.withColumn("outside_debt", outside_debt).where("outside_debt > 0")
     best = top_rows(prospects, ["period", "tier"], [F.desc("outside_debt"), "customer_id"], per_tier)
     return best.select("period", "tier", "position", "customer_id", "outside_debt", "debt_share")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from mainbank.functions.numbers import denoised
 from mainbank.operators.ordered import running_totals, top_rows, value_counts
+from mainbank.plans.keys import CUSTOMER_PERIOD
 from mainbank.plans.points import CONTRIBUTIONS
+from mainbank.workspace import materialize
 
 ALL = "ALL"
 
@@ -37,7 +39,7 @@ def tier_distribution(panel: DataFrame) -> DataFrame:
 
 def percentile_ranks(panel: DataFrame) -> DataFrame:
     """Each customer's exact rank from the top, percentile and decile within the period. Ties share all three."""
-    scores = panel.select("period", "customer_id", "primacy_score", denoised("primacy_score").alias("level"))
+    scores = materialize(panel.select(*CUSTOMER_PERIOD, "primacy_score", denoised("primacy_score").alias("level")))
     return scores.join(value_counts(scores, ["period"], "level"), ["level", "period"]).selectExpr(
         "period",
         "customer_id",
@@ -105,7 +107,8 @@ def review_sample(panel: DataFrame, per_tier: int = 50) -> DataFrame:
     ``weight`` is the number of customers that each sampled one stands for.
     """
     stratum = ["period", "tier"]
-    draws = panel.withColumn("draw", F.expr("sha2(concat(string(period), ':', string(customer_id)), 256)"))
-    weights = panel.groupBy(*stratum).agg(F.expr(f"count(*) / least(count(*), {per_tier}) AS weight"))
+    scores = materialize(panel.select(*CUSTOMER_PERIOD, "tier", "primacy_score"))
+    draws = scores.withColumn("draw", F.expr("sha2(concat(string(period), ':', string(customer_id)), 256)"))
+    weights = scores.groupBy(*stratum).agg(F.expr(f"count(*) / least(count(*), {per_tier}) AS weight"))
     sample = top_rows(draws, stratum, ["draw", "customer_id"], per_tier).join(weights, stratum)
-    return sample.select("period", "customer_id", "tier", "primacy_score", "weight")
+    return sample.select(*scores.columns, "weight")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mainbank.defaults import HISTORY, OPEN_PERIOD, PERIOD
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_end
-from mainbank.plans.debt import share_of_debt
 from mainbank.plans.holdings import customer_baskets
 from mainbank.plans.panel import customer_panel
 from mainbank.plans.payments import payment_lines
@@ -99,9 +98,7 @@ def debt_capture_prospects(
     spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Each tier's hundred best prospects for refinancing debt held elsewhere."""
-    sources = Sources.from_folder(spark, data_dir)
-    panel, debts = customer_panel(sources, [period], model), share_of_debt(sources, [period], model)
-    return opportunities.debt_prospects(panel, debts).drop("period")
+    return opportunities.debt_prospects(_panel(spark, data_dir, [period], model)).drop("period")
 
 
 def product_penetration_cube(

@@ -106,7 +106,9 @@ class ScoreTable:
         return self.spark.table(self.name).where(within("period", Span(first, last))).selectExpr(*SCORE_TABLE_COLUMNS)
 
     def _overwrite(self, scope: str, rows: DataFrame) -> None:
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {scope} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        # Rows of a streaming batch belong to a session of their own, whose writes this one has to be told about.
+        rows.sparkSession.sql(f"INSERT OVERWRITE {self.name} {scope} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(self.name)
 
     def _partitions(self) -> set[date]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

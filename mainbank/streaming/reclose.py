@@ -66,6 +66,7 @@ class PeriodReclose(StreamJob):
         return stack(self._counted_rows(arrivals)).writeStream.foreachBatch(absorb)
 
     def result(self) -> DataFrame:
+        self._table.create()
         return self._table.read(min(self._windows), max(self._windows))
 
     def _counted_rows(self, sources: Sources) -> tuple[DataFrame, DataFrame]:

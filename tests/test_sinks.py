@@ -63,6 +63,12 @@ def test_a_failed_computation_leaves_the_old_rows(spark, scores):
     assert stored_keys(scores) == [(DECEMBER, 1), (JANUARY, 1), (JANUARY, 2)]
 
 
+def test_rows_may_come_from_another_session(spark, scores):
+    assert len(stored_keys(scores)) == 3
+    scores.replace(score_rows(spark.newSession(), (JANUARY, 3)), [JANUARY])
+    assert stored_keys(scores) == [(DECEMBER, 1), (JANUARY, 3)]
+
+
 def test_a_new_catalog_adopts_the_stored_periods(spark, scores):
     spark.sql(f"DROP TABLE {scores.name}")
     scores.replace(score_rows(spark), [JANUARY])

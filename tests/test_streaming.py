@@ -19,6 +19,7 @@ from mainbank.session import session_for_state
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sources.schemas import COLUMNS, LEDGERS
 from mainbank.streaming import queries
+from mainbank.streaming.accounts import LedgerIngest
 from mainbank.streaming.wallet import ApprovalWindows, ReversalPairs
 from tests.awkward import awkward_rows
 from tests.support import DECEMBER, JANUARY, arrow_table, assert_same_rows, data_files, run_sql, stop_once, tuples
@@ -70,6 +71,14 @@ def test_rows_in_any_order_count_once_despite_a_stop(spark, tmp_path, monkeypatc
     assert_same_rows(run(), run_sql(feed.folder, definition(name)))
 
 
+def test_accepted_and_quarantined_movements_are_tables_of_their_own(spark, tables, tmp_path):
+    movements = [{"txn_id": 1}, {"txn_id": 1}, {"txn_id": 2, "txn_date": None}, {"txn_id": 3, "account_no": "1.0"}]
+    job = LedgerIngest(spark, str(tmp_path / "job"))
+    job.catch_up(Sources.from_arrivals(spark, tables(account_txns=movements)))
+    assert tuples(job.accepted.read(), "txn_id", "month") == [(1, JANUARY)]
+    assert tuples(job.quarantine.read(), "txn_id", "outcome") == [(2, "no_date"), (3, "bad_account")]
+
+
 def test_late_rows_in_any_order_correct_the_scores_despite_a_stop(spark, tmp_path, monkeypatch):
     rows = awkward_rows(seed=6)
     on_time = {name: [row for row in rows[name] if row["loaded_at"].date() < RUN_DATE] for name in LEDGERS}
@@ -123,6 +132,10 @@ def test_only_the_periods_that_a_row_counts_towards_are_scored_again(spark, tmp_
     assert tuples(run(), "period", "spend") == [(DECEMBER, 0), (JANUARY, 100)]
     assert december and data_files(target / "scores" / f"period={DECEMBER}") == december
 
+    # A new process starts with an empty catalog and may find nothing to do.
+    spark.sql(f"DROP TABLE {ScoreTable.at(spark, str(target / 'scores')).name}")
+    assert run().count() == 2
+
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     feed = Feed(tmp_path / "feed", {})

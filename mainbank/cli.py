@@ -86,10 +86,11 @@ def _query(args: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the named queries."""
+    lines = []
     for area in AREAS:
-        print(area)
-        for name, query in named_queries(area).items():
-            print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries(area).items()}
+        lines += [f"{area}\n", *(f"  {name:32}{summary}\n" for name, summary in summaries.items())]
+    print("".join(lines), end="")
 
 
 def _sources(args: Namespace) -> Sources:

@@ -22,6 +22,19 @@ def test_unknown_flags_and_skipped_loads_are_no_events(spark, tables):
     ]
 
 
+def test_one_load_without_a_holder_ends_their_interval(spark, tables):
+    loads = [{"load_date": NOVEMBER}, {"load_date": DECEMBER, "customer_id": None}, {"account_no": "01"}, {}]
+    assert set(tuples(queries.account_ownership_history(spark, tables(accounts=loads)))) == {
+        ("1", 1, NOVEMBER, DECEMBER, 1), ("1", 1, JANUARY, None, 1),
+    }
+
+
+def test_income_is_carried_for_three_months_also_from_before_the_range(spark, tables):
+    estimates = [{"month": "2023-08-01", "income": 5}, {"month": DECEMBER, "income": 0}, {"income": 7}, {"income": 9}]
+    found = queries.income_carry_forward(spark, tables(income=estimates), NOVEMBER, JANUARY)
+    assert tuples(found, "month", "income", "age_months") == [(NOVEMBER, 5, 3), (JANUARY, 9, 0)]
+
+
 def test_movements_go_to_the_holder_of_the_day(spark, tables):
     folder = tables(
         accounts=[{"load_date": "2023-11-10"}, {"customer_id": 2}, {"customer_id": 2}, {"customer_id": 3}],

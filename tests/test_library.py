@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from mainbank.cli import main
+from mainbank.definitions import definition
 from mainbank.library import indexes, queries
 from mainbank.library.files import list_files, scan_query_files
 from mainbank.library.indexes import IndexStore, IndexStyle, build_indexes, changed_library
 from mainbank.sinks.folders import write_files
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 BLOCKS = "/*\nuno\n*/\n/*\ndos\n*/\n/*\ntres\n*/\n"
 
@@ -44,6 +46,20 @@ def test_headers_tolerate_stray_text_but_not_stray_marks(spark, tables):
     assert parsed == {path: expected for path, (_, expected) in cases.items()}
 
 
+@pytest.mark.parametrize("name", ["library_headers", "library_sections"])
+def test_every_pair_of_stray_lines_anywhere_in_a_header(spark, tables, name):
+    # The stray lines are made up for the test.
+    strays = ["/*\n", "*/\n", "*/", "-- x\r", "\n", "\x85/*\u2028", "$1\\\n"]
+    lines = f"-- t\n{BLOCKS}".splitlines(keepends=True)
+    contents = [
+        "".join([*lines[:first], one, *lines[first:second], other, *lines[second:]])
+        for first, second in combinations_with_replacement(range(len(lines) + 1), 2)
+        for one, other in product(strays, repeat=2)
+    ]
+    folder = tables(library_files=files({f"{number}.sql": text for number, text in enumerate(contents)}))
+    assert_same_rows(getattr(queries, name)(spark, folder), run_sql(folder, definition(name)))
+
+
 def test_very_long_files_are_read_whole(spark, tables):
     body = "select income\n" * 200_000
     library = files({"long.sql": f"-- t\n{BLOCKS}{body}", "unclosed.sql": "-- t\n/*\n" * 200_000 + "merchants"})

@@ -12,10 +12,11 @@ import pytest
 
 from mainbank.defaults import HISTORY, OPEN_PERIOD
 from mainbank.definitions import definition
+from mainbank.functions.baskets import PRODUCT_BITS
 from mainbank.model import DEFAULT_MODEL
 from mainbank.operators.combine import literal_rows
 from mainbank.plans.points import CONTRIBUTIONS
-from mainbank.reports import movements, population, queries
+from mainbank.reports import movements, opportunities, population, products, queries
 from tests.support import DECEMBER, JANUARY, NOVEMBER, run_sql, supplied_tables, tuples
 
 PANEL_COLUMNS = {"period": "date", "customer_id": "bigint", "primacy_score": "double", "tier": "string"}
@@ -95,6 +96,78 @@ def test_a_missing_month_breaks_spells_and_counts_as_leaving_and_returning(spark
     ]
 
 
+def test_an_alert_needs_three_falls_in_a_row_that_add_up_to_50_points(spark):
+    histories = {
+        1: [150.3, 130, 120, 100.3, 70],
+        2: [150, 130, 120, 100.001],
+        3: [300, 200, 200 - 1e-12, 100],
+        4: [400, 300, None, 200, 100],
+    }
+    rows = [
+        (period, customer, score, "MEDIA")
+        for customer, scores in histories.items()
+        for period, score in zip(HISTORY, scores)
+        if score is not None
+    ]
+    alerts = movements.decline_alerts(literal_rows(spark, rows, PANEL_COLUMNS))
+    assert tuples(alerts, "period", "customer_id", "start_score") == [(NOVEMBER, 1, 150.3), (DECEMBER, 1, 130)]
+
+
+def test_equal_changes_go_to_the_earlier_contribution_and_no_change_to_none(spark):
+    later = {1: (0, -20, 0, 20 + 1e-12, 0, 5), 2: (0, 0, 1e-12, 0, 0, 0)}
+    rows = [(DECEMBER, customer, 0, "BAJA", *[0] * 6) for customer in later]
+    rows += [(JANUARY, customer, sum(points), "BAJA", *points) for customer, points in later.items()]
+    panel = literal_rows(spark, rows, PANEL_COLUMNS | dict.fromkeys(CONTRIBUTIONS, "double"))
+    found = movements.largest_changes(panel).drop("period", "previous_score", "primacy_score")
+    assert set(tuples(found)) == {(1, "debt_points", -20), (2, None, 0)}
+
+
+def test_a_product_lifts_only_if_it_is_lacking_and_worth_more_than_the_gap(spark):
+    both_minor = PRODUCT_BITS["savings"] | PRODUCT_BITS["transit_card"]
+    customers = [(100, "BAJA", 0), (90, "BAJA", 0), (245, "MEDIA", both_minor), (350, "ALTA", 0), (401, "MUY ALTA", 0)]
+    rows = [(JANUARY, number, *customer) for number, customer in enumerate(customers)]
+    found = opportunities.next_tier_gap(literal_rows(spark, rows, PANEL_COLUMNS | {"basket": "int"}))
+    assert set(tuples(found, "customer_id", "gap", "lifting_group", "options")) == {
+        (0, 0, "minor", 2), (1, 10, "secondary", 7), (2, 5, "secondary", 7), (3, 50, None, 0),
+    }
+
+
+@pytest.mark.parametrize(("customers", "rules"), [(700, 2), (701, 0)])
+def test_a_bundle_needs_one_percent_of_all_baskets_including_empty_ones(spark, customers, rules):
+    bundle = PRODUCT_BITS["savings"] | PRODUCT_BITS["payroll"]
+    baskets = spark.range(customers).selectExpr(f"if(id < 7, {bundle}, 0) AS basket")
+    assert tuples(products.bundle_rules(baskets), "customers", "confidence", "lift") == [(7, 1, 100)] * rules
+
+
+def test_a_standing_payment_is_one_steady_charge_a_month(spark, tables):
+    amounts_by_month = {
+        1: [[100], [110], [105], [], [100], [100]],
+        2: [[100], [100], [100], ["110.01"]],
+        3: [[100], [100], [100, 100], [100], [100]],
+    }
+    charges = [
+        {"customer_id": customer, "txn_date": month, "amount": amount, "merchant_code": "5".zfill(month.month)}
+        for customer, months in amounts_by_month.items()
+        for month, amounts in zip(HISTORY, months)
+        for amount in amounts
+    ]
+    charges[0]["txn_id"] = 1
+    superseded = {**charges[0], "amount": 999, "loaded_at": "2023-08-02"}
+    found = queries.recurring_card_charges(spark, tables(credit_txns=[*charges, superseded]))
+    assert tuples(found) == [(1, "5", HISTORY[0], HISTORY[2], 3, 100, 110)]
+
+
+def test_an_unscored_holder_links_and_names_a_household_but_adds_nothing(spark, tables):
+    holders = [("7", 1), ("007", 2), ("8", 1), ("8 ", 3), ("S/N", 3), ("S/N", 4)]
+    folder = tables(
+        accounts=[{"account_no": account, "customer_id": customer} for account, customer in holders],
+        holdings=[{"customer_id": 2, "savings": 1}, {"customer_id": 3, "savings": 1, "payroll": 1}, {"customer_id": 4}],
+        market_debt=[{}, {"customer_id": 2}],
+        own_debt=[{"customer_id": 3, "amount": 25_000}],
+    )
+    assert tuples(queries.household_primacy(spark, folder)) == [(1, 2, 60, "BAJA", 2, 0.25), (4, 1, 0, "BAJA", 0, 0)]
+
+
 def test_a_category_leaves_the_rolling_window_after_exactly_90_days(spark, tables):
     codes = {0: 1, 89: 2, 90: 2}
     purchases = [{"txn_date": NOVEMBER + timedelta(days), "category_code": code} for days, code in codes.items()]

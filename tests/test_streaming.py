@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from datetime import date
+from datetime import date, timedelta
 from operator import itemgetter
 from pathlib import Path
 from random import Random
@@ -79,6 +79,17 @@ def test_accepted_and_quarantined_movements_are_tables_of_their_own(spark, table
     assert tuples(job.quarantine.read(), "txn_id", "outcome") == [(2, "no_date"), (3, "bad_account")]
 
 
+def test_a_late_purchase_joins_two_spells(spark, tmp_path):
+    feed = Feed(tmp_path / "feed", {})
+
+    def purchases_per_spell(*days):
+        feed.deliver(debit_txns=[{"txn_date": DECEMBER + timedelta(day)} for day in days])
+        return tuples(queries.stream_debit_activity_spells(spark, feed.folder, str(tmp_path / "job")), "purchases")
+
+    assert purchases_per_spell(0, 60, 91) == [(1,), (1,), (1,)]
+    assert purchases_per_spell(30) == [(1,), (3,)]
+
+
 def test_late_rows_in_any_order_correct_the_scores_despite_a_stop(spark, tmp_path, monkeypatch):
     rows = awkward_rows(seed=6)
     on_time = {name: [row for row in rows[name] if row["loaded_at"].date() < RUN_DATE] for name in LEDGERS}

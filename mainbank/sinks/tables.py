@@ -102,7 +102,7 @@ class MergeTable(ParquetTable):
         last_batch = self._last_batch.read_text()
         is_first = self.is_new() if batch_id is None else not last_batch
         if is_first:
-            self.overwrite_partitions(rows.hint("rebalance", self._partition))
+            self.overwrite_partitions(self._in_few_files(rows))
             self._record(batch_id)
         elif batch_id is None or batch_id > int(last_batch):
             rows = materialize(rows)
@@ -117,7 +117,7 @@ class MergeTable(ParquetTable):
         partitions = [value for (value,) in values]
         if not partitions:
             return
-        rows = change(self.read().where(self._is_in(partitions))).hint("rebalance", self._partition)
+        rows = self._in_few_files(change(self.read().where(self._is_in(partitions))))
         with SharedPath.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             self._writer(rows, "append").parquet(staged)
             self._pending.write_text(json.dumps({"staged": staged, "partitions": partitions, "batch_id": batch_id}))
@@ -138,6 +138,11 @@ class MergeTable(ParquetTable):
         self._record(batch_id)
         self._pending.write_text("")
 
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        # Only adaptive execution splits a large partition again, and stateful streams run without it.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        return rows.hint("rebalance", self._partition) if is_adaptive else rows
+
     def _record(self, batch_id: int | None) -> None:
         if batch_id is not None:
             self._last_batch.write_text(str(batch_id))

@@ -120,6 +120,15 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_its_partitions(spark, tmp
     assert december and data_files(f"{table.path}/month={DECEMBER}") == december
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, setting, adaptive):
+    setting("spark.sql.adaptive.enabled", adaptive)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = MergeTable(spark, str(tmp_path / "table"), COUNTER_COLUMNS, "month")
+    table.upsert(spark.range(0, 50_000, 1, 4).withColumns({"total": F.lit(1), "month": F.lit(JANUARY)}), ["id"])
+    assert len(data_files(table.path)) > 1
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_replayed_after_a_stop_is_added_once(spark, tmp_path, monkeypatch, after):
     table = MergeTable(spark, str(tmp_path / "table"), COUNTER_COLUMNS, "month")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -36,14 +37,41 @@ def fit_ridge(examples: DataFrame, predictors: Sequence[str], label: Column, pen
     return _rounded(regression.fit(_training_set(examples, predictors, label)), predictors)
 
 
-def fit_logistic(
-    examples: DataFrame, predictors: Sequence[str], label: Column, penalty: float, standardize: bool
-) -> LinearModel:
-    """Minimize the mean log loss plus ``penalty / 2`` times the sum of the squared coefficients."""
-    regression = LogisticRegression(regParam=penalty, standardization=standardize, maxIter=500, tol=1e-9)
+def fit_logistic(examples: DataFrame, predictors: Sequence[str], label: Column, penalty: float) -> LinearModel:
+    """Logistic regression with an L2 penalty on standardized predictors."""
+    regression = LogisticRegression(regParam=penalty, tol=1e-9)
     return _rounded(regression.fit(_training_set(examples, predictors, label)), predictors)
 
 
+def fit_unscaled_logistic(
+    examples: DataFrame, predictors: Sequence[str], label: Column, penalty: float, max_passes: int = 30
+) -> LinearModel:
+    """Minimize the mean log loss plus ``penalty / 2`` times the sum of the squared coefficients, by Newton's method.
+
+    Each pass is one aggregation of the gradient and the curvature. A handful suffice whatever the predictors' scales,
+    where MLlib's solver crawls if a predictor hardly varies.
+    """
+    terms = ["1", *(f"`{name}`" for name in predictors)]
+    upper = np.triu_indices(len(terms))
+    slopes = ", ".join(f"sum((_p - _y) * {term}) / count(*)" for term in terms)
+    bends = ", ".join(f"sum(_p * (1 - _p) * {terms[i]} * {terms[j]}) / count(*)" for i, j in zip(*upper))
+    ridge = np.diag([0.0] + [penalty] * len(predictors))
+    weights, curvature = np.zeros(len(terms)), np.zeros_like(ridge)
+
+    def model(values: np.ndarray) -> LinearModel:
+        return LinearModel(float(values[0]), dict(zip(predictors, values[1:].tolist())))
+
+    for _ in range(max_passes):
+        predicted = examples.withColumns({"_p": model(weights).probability(), "_y": label.cast("double")})
+        gradient, triangle = predicted.selectExpr(f"array({slopes})", f"array({bends})").first()
+        curvature[upper] = curvature.T[upper] = triangle
+        step = np.linalg.solve(curvature + ridge, gradient + ridge @ weights)
+        weights -= step
+        if np.abs(step).max() < 1e-4:
+            return model(weights.round(DECIMALS))
+    raise RuntimeError(f"the logistic fit did not converge in {max_passes} passes")
+
+
 def _training_set(examples: DataFrame, predictors: Sequence[str], label: Column) -> DataFrame:
     features = F.expr(f"array({', '.join(f'double(`{name}`)' for name in predictors)})")
     return examples.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))

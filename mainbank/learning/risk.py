@@ -40,7 +40,7 @@ def downgrade_risk(panel: DataFrame, period: date, tiers: Tiers, penalty: float
     training = examples.where(F.col("period") < period)
     seen, downgraded = training.selectExpr("count(*)", "count_if(downgraded)").first()
     if 0 < downgraded < seen:
-        risk = fit_logistic(training, predictors, F.col("downgraded"), penalty, standardize=True).probability()
+        risk = fit_logistic(training, predictors, F.col("downgraded"), penalty).probability()
     else:
         risk = F.lit((downgraded + 1) / (seen + 2))
     return examples.where(F.col("period") == period).select("customer_id", "tier", "downgraded", risk.alias("risk"))

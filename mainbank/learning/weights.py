@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainbank.learning.linear import fit_logistic
+from mainbank.learning.linear import fit_unscaled_logistic
 from mainbank.operators.combine import literal_rows
 from mainbank.plans.points import CONTRIBUTIONS
 from mainbank.workspace import materialize
@@ -28,7 +28,7 @@ def calibrate_weights(panel: DataFrame, later_lines: DataFrame, penalty: float =
     seen, buying = examples.selectExpr("count(*)", "count_if(buys)").first()
     terms = {}
     if 0 < buying < seen:
-        fitted = fit_logistic(examples, CONTRIBUTIONS, F.col("buys"), penalty, standardize=False)
+        fitted = fit_unscaled_logistic(examples, CONTRIBUTIONS, F.col("buys"), penalty)
         terms = {"intercept": fitted.intercept, **fitted.coefficients}
     return literal_rows(
         panel.sparkSession,

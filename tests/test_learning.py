@@ -12,6 +12,7 @@ from pyspark.ml.clustering import KMeans
 
 from mainbank.definitions import definition
 from mainbank.learning import queries, segments
+from mainbank.learning.linear import fit_unscaled_logistic
 from mainbank.learning.risk import downgrade_risk
 from mainbank.model import DEFAULT_MODEL, PRODUCTS
 from mainbank.plans.points import CONTRIBUTIONS
@@ -133,6 +134,17 @@ def test_calibration_finds_the_same_optimum_as_newtons_method(spark, folder, pan
     assert set(tuples(found, "examples", "positives")) == {(len(labels), labels.sum())}
 
 
+def test_the_unscaled_fit_reaches_a_zero_gradient_quickly_when_predictors_hardly_vary(spark):
+    random = np.random.default_rng(0)
+    examples = pd.DataFrame(random.normal(size=(300, 3)) * [2, 1e-6, 0], columns=["wide", "narrow", "constant"])
+    labels = examples.wide + random.normal(size=300) > -1
+    rows = spark.createDataFrame(examples.assign(label=labels))
+    fitted = fit_unscaled_logistic(rows, list(examples), rows["label"], penalty=0.001, max_passes=12)
+    weights = np.array(list(fitted.coefficients.values()))
+    errors = 1 / (1 + np.exp(-examples.values @ weights - fitted.intercept)) - labels.values
+    assert [errors.mean(), *(examples.values.T @ errors / 300 + 0.001 * weights)] == pytest.approx([0] * 4, abs=1e-6)
+
+
 def test_principal_components_rebuild_the_correlation_matrix(spark, folder, panel):
     found = queries.score_principal_components(spark, folder).toPandas()
     vectors = found.pivot(index="component", columns="contribution", values="loading")[list(CONTRIBUTIONS)].values

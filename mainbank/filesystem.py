@@ -62,8 +62,19 @@ class SharedPath:
     @contextmanager
     def staging_folder(cls, spark: SparkSession, parent: str) -> Iterator[str]:
         """Make a new folder under ``parent``. It is removed if the block succeeds and kept for recovery if not."""
-        path = f"{parent}/{uuid.uuid4().hex}"
-        folder = cls(spark, path)
-        folder.make_folder()
-        yield path
-        folder._system.delete(folder._path, True)
+        folder = ScratchFolder(spark, parent)
+        yield folder.path
+        folder.remove()
+
+
+class ScratchFolder:
+    """A folder made here and now under ``parent``, with a name of its own. The library removes no other kind."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+        self._folder = SharedPath(spark, self.path)
+        self._folder.make_folder()
+
+    def remove(self) -> None:
+        self._folder._system.delete(self._folder._path, True)

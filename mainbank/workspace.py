@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from mainbank.filesystem import SharedPath
 from mainbank.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +42,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, as Parquet, for the end of a phase that shuffled much and leaves little.
+
+    The phase's shuffle files are released. Spark also knows the true size of the result, so it broadcasts it to a later
+    join if it is small and shuffles it if not.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with releasing_shuffles(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries run in this block give up their shuffle files as they end, not when their plans happen to be collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every machine of the cluster can reach")

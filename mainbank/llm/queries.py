@@ -6,12 +6,27 @@ audited or compared with another. The operators themselves return the texts, spa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainbank.llm import recipe
+from mainbank.llm.chat import ChatTemplate, format_conversations
+from mainbank.llm.exact_dedup import exact_duplicates
+from mainbank.llm.quality_rules import judge_by_rules
+from mainbank.llm.secret_scan import KNOWN_PATTERNS, RANDOM_KIND, scan_secrets
+from mainbank.llm.simhash import near_duplicates
 from mainbank.llm.substring_dedup import remove_repeated_windows
 from mainbank.llm.suffix_dedup import remove_repeated_bytes
 from mainbank.llm.tables import read_table
+from mainbank.llm.vectors import binary_array, bounds_of
+
+
+def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability, and whether it was drawn, for a mixture by source, language and topic."""
+    return recipe.mixed(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
+    )
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,13 +35,110 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "n_bytes",
         "n_removed",
-        F.size("removed").cast("bigint").alias("n_spans"),
+        _count("removed").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighted vote of the quality rules keeps it."""
+    return judge_by_rules(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "quality_probability",
+    )
+
+
+def chat_formatting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The audit of all formatted conversations."""
+    return audit_formatting(read_table(spark, sf_dir, "conversations"))
+
+
+def audit_formatting(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+    """Format ``turns``, then read back from the output each conversation's turns and the text under its loss mask.
+
+    A digest covers a whole conversation, so unlike the operator this brings all of its parts together at the end.
+    """
+    parts = format_conversations(turns, template, turns_per_part)
+    read_back = parts.withColumn("turns", template.read_turns(F.col("formatted")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    texts = F.struct(
+        "part",
+        F.array_join(lines, "").alias("transcript"),
+        template.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"),
+    )
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(texts)).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    loss_text = F.array_join("parts.loss_text", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
+        F.length(loss_text).cast("bigint").alias("loss_chars"),
+        F.sha2(loss_text, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def byte_bpe(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
+    return recipe.encoded_and_decoded(read_table(spark, sf_dir, "documents"), tokenizer_dir).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest of those with a known pattern, and the spans of all."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kind(pattern.kind)).alias(f"n_{pattern.kind}") for pattern in KNOWN_PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that occur earlier in the corpus."""
     return remove_repeated_windows(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near copies."""
+    return near_duplicates(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected grade from junk (0) over toxic (1) to clean (2), and whether it is probably clean."""
+    return recipe.graded(read_table(spark, sf_dir, "documents"), sf_dir).select(
+        "doc_id", "expected_grade", "tail_probability", "kept"
+    )
+
+
+def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that differ in white space only, and which of them stays."""
+    return exact_duplicates(read_table(spark, sf_dir, "documents")).drop("row_hash")
+
+
+def _count(array: Column | str) -> Column:
+    return F.size(array).cast("bigint")
+
+
+def _little_endian(lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().to_numpy().astype("<u4")
+    return binary_array(ids, 4 * bounds_of(lists.value_lengths())).cast(pa.binary())

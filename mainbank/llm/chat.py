@@ -86,7 +86,8 @@ def format_conversations(
 
     The result has ``conv_id``, ``part``, ``n_messages``, ``formatted`` and ``loss_spans``: where each text of the
     trained role lies in ``formatted``, in code points from 0, end exclusive. Every ``turns_per_part`` turn numbers make
-    a part of their own, so a conversation of any length is spread over tasks. Parts in order concatenate to the whole.
+    a part of their own, so a conversation of any length is spread over tasks. Parts in order concatenate to the whole;
+    each starts a new message.
 
     A null text or role is empty, and texts of any length are used whole. Rows without a ``conv_id`` form one
     conversation, and rows without a turn number come last. Rows with the same number, repeated ones too, all stay,

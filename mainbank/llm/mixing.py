@@ -8,17 +8,26 @@ its cell's weight as its probability. The cells stay a DataFrame throughout, so
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainbank.llm.documents import WORD, row_hash, whole_text
+from mainbank.operators.combine import with_group_totals
 from mainbank.workspace import store
 
 _log = logging.getLogger(__name__)
 
+_SWEEPS_PER_CHECK = 8
+_PROBABILITY = "least(weight, 1D)"
+# The weight of a cell that cannot meet its target keeps growing, and must not overflow.
+_MAX_WEIGHT = 1e100
+
+# Adds to each cell the named sums, given as SQL, over all cells that have its value of a key.
+_Summer = Callable[[DataFrame, str, Mapping[str, str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -39,12 +48,16 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``margins`` to meet with ``token_share`` of the corpus's tokens, and when to stop raking."""
+    """The ``margins`` to meet with ``token_share`` of the corpus's tokens, and when to stop raking.
+
+    Up to ``cells_in_one_task`` cells are raked without a shuffle. More are spread over tasks, with the same result.
+    """
 
     margins: Sequence[Margin]
     token_share: float = 0.5
     tolerance: float = 1e-3
-    max_sweeps: int = 30
+    max_sweeps: int = 48
+    cells_in_one_task: int = 200_000
 
     def __post_init__(self) -> None:
         if not self.margins or not 0 < self.token_share <= 1 or self.max_sweeps < 1:
@@ -82,27 +95,23 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The sampling ``probability`` of each cell, given as the mixture's keys and its ``tokens``."""
-    cells = store(cells.withColumn("weight", F.lit(mixture.token_share)), "mixture_cells")
-    budget = mixture.token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = {key: _targets(cells, key, margin, budget) for key, margin in zip(mixture.keys, mixture.margins)}
-    probability = F.least("weight", F.lit(1.0))
-
-    for _ in range(mixture.max_sweeps):
-        cells = cells.withColumn("before", probability)
-        for key in reversed(mixture.keys):
-            reached = cells.groupBy(key).agg(F.sum(probability * F.col("tokens")).alias("reached"))
-            factors = reached.join(targets[key], key).select(key, F.try_divide("target", "reached").alias("factor"))
-            cells = cells.join(factors, key).fillna(1.0, "factor").withColumn("weight", F.expr("weight * factor"))
-            cells = cells.withColumn(f"{key}_gap", F.abs(F.col("factor") - 1)).drop("factor")
+    start = {"weight": F.lit(float(mixture.token_share)), "corpus": F.lit(0), "cell": F.xxhash64(*mixture.keys)}
+    cells = store(cells.withColumns(start), "mixture_cells")
+    summed = _summed_in_place if cells.count() <= mixture.cells_in_one_task else _summed_by_salt
+    for key, margin in zip(mixture.keys, mixture.margins):
+        cells = _with_target(cells, key, margin, mixture.token_share, summed)
+
+    for done in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
+        for _ in range(min(_SWEEPS_PER_CHECK, mixture.max_sweeps - done)):
+            cells = _swept(cells, mixture.keys, summed)
         cells = store(cells, "mixture_cells")
-        gaps = F.array_max(F.array(*(f"{key}_gap" for key in mixture.keys)))
-        moved = F.abs(probability - F.col("before"))
-        gap, change = (value or 0.0 for value in cells.agg(F.max(gaps), F.max(moved)).first())
+        progress = cells.selectExpr("max(gap)", f"max(abs({_PROBABILITY} - before))").first()
+        gap, change = (value or 0.0 for value in progress)
         if gap <= mixture.tolerance or change <= mixture.tolerance * mixture.token_share / 100:
             break
     if gap > mixture.tolerance:
         _log.warning("the mixture's targets are not all met: one is off by %.1f%%", 100 * gap)
-    return cells.select(*mixture.keys, probability.alias("probability"))
+    return store(cells.selectExpr(*mixture.keys, f"{_PROBABILITY} AS probability"), "mixture_probabilities")
 
 
 def vocabulary_topic(text: Column, topics: int = 8) -> Column:
@@ -120,18 +129,44 @@ def _key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def _targets(cells: DataFrame, key: str, margin: Margin, budget: float) -> DataFrame:
-    """The ``target`` number of tokens for each value of one margin."""
-    named = F.map_from_arrays(
+def _summed_in_place(cells: DataFrame, key: str, sums: Mapping[str, str]) -> DataFrame:
+    value = Window.partitionBy(key)
+    return cells.coalesce(1).withColumns({name: F.sum(F.expr(term)).over(value) for name, term in sums.items()})
+
+
+def _summed_by_salt(cells: DataFrame, key: str, sums: Mapping[str, str]) -> DataFrame:
+    totals = {name: (F.sum, F.expr(term)) for name, term in sums.items()}
+    return with_group_totals(store(cells, "mixture_cells"), [key], totals, spread_by="cell")
+
+
+def _with_target(cells: DataFrame, key: str, margin: Margin, token_share: float, summed: _Summer) -> DataFrame:
+    """Add ``<key>_target``, the number of tokens to draw from all cells with the same value of one margin."""
+    shares = F.map_from_arrays(
         F.array(*(_key(F.lit(value)) for value in margin.shares)).cast("array<string>"),
         F.array(*map(F.lit, margin.shares.values())).cast("array<double>"),
     )
-    values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens")).withColumn("share", F.try_element_at(named, key))
-    present = F.col("tokens") > 0
-    fixed = F.when(present, F.col("share"))
-    pull = F.when(present & F.col("share").isNull(), F.pow("tokens", margin.exponent))
-    all_fixed, all_pull = values.agg(F.sum(fixed), F.sum(pull)).first()
-
-    rest = max(1 - sum(margin.shares.values()), 0.0) if all_pull else 0.0
-    wish = F.coalesce(fixed, pull * rest / (all_pull or 1), F.lit(0.0))
-    return store(values.select(key, (wish * budget / ((all_fixed or 0) + rest or 1)).alias("target")), "mixture_targets")
+    share = F.try_element_at(shares, key)
+    values = summed(cells, key, {"available": "tokens"}).withColumns(
+        {"fixed": share, "pull": F.when(share.isNull() & (F.col("available") > 0), F.pow("available", margin.exponent))}
+    )
+    # Weighted by each cell's part of its value's tokens, a sum over cells counts every value once.
+    over_values = {f"all_{name}": f"{name} * try_divide(tokens, available)" for name in ("fixed", "pull")}
+    totals = summed(values, "corpus", {**over_values, "all_tokens": "tokens"})
+
+    rest = F.when(F.col("all_pull") > 0, max(1 - sum(margin.shares.values()), 0.0)).otherwise(0.0)
+    wish = F.coalesce("fixed", rest * F.try_divide("pull", "all_pull"))
+    target = F.try_divide(wish * token_share * F.col("all_tokens"), F.coalesce("all_fixed", F.lit(0.0)) + rest)
+    return totals.select(*cells.columns, F.coalesce(target, F.lit(0.0)).alias(f"{key}_target"))
+
+
+def _swept(cells: DataFrame, keys: Sequence[str], summed: _Summer) -> DataFrame:
+    """Rake to each margin, the first one last. ``gap`` is the largest relative correction that this took."""
+    cells = cells.withColumns({"before": F.expr(_PROBABILITY), "gap": F.lit(0.0)})
+    for key in reversed(keys):
+        factor = f"coalesce(try_divide({key}_target, reached), 1D)"
+        cells = summed(cells, key, {"reached": f"{_PROBABILITY} * tokens"}).selectExpr(
+            "* EXCEPT (weight, gap, reached)",
+            f"least(weight * {factor}, {_MAX_WEIGHT}) AS weight",
+            f"greatest(gap, abs({factor} - 1)) AS gap",
+        )
+    return cells

@@ -66,9 +66,9 @@ class Pretokenizer:
         number = {function: at for at, function in enumerate(functions)}
         return cls(
             classes=_class_table(),
-            function_of_class=np.array([number[step] for step in steps], np.uint8),
-            function_at_text_start=np.array([number[restart] for restart in restarts], np.uint8),
-            composition=np.array([[number[_composed(f, g)] for g in functions] for f in functions], np.uint8),
+            function_of_class=np.array([number[step] for step in steps], np.uint16),
+            function_at_text_start=np.array([number[restart] for restart in restarts], np.uint16),
+            composition=np.array([[number[_composed(f, g)] for g in functions] for f in functions], np.uint16),
             final_state=np.array([function[_BETWEEN] for function in functions], np.uint8),
             starts_piece=np.array([[_transition(state, kind)[1] for kind in _CLASSES] for state in _STATES]),
         )
@@ -105,7 +105,7 @@ def _composed(first: tuple[int, ...], then: tuple[int, ...]) -> tuple[int, ...]:
 
 
 def _lookup(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return table.take(rows.astype(np.uint16) * table.shape[1] + columns)
+    return table.take(rows.astype(np.int32) * table.shape[1] + columns)
 
 
 def _class_table() -> np.ndarray:

@@ -53,12 +53,15 @@ def chat_formatting(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_formatting(read_table(spark, sf_dir, "conversations"))
 
 
-def audit_formatting(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+def audit_formatting(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+) -> DataFrame:
     """Format ``turns``, then read back from the output each conversation's turns and the text under its loss mask.
 
-    A digest covers a whole conversation, so unlike the operator this brings all of its parts together at the end.
+    A digest covers a whole conversation, so unlike the operator this needs all of its parts in one task. Sending them
+    there at once lets a single shuffle serve both the formatting and the digests.
     """
-    parts = format_conversations(turns, template, turns_per_part)
+    parts = format_conversations(turns.repartition("conv_id"), template, turns_per_part)
     read_back = parts.withColumn("turns", template.read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     texts = F.struct(
@@ -96,7 +99,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds secrets: counts and a digest of those with a known pattern, and the spans of all."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)

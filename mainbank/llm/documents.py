@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("row_hash")
 
 
+def whole_row(docs: DataFrame, but: Sequence[str] = ()) -> Column:
+    """The columns of ``docs``, whatever their names, as one struct in which they cannot clash with any other."""
+    return F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop(*but).columns))
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks ``kept`` by ``doc_id`` and ``row_hash``.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.llm.documents import WORD, row_hash, whole_text
+from mainbank.llm.documents import WORD, row_hash, whole_row, whole_text
 from mainbank.operators.combine import with_group_totals
 from mainbank.workspace import store
 
@@ -83,8 +83,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) + 1 if tokens is None else tokens
     keys = [_key(F.col(margin.column)).alias(key) for margin, key in zip(mixture.margins, mixture.keys)]
     n_tokens = F.coalesce(tokens.cast("bigint"), F.lit(0)).alias("n_tokens")
-    carried = docs.drop("n_tokens", "probability", "sampled").columns
-    rows = docs.select(*keys, n_tokens, row_hash(), F.struct(*(f"`{name}`" for name in carried)).alias("row"))
+    carried = whole_row(docs, but=("n_tokens", "probability", "sampled"))
+    rows = docs.select(*keys, n_tokens, row_hash(), carried.alias("row"))
 
     cells = rake(rows.groupBy(*mixture.keys).agg(F.sum("n_tokens").alias("tokens")), mixture)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_hash"), 11) / 2.0**53

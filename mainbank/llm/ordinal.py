@@ -12,6 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Of an example's loss in its score, once most examples are graded with confidence. It affects only the speed of a fit.
+_TYPICAL_CURVATURE = 0.01
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -59,10 +62,12 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, spreads: np.ndarray, max_s
     width = len(spreads)
     if len(levels) < 2:
         return OrdinalModel(np.zeros(width), tuple(levels.tolist()), ())
+    # In these units the cost curves about alike along every weight, frequent or rare, so that few steps are needed.
+    units = (spreads**-2 + _TYPICAL_CURVATURE * np.bincount(rows.columns, np.square(rows.values), width)) ** -0.5
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights, and the first threshold followed by the gaps to the next, which cannot be negative."""
-        return point[:width] * spreads, np.append(point[width], np.exp(point[width + 1 :].clip(-20, 20)))
+        return point[:width] * units, np.append(point[width], np.exp(point[width + 1 :].clip(-20, 20)))
 
     def cost(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpacked(point)
@@ -74,8 +79,8 @@ def fit_ordinal(rows: SparseRows, grades: np.ndarray, spreads: np.ndarray, max_s
         narrow = np.exp(-gaps) / -np.expm1(-gaps)
         by_cut = np.bincount(ranks, too_low + narrow)[1:] - np.bincount(ranks, too_high + narrow)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, steps[1:])
-        by_weight = rows.transposed_times(too_high - too_low, width) * spreads + point[:width]
-        loss = np.sum(misses) - np.log(-np.expm1(-gaps)).sum() + np.square(point[:width]).sum() / 2
+        by_weight = (rows.transposed_times(too_high - too_low, width) + weights / spreads**2) * units
+        loss = np.sum(misses) - np.log(-np.expm1(-gaps)).sum() + np.square(weights / spreads).sum() / 2
         return loss, np.concatenate([by_weight, by_step])
 
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)

@@ -17,16 +17,17 @@ from mainbank.llm.text_features import hashed_features
 from mainbank.llm.vectors import bounds_of, list_array, struct_array
 from mainbank.workspace import store
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``grade`` from flags ``quality`` and ``toxic``: ``JUNK``, well written but ``TOXIC``, or ``CLEAN``.
+    """``doc_id`` and ``grade`` from flags ``toxic`` and ``quality``: harmful, merely worthless, or ``CLEAN``.
 
-    A null ``quality`` gives a null grade, and a null ``toxic`` counts as not toxic.
+    A null ``toxic`` counts as not toxic, and a null ``quality`` then gives a null grade.
     """
-    harm = F.when(F.col("toxic") > 0, TOXIC).otherwise(CLEAN)
-    return labels.select("doc_id", F.when(F.col("quality") <= 0, JUNK).when(F.col("quality") > 0, harm).alias("grade"))
+    quality = F.col("quality")
+    grade = F.when(F.col("toxic") > 0, TOXIC).when(quality <= 0, JUNK).when(quality > 0, CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def fit_quality_model(

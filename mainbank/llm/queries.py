@@ -128,7 +128,7 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's expected grade from junk (0) over toxic (1) to clean (2), and whether it is probably clean."""
+    """Each document's expected grade from toxic (0) over junk (1) to clean (2), and whether it is probably clean."""
     return recipe.graded(read_table(spark, sf_dir, "documents"), sf_dir).select(
         "doc_id", "expected_grade", "tail_probability", "kept"
     )

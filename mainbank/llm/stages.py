@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mainbank.filesystem import ScratchFolder, SharedPath
 from mainbank.llm import recipe
-from mainbank.llm.documents import kept_documents, whole_text
+from mainbank.llm.documents import kept_documents, whole_row, whole_text
 from mainbank.llm.exact_dedup import exact_duplicates
 from mainbank.llm.simhash import near_duplicates
 from mainbank.llm.tables import read_table
@@ -85,4 +85,4 @@ def _rows_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], ver
 def _carrying(docs: DataFrame, but: Sequence[str] = ()) -> DataFrame:
     """The columns that operators read, beside the ``original`` row, whose names then cannot clash with theirs."""
     read = [name for name in docs.columns if name.lower() in _READ_BY_OPERATORS]
-    return docs.select(*read, F.struct(*(f"`{name}`" for name in docs.drop(*but).columns)).alias("original"))
+    return docs.select(*read, whole_row(docs, but).alias("original"))

@@ -42,9 +42,9 @@ def hashed_features(block: TextBlock, width: int) -> SparseRows:
 
 
 def _forms(vocabulary: pa.Array) -> list[pa.Array]:
-    """Each word without case and punctuation, the first four bytes of that, and its last three as they stand."""
+    """Each word without case and punctuation, the first six bytes of that, and its last three as they stand."""
     bare = pc.ascii_trim(pc.ascii_lower(vocabulary.view(pa.large_string())), _PUNCTUATION).view(pa.large_binary())
-    return [bare, pc.binary_slice(bare, 0, 4), pc.binary_slice(vocabulary, -3, 2**31 - 1)]
+    return [bare, pc.binary_slice(bare, 0, 6), pc.binary_slice(vocabulary, -3, 2**31 - 1)]
 
 
 def _columns(forms: pa.Array, seed: int, width: int) -> np.ndarray:

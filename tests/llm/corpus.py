@@ -40,6 +40,12 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(text).rstrip()
 
 
+def junk(seed: int, n_words: int) -> str:
+    """Shouting, symbols and numbers."""
+    rng = random.Random(seed)
+    return " ".join(f"{rng.choice(['BUY', '$$', '#', 'WIN!', '>>', '|'])}{rng.randrange(999)}" for _ in range(n_words))
+
+
 def odd_rows(seed: int = 0) -> list[Row]:
     """Copies, near copies and shared passages among nulls, empty and periodic texts, and repeated ids and rows."""
     rng, passage = random.Random(seed), prose(seed + 500, 70)
@@ -72,3 +78,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 def runs_of(marked: Sequence[bool]) -> list[tuple[int, int]]:
     return [match.span() for match in re.finditer(b"\x01+", bytes(marked))]
+
+
+def assert_no_python(rows: DataFrame) -> None:
+    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())

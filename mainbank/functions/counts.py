@@ -1,38 +1,18 @@
-"""Exact distinct counts over a few possible values.
+"""An exact count of a window's different months.
 
-With one bit for each value they are ordinary aggregates. ``count_distinct`` would first shuffle every combination of
-group and value, which for a ledger is nearly every row.
+With one bit for each month it is an ordinary aggregate, where ``count_distinct`` would need a shuffle of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mainbank.functions.dates import months_apart
 
-MAX_LABELS = 63
-
 
 def count_months(where: Column | None = None) -> Column:
     """The number of different ``month`` values, each at most 63 months before the row's ``period``."""
     age = months_apart("month", "period")
-    return _count_bits(age if where is None else F.when(where, age))
-
-
-def count_labels(column: str, labels: Collection[str]) -> Column:
-    """The number of different non-null values of a text column.
-
-    ``labels`` must have every value that can occur, or else more than ``MAX_LABELS`` of them, in which case this
-    falls back to ``count_distinct``.
-    """
-    if len(labels) > MAX_LABELS:
-        return F.count_distinct(column)
-    return _count_bits(F.array_position(F.lit(sorted(labels)), F.col(column)).cast("int"))
-
-
-def _count_bits(position: Column) -> Column:
-    bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), position))
+    bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), age if where is None else F.when(where, age)))
     return F.coalesce(F.bit_count(bits), F.expr("0L"))

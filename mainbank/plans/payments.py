@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.functions.conditions import passes_all
-from mainbank.functions.counts import MAX_LABELS, count_labels
 from mainbank.functions.dates import month_of
-from mainbank.functions.numbers import MONEY, cap, in_cents
+from mainbank.functions.numbers import MONEY, MONEY_TOTAL, cap, in_cents
 from mainbank.functions.text import as_code, as_decimal, code_in, is_number, relabel, trimmed
 from mainbank.model import DEFAULT_MODEL, Model, PaymentRules
 from mainbank.operators.combine import stack
@@ -32,6 +31,7 @@ LINE_COLUMNS = {
     "category": "string", "amount": MONEY, "units": "int",
 }
 _CATEGORY_MONTH = ("month", "customer_id", "category")
+_NET = {"net_amount": MONEY_TOTAL, "net_count": "bigint", "net_cents": "double"}
 
 
 def debit_tests(rules: PaymentRules) -> dict[str, Column]:
@@ -122,24 +122,13 @@ def category_months(values: DataFrame) -> DataFrame:
     return values.groupBy(*_CATEGORY_MONTH).agg(*_net_sums(values))
 
 
-def category_labels(lookup: DataFrame, rules: PaymentRules) -> set[str]:
-    """The categories of ``lookup`` and of the rules, as ``count_labels`` needs them: all, or enough to be too many."""
-    mapped = lookup.select("category").dropna().distinct().limit(MAX_LABELS + 1).collect()
-    return {
-        *(label for (label,) in mapped),
-        *(label for _, label in rules.wallet_categories),
-        rules.wallet_other_category,
-        rules.override_category,
-    }
-
-
-def monthly_breadth(values: DataFrame, labels: set[str]) -> DataFrame:
+def monthly_breadth(values: DataFrame) -> DataFrame:
     """``net_values`` summed per customer and month, with their number of different ``categories``.
 
     Unmapped spending adds money but no category, while a category that nets to zero still counts.
     """
-    categories = count_labels("category", labels).alias("categories")
-    return values.groupBy("customer_id", "month").agg(categories, *_net_sums(values))
+    categories = F.count("category").alias("categories")
+    return category_months(values).groupBy("customer_id", "month").agg(categories, *_net_sums(values))
 
 
 def payment_profile(breadth: DataFrame, periods: Sequence[date], model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -157,7 +146,7 @@ def payment_profile(breadth: DataFrame, periods: Sequence[date], model: Model =
 
 
 def _net_sums(values: DataFrame) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in values.columns if name.startswith("net_")]
+    return [F.expr(f"CAST(sum({name}) AS {_NET[name]}) AS {name}") for name in values.columns if name in _NET]
 
 
 def _card_category(code: Column, merchants: DataFrame, rules: PaymentRules) -> Column:

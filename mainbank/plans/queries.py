@@ -116,26 +116,27 @@ def customer_features(
     spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Everything that the score knows about each scored customer."""
-    return features.customer_features(Sources.from_folder(spark, data_dir), [period], model)
+    return features.customer_features(Sources.from_checked_folder(spark, data_dir), [period], model)
 
 
 def component_scores(
     spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """The reporting scores for holdings, debt, account use and payments."""
-    return scores.component_scores(Sources.from_folder(spark, data_dir), [period], model).drop("period")
+    return scores.component_scores(Sources.from_checked_folder(spark, data_dir), [period], model).drop("period")
 
 
 def primacy_score(spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL) -> DataFrame:
     """The rows that a close of the period would store, as a preview that stores nothing."""
-    return scores.primacy_scores(Sources.from_folder(spark, data_dir), [period], model)
+    return scores.primacy_scores(Sources.from_checked_folder(spark, data_dir), [period], model)
 
 
 def customer_score_panel(
     spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """One score per customer and month, with its six contributions."""
-    return panel.customer_panel(Sources.from_folder(spark, data_dir), periods, model).select(*panel.SCORE_COLUMNS)
+    sources = Sources.from_checked_folder(spark, data_dir)
+    return panel.customer_panel(sources, periods, model).select(*panel.SCORE_COLUMNS)
 
 
 def model_scenarios(
@@ -143,7 +144,7 @@ def model_scenarios(
 ) -> DataFrame:
     """Scores under the model and under three standard variations of it."""
     models = {name: model.changed(changes) for name, changes in scenarios.STANDARD_CHANGES.items()}
-    return scenarios.compare_models(Sources.from_folder(spark, data_dir), period, models)
+    return scenarios.compare_models(Sources.from_checked_folder(spark, data_dir), period, models)
 
 
 def _window(spark: SparkSession, data_dir: str, period: date, model: Model) -> Sources:
@@ -161,5 +162,4 @@ def _spend(lines: DataFrame) -> DataFrame:
 
 
 def _breadth(sources: Sources, model: Model) -> DataFrame:
-    values = payments.net_values(payments.payment_lines(sources, model.payments))
-    return payments.monthly_breadth(values, payments.category_labels(sources["category_map"], model.payments))
+    return payments.monthly_breadth(payments.net_values(payments.payment_lines(sources, model.payments)))

@@ -8,6 +8,7 @@ from datetime import date
 from functools import cache
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,10 @@ from mainbank.sources.schemas import COLUMNS, LEDGERS, SCORING_SOURCES, conform,
 
 
 class Sources:
-    """The input tables with their declared columns: ``sources["holdings"]``. A table is opened on first use."""
+    """The input tables with their declared columns: ``sources["holdings"]``.
+
+    A table is opened on first use, which raises ``SchemaError`` unless its stored columns fit the declared ones.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open = cache(open_table)
@@ -28,45 +32,54 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """``<folder>/<name>.parquet``, a file or a folder, read with the declared schema and without inspection."""
-        return cls(lambda name: spark.read.schema(ddl(COLUMNS[name])).parquet(f"{folder}/{name}.parquet"))
+        """``<folder>/<name>.parquet``, a file or a folder."""
+        return cls(lambda name: _read_parquet(spark, f"{folder}/{name}.parquet", name))
 
     @classmethod
     def from_checked_folder(cls, spark: SparkSession, folder: str, names: Iterable[str] = SCORING_SOURCES) -> Sources:
-        """Like ``from_folder``, but raises ``SchemaError`` at once unless the stored schemas of ``names`` fit.
+        """Like ``from_folder``, but ``names`` are opened at once and side by side, before any work is done."""
+        sources = cls.from_folder(spark, folder)
+        with ThreadPoolExecutor() as pool:
+            opening = [pool.submit(inheritable_thread_target(spark)(sources.__getitem__), name) for name in names]
+        for table in opening:
+            table.result()
+        return sources
 
-        Jobs that publish results use this, because Parquet reads a missing column as nulls.
-        """
+    @classmethod
+    def from_places(cls, spark: SparkSession, places: Mapping[str, str], others: Sources | None = None) -> Sources:
+        """Each source from a place of its own: a Parquet path if that has a slash, else a catalog table or view."""
+        if unknown := places.keys() - COLUMNS.keys():
+            raise ValueError(f"there is no source {', '.join(sorted(unknown))}")
 
-        def inspect(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
-            stored = spark.read.parquet(path)
-            # Reading a zoned timestamp as unzoned keeps its UTC clock time, where a cast would use the session's zone.
-            if zoned := {column: "timestamp_ntz" for column, kind in stored.dtypes if kind == "timestamp"}:
-                stored = spark.read.schema(ddl(dict(stored.dtypes) | zoned)).parquet(path)
-            return conform(stored, name)
+        def open_table(name: str) -> DataFrame:
+            if place := places.get(name):
+                return _read_parquet(spark, place, name) if "/" in place else conform(spark.table(place), name)
+            if others is None:
+                raise ValueError(f"no place is given for the source {name}")
+            return others[name]
 
-        with ThreadPoolExecutor() as pool:
-            tables = {name: pool.submit(inheritable_thread_target(spark)(inspect), name) for name in names}
-        return cls.from_folder(spark, folder).replacing({name: table.result() for name, table in tables.items()})
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
-        """The tables or views ``<database>.<name>``, checked against the declared schemas."""
+        """The tables or views ``<database>.<name>``."""
         return cls(lambda name: conform(spark.table(f"{database}.{name}"), name))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Sources:
-        """DataFrames from anywhere, checked against the declared schemas."""
+        """DataFrames from anywhere."""
         return cls(lambda name: conform(frames[name], name))
 
     @classmethod
     def from_arrivals(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Sources:
-        """The ledgers and the library as streams of arriving files, oldest first, beside the other tables."""
+        """The ledgers and the library as streams of arriving files, oldest first, beside the other tables.
+
+        A stream's columns are checked against the files that are there when it is opened.
+        """
         tables = cls.from_folder(spark, folder)
 
         def open_stream(name: str) -> DataFrame:
-            reader = spark.readStream.schema(ddl(COLUMNS[name]))
+            reader = spark.readStream.schema(tables[name].schema)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             path = f"{folder}/{name}.parquet"
@@ -94,3 +107,17 @@ class Sources:
     def loaded_since(self, day: date) -> Sources:
         """The ledger rows that arrived on ``day`` or later."""
         return self.ledgers_where(F.col("loaded_at") >= start_of(day))
+
+
+def _read_parquet(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The files at ``path`` as ``source``. A folder that has none yet is an empty table."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(ddl(COLUMNS[source])).parquet(path)
+    # Reading a zoned timestamp as unzoned keeps its UTC clock time, where a cast would use the session's zone.
+    if zoned := {column: "timestamp_ntz" for column, kind in stored.dtypes if kind == "timestamp"}:
+        stored = spark.read.schema(ddl(dict(stored.dtypes) | zoned)).parquet(path)
+    return conform(stored, source)

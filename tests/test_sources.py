@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mainbank import SchemaError, Sources
+from mainbank.registry import named_queries
 from mainbank.workspace import materialize, new_folder, shared_folder
 from tests.support import JANUARY, tuples
 
@@ -21,6 +22,31 @@ def test_a_checked_folder_names_every_missing_or_unusable_column(spark, tables):
         Sources.from_checked_folder(spark, folder)
 
 
+@pytest.mark.parametrize("name", ["primacy_score", "debit_spend", "stream_debit_activity_spells"])
+def test_a_renamed_column_stops_a_query_instead_of_reading_as_nulls(spark, tables, name):
+    folder = tables(debit_txns=[{}])
+    path = f"{folder}/debit_txns.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"step": "stage"}), path)
+    with pytest.raises(SchemaError, match="debit_txns: column step is missing"):
+        named_queries()[name](spark, folder)
+
+
+def test_a_stream_may_open_before_its_first_file_arrives(spark, tmp_path):
+    (tmp_path / "debit_txns.parquet").mkdir()
+    assert "step" in Sources.from_arrivals(spark, str(tmp_path))["debit_txns"].columns
+
+
+def test_each_source_can_come_from_a_place_of_its_own(spark, sources, tables):
+    sources(merchants=[{"name": "Kiosco"}])["merchants"].createOrReplaceGlobalTempView("shops")
+    places = {"merchants": "global_temp.shops", "category_map": f"{tables(category_map=[{}])}/category_map.parquet"}
+    mapped = Sources.from_places(spark, places)
+    assert tuples(mapped["merchants"]) + tuples(mapped["category_map"]) == [(1, "Kiosco"), (1, "A")]
+    with pytest.raises(ValueError, match="no place is given for the source income"):
+        mapped["income"]
+    with pytest.raises(ValueError, match="there is no source incomes"):
+        Sources.from_places(spark, {"incomes": "global_temp.shops"})
+
+
 def test_zoned_load_times_read_the_same_with_and_without_the_check(spark, tables):
     folder = tables(debit_txns=[{}])
     rows = pq.read_table(f"{folder}/debit_txns.parquet")

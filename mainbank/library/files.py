@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainbank.filesystem import SharedPath
+from mainbank.sinks.folders import write_files
 from mainbank.sources.folders import list_files, read_files
 
 
@@ -69,7 +71,17 @@ def scan_query_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_library(spark: SparkSession, root: str) -> DataFrame:
-    """The folder ``root`` as the indexer's input. Files that are no queries only shape the tree and are not opened."""
+    """The folder ``root`` as the indexer's input. Paths start with its own name, so that it gets an index too.
+
+    Files that are no queries only shape the tree and are not opened.
+    """
     paths = list_files(spark, root)
     others = paths.where(~is_query_file()).withColumn("content", F.lit(""))
-    return read_files(paths.where(is_query_file()), root).unionByName(others)
+    files = read_files(paths.where(is_query_file()), root).unionByName(others)
+    own_name = SharedPath(spark, root).uri().rstrip("/").rpartition("/")[2]
+    return files.withColumn("path", F.concat(F.lit(f"{own_name}/"), "path"))
+
+
+def write_indexes(indexes: DataFrame, root: str) -> None:
+    """Write the indexes of a library that ``read_library`` found at ``root`` into its directories."""
+    write_files(indexes.withColumn("path", F.regexp_replace("file_path", "^[^/]*/", "")), root)

@@ -2,76 +2,78 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainbank.library import markdown
 from mainbank.library.files import directories, directory_of, is_query_file, name_of
 from mainbank.library.headers import parse_headers
 from mainbank.operators.combine import stack
-from mainbank.operators.ordered import running_totals
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sinks.tables import BUCKETS, bucket_of
-from mainbank.workspace import materialize
+from mainbank.workspace import materialize, store
 
 ACTION_COLUMNS = {"action": "string", "file_path": "string", "content": "string"}
 _STORED_COLUMNS = {"directory": "string", "file_path": "string", "content": "string", "bucket": "int"}
-_MARKUP_BYTES = 150
+_CHILDREN_PER_CHUNK = 4096
+# A value in Spark ends just short of 2 GiB.
+_MAX_INDEX_BYTES = 2_000_000_000
 
 
-@dataclass(frozen=True)
-class IndexStyle:
-    """``notice`` is shown for a malformed file; ``page_bytes`` is how much source text one page takes.
+def build_indexes(files: DataFrame, notice: str = markdown.NOTICE, only: DataFrame | None = None) -> DataFrame:
+    """``directory``, ``file_path`` and ``content`` of the index of every directory, or of those listed in ``only``.
 
-    A page is a single value assembled by a single task, so it needs a bound. A directory that outgrows the bound
-    continues in ``README-2.md`` and so on, in name order and with nothing left out.
+    An index has a heading, a link to each direct subdirectory and query file by name, and then the files' sections,
+    with ``notice`` for a malformed one. Many tasks sort and join a directory's children into chunks, and one joins
+    those. An index too large for a single value is an error; ``pages.index_pages`` has no such limit.
     """
+    tree = _among(directories(files).select("directory"), only)
+    items = index_items(files, notice, only).join(_chunk_starts(files), "directory", "left")
+    chunk = F.size(F.filter("chunk_starts", lambda start: start <= F.col("name")))
+    chunks = joined_in_order(stack([items.withColumn("chunk", chunk), tree]), ["directory", "chunk"])
+    return joined_in_order(_refusing_oversize(chunks), ["directory"]).select(
+        "directory",
+        F.concat("directory", F.lit("/README.md")).alias("file_path"),
+        F.concat(markdown.heading("directory"), "link", "section").alias("content"),
+    )
 
-    notice: str = markdown.NOTICE
-    page_bytes: int = 256 * 2**20
 
+def index_items(files: DataFrame, notice: str = markdown.NOTICE, only: DataFrame | None = None) -> DataFrame:
+    """The ``name``, ``link`` and ``section`` of each subdirectory and query file in its parent ``directory``."""
 
-DEFAULT_STYLE = IndexStyle()
+    def children(rows: DataFrame) -> DataFrame:
+        return _among(rows.withColumn("directory", directory_of("path")).where("directory != ''"), only)
 
+    queries = parse_headers(children(files.select("path", "content"))).withColumns(
+        {"link": markdown.query_link(), "section": markdown.query_section(notice)}
+    )
+    subdirectories = children(directories(files).selectExpr("directory AS path")).withColumns(
+        {"link": markdown.directory_link("path"), "section": F.lit("")}
+    )
+    columns = ("directory", name_of("path").alias("name"), "link", "section")
+    return stack(rows.select(*columns) for rows in (queries, subdirectories))
 
-def build_indexes(files: DataFrame, style: IndexStyle = DEFAULT_STYLE, only: DataFrame | None = None) -> DataFrame:
-    """``directory``, ``file_path`` and ``content`` of the index of every directory, or of those listed in ``only``.
 
-    An index has a heading, a link to each direct subdirectory and query file by name, and then the files' sections.
-    """
-    tree = directories(files).select("directory")
-    children = stack([
-        files.where(is_query_file()).selectExpr("path", "content", "true AS is_query"),
-        tree.selectExpr("directory AS path", "false AS is_query"),
-    ])
-    children = children.withColumn("directory", directory_of("path")).where("directory != ''")
-    if only is not None:
-        tree = tree.join(only, "directory", "left_semi")
-        children = materialize(children.join(only, "directory", "left_semi"))
-
-    first_pages = tree.withColumn("page", F.lit(1))
-    pages = stack([_items(_with_pages(children, style.page_bytes), style.notice), first_pages])
-    body = [F.array_join("items.link", ""), F.array_join("items.section", "")]
-    return pages.groupBy("directory", "page").agg(F.sort_array(F.collect_list("item")).alias("items")).select(
-        "directory",
-        F.expr("concat(directory, '/README', if(page = 1, '', concat('-', page)), '.md') AS file_path"),
-        F.concat(markdown.heading("directory"), *body).alias("content"),
-    )
+def joined_in_order(items: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Each group's items as one: its first ``name``, and all of its links and sections in the order of their names."""
+    in_order = F.sort_array(F.collect_list(F.struct("name", "link", "section"))).alias("items")
+    groups = items.groupBy(*keys).agg(F.min("name").alias("name"), in_order, *extra)
+    return groups.withColumns({text: F.array_join(f"items.{text}", "") for text in ("link", "section")}).drop("items")
 
 
-def index_actions(files: DataFrame, style: IndexStyle = DEFAULT_STYLE) -> DataFrame:
+def index_actions(files: DataFrame, notice: str = markdown.NOTICE) -> DataFrame:
     """Every index with the ``action`` that publishes it: ``update`` if the library has that file, else ``create``."""
-    existing = files.where(F.col("path").like("%/README%.md")).selectExpr("path AS file_path", "'update' AS action")
-    actions = build_indexes(files, style).join(existing, "file_path", "left")
+    existing = files.where(F.col("path").endswith("/README.md")).selectExpr("path AS file_path", "'update' AS action")
+    actions = build_indexes(files, notice).join(existing, "file_path", "left")
     return actions.selectExpr("coalesce(action, 'create') AS action", "file_path", "content")
 
 
-def refresh_indexes(files: DataFrame, target: str, style: IndexStyle = DEFAULT_STYLE) -> DataFrame:
+def refresh_indexes(files: DataFrame, target: str, notice: str = markdown.NOTICE) -> DataFrame:
     """Replace the table at ``target`` with ``index_actions`` and return it."""
     table = ParquetTable(files.sparkSession, target, ACTION_COLUMNS)
-    table.overwrite(index_actions(files, style))
+    table.overwrite(index_actions(files, notice))
     return table.read()
 
 
@@ -84,11 +86,9 @@ def changed_library(files: DataFrame, written: DataFrame, deleted: DataFrame) ->
 class IndexStore:
     """The stored indexes of a library, of which a change rebuilds only those that it can affect."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, style: IndexStyle = DEFAULT_STYLE, buckets: int = BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, notice: str = markdown.NOTICE, buckets: int = BUCKETS) -> None:
         self._table = MergeTable(spark, path, _STORED_COLUMNS, "bucket")
-        self._style = style
+        self._notice = notice
         self._bucket = bucket_of("directory", buckets)
 
     def read(self) -> DataFrame:
@@ -96,7 +96,7 @@ class IndexStore:
 
     def rebuild(self, files: DataFrame) -> None:
         """Store the indexes of the whole library."""
-        indexes = build_indexes(files, self._style).withColumn("bucket", self._bucket)
+        indexes = build_indexes(files, self._notice).withColumn("bucket", self._bucket)
         self._table.overwrite(indexes)
 
     def apply(self, files: DataFrame, changed_paths: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ class IndexStore:
         affected = materialize(_affected_directories(files, changed_paths, stored))
         old = stored.join(affected, "directory", "left_semi").selectExpr("directory", "file_path", "content AS old")
         changes = materialize(
-            build_indexes(files, self._style, only=affected)
+            build_indexes(files, self._notice, only=affected)
             .join(old, ["directory", "file_path"], "full")
             .where("content IS DISTINCT FROM old")
             .withColumns({
@@ -123,28 +123,22 @@ class IndexStore:
         return changes.select("file_path", "change")
 
 
-def _items(children: DataFrame, notice: str) -> DataFrame:
-    """Each child's ``item``: its name, its link and its section. All rendering happens here, before the shuffle."""
-    queries = parse_headers(children.where("is_query")).withColumns(
-        {"link": markdown.query_link(), "section": markdown.query_section(notice)}
-    )
-    subdirectories = children.where("NOT is_query").withColumns(
-        {"link": markdown.directory_link("path"), "section": F.lit("")}
-    )
-    item = F.struct(name_of("path").alias("name"), "link", "section").alias("item")
-    return stack(rows.select("directory", "page", item) for rows in (queries, subdirectories))
-
-
-def _with_pages(children: DataFrame, page_bytes: int) -> DataFrame:
-    """Add each child's ``page``. Only directories that need several pages are put in order to find it."""
-    size = F.expr(f"bigint(octet_length(path)) + coalesce(octet_length(content), 0) + {_MARKUP_BYTES} AS size")
-    sizes = children.select("directory", "path", size)
-    large = sizes.groupBy("directory").agg(F.sum("size").alias("total")).where(F.col("total") > page_bytes)
-    if large.isEmpty():
-        return children.withColumn("page", F.lit(1))
-    filled = running_totals(sizes.join(materialize(large), "directory", "left_semi"), ["directory"], ["path"], ["size"])
-    pages = filled.groupBy("path").agg(F.expr(f"int(min(size_so_far - size) div {page_bytes}) + 1 AS page"))
-    return children.join(pages, "path", "left").fillna({"page": 1})
+def _among(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else rows.join(only, "directory", "left_semi")
+
+
+def _chunk_starts(files: DataFrame) -> DataFrame:
+    """Per directory, the few file names at which a new chunk starts. They are drawn from the paths alone."""
+    drawn = files.where(is_query_file() & (F.xxhash64("path") % _CHILDREN_PER_CHUNK == 0))
+    by_directory = drawn.groupBy(directory_of("path").alias("directory"))
+    return store(by_directory.agg(F.collect_set(name_of("path")).alias("chunk_starts")), "chunk_starts")
+
+
+def _refusing_oversize(chunks: DataFrame) -> DataFrame:
+    """Fail with the directory's name before a task tries to hold an index that no value could."""
+    size = F.sum(F.octet_length("link") + F.octet_length("section")).over(Window.partitionBy("directory"))
+    problem = F.format_string("the index of %s is too large for one file; use library_index_pages", "directory")
+    return chunks.withColumn("name", F.when(size > _MAX_INDEX_BYTES, F.raise_error(problem)).otherwise(F.col("name")))
 
 
 def _affected_directories(files: DataFrame, changed_paths: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ MALFORMED_LABEL = "Query {name} con error"
 MALFORMED_ANCHOR = "query-{name}-con-error"
 MALFORMED_SECTION = "### {label}\n{notice}\n\n"
 NOTICE = "Revisa el encabezado."
+PREVIOUS_PAGE = "[Página anterior](./{name})\n\n"
+NEXT_PAGE = "[Página siguiente](./{name})\n\n"
 SECTION = (
     "### {title}\n"
     "- #### Descripción\n    - {description}\n\n"
@@ -41,6 +43,20 @@ def directory_link(directory: str) -> Column:
     return _fill(DIRECTORY_LINK, label=display_name(directory), name=name_of(directory))
 
 
+def page_name(page: Column) -> Column:
+    """The file name of a page of an index, counted from 1."""
+    return F.concat(F.lit("README"), F.when(page > 1, F.format_string("-%d", page)).otherwise(""), F.lit(".md"))
+
+
+def page_links(page: str, pages: str) -> Column:
+    """The links from a page to those before and after it, if any."""
+    return F.concat_ws(
+        "",
+        F.when(F.col(page) > 1, _fill(PREVIOUS_PAGE, name=page_name(F.col(page) - 1))),
+        F.when(F.col(page) < F.col(pages), _fill(NEXT_PAGE, name=page_name(F.col(page) + 1))),
+    )
+
+
 def query_label() -> Column:
     """What a row of ``parse_headers`` is called in the index."""
     return F.when(F.col("malformed"), _fill(MALFORMED_LABEL, name=_best_name())).otherwise(F.col("title"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mainbank.library import audits, markdown
 from mainbank.library.files import directories, parent_of
 from mainbank.library.headers import HEADER_COLUMNS, parse_headers
-from mainbank.library.indexes import IndexStyle, build_indexes, refresh_indexes
+from mainbank.library.indexes import refresh_indexes
+from mainbank.library.pages import index_pages
 from mainbank.sources import Sources
 from mainbank.sources.schemas import SCORING_SOURCES
 from mainbank.workspace import new_folder
@@ -64,13 +65,12 @@ def library_source_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_index_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the index of every directory with the action that publishes it."""
-    files = Sources.from_checked_folder(spark, data_dir, ["library_files"])["library_files"]
-    return refresh_indexes(files, target or new_folder(spark, "index_actions"))
+    return refresh_indexes(_files(spark, data_dir), target or new_folder(spark, "index_actions"))
 
 
 def library_index_pages(spark: SparkSession, data_dir: str, page_bytes: int = 16_384) -> DataFrame:
-    """The indexes cut into pages that are short enough to read in a browser."""
-    return build_indexes(_files(spark, data_dir), IndexStyle(page_bytes=page_bytes))
+    """The indexes cut into linked pages that are short enough to read in a browser."""
+    return index_pages(_files(spark, data_dir), page_bytes)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

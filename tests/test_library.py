@@ -6,14 +6,15 @@ import re
 from itertools import combinations_with_replacement, product
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from mainbank.cli import main
 from mainbank.definitions import definition
 from mainbank.library import indexes, queries
 from mainbank.library.files import list_files, scan_query_files
-from mainbank.library.indexes import IndexStore, IndexStyle, build_indexes, changed_library
+from mainbank.library.indexes import IndexStore, build_indexes, changed_library
+from mainbank.library.pages import index_pages
 from mainbank.sinks.folders import write_files
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -90,14 +91,36 @@ def test_an_index_lists_children_by_name_and_then_the_sections(spark, tables, tm
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_huge_directory_continues_on_further_pages_with_nothing_left_out(sources):
-    paths = [f"big/q{number:03}.sql" for number in range(200)]
-    library = sources(library_files=titled(*paths, "small/a.sql"))["library_files"]
-    pages = build_indexes(library, IndexStyle(page_bytes=5000))
+def test_a_directory_spread_over_many_tasks_gets_one_complete_ordered_index(sources, monkeypatch):
+    monkeypatch.setattr(indexes, "_CHILDREN_PER_CHUNK", 8)
+    paths = [f"big/q{number:03}.sql" for number in range(300)]
+    library = sources(library_files=titled(*paths, "big/q150_sub/a.sql"))["library_files"].repartition(7)
+    contents = dict(tuples(build_indexes(library), "file_path", "content"))
+    assert list(contents) == ["big/README.md", "big/q150_sub/README.md"]
+    assert re.findall(r"^ - \[(.*)\]", contents["big/README.md"], re.MULTILINE) == [*paths[:151], "q150 sub", *paths[151:]]
+    assert re.findall(r"^### (.*)", contents["big/README.md"], re.MULTILINE) == paths
+
+    monkeypatch.setattr(indexes, "_MAX_INDEX_BYTES", 10_000)
+    with pytest.raises(PySparkException, match="the index of big is too large.*library_index_pages"):
+        build_indexes(library).collect()
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_pages_of_mixed_files_are_bounded_linked_and_complete(sources):
+    lines = {f"big/q{number:03}.sql": (0, 3, 40, 1, 300, 2, 9, 20_000)[number % 8] for number in range(120)}
+    library = files({path: f"-- {path}\n{BLOCKS}" + "ñ\n" * count for path, count in lines.items()})
+    pages = index_pages(sources(library_files=library + titled("small/a.txt"))["library_files"], page_bytes=4000)
     contents = dict(tuples(pages, "file_path", "content"))
-    in_order = [contents.pop("big/README.md"), *(contents.pop(f"big/README-{page}.md") for page in range(2, 10))]
-    assert re.findall(r"^### (.*)", "".join(in_order), re.MULTILINE) == paths
-    assert list(contents) == ["small/README.md"]
+    assert contents.pop("small/README.md") == "# small\n\n## Listado de queries\n"
+
+    names = ["README.md", *(f"README-{page}.md" for page in range(2, len(contents) + 1))]
+    in_order = [contents[f"big/{name}"] for name in names]
+    for at, page in enumerate(in_order):
+        assert len(page.encode()) <= 4000 or page.count("\n### ") == 1
+        assert re.findall(r"\[Página \w+\]\(\./(.*)\)", page) == [*names[:at][-1:], *names[at + 1 : at + 2]]
+    assert re.findall(r"^### (.*)", "".join(in_order), re.MULTILINE) == list(lines)
+    assert "".join(in_order).count("  ñ\n") == sum(lines.values())
+    assert len(in_order) < len(lines) / 2
 
 
 def test_a_change_rebuilds_only_the_directories_that_it_can_affect(spark, sources, tmp_path, monkeypatch):
@@ -111,9 +134,9 @@ def test_a_change_rebuilds_only_the_directories_that_it_can_affect(spark, source
 
     rebuilt = []
 
-    def recording(library, style, only):
+    def recording(library, notice, only):
         rebuilt.extend(directory for (directory,) in tuples(only))
-        return build_indexes(library, style, only)
+        return build_indexes(library, notice, only)
 
     monkeypatch.setattr(indexes, "build_indexes", recording)
     assert dict(tuples(store.apply(new, changed_paths))) == {
@@ -147,11 +170,14 @@ def test_no_file_is_written_outside_the_folder(sources, tmp_path):
     assert not (tmp_path / "escaped.sql").exists()
 
 
-def test_the_command_line_indexes_a_checkout(spark, tmp_path):
+@pytest.mark.parametrize("as_subtree", [False, True])
+def test_the_command_line_indexes_the_folder_that_it_is_given(spark, tmp_path, as_subtree):
     checkout, target = tmp_path / "checkout", str(tmp_path / "actions")
-    for path in ("QUERIES/riesgo/mora.sql", "docs/example.sql"):
-        (checkout / path).parent.mkdir(parents=True)
+    for path in ("QUERIES/riesgo/mora.sql", "QUERIES/top.sql", "docs/example.sql"):
+        (checkout / path).parent.mkdir(parents=True, exist_ok=True)
         (checkout / path).write_bytes(f"-- Mora del año\n{BLOCKS}".encode("latin-1"))
-    main(["index-library", "--folder", str(checkout), "--subtree", "QUERIES", "--target", target, "--write-files"])
-    assert tuples(spark.read.parquet(target), "file_path") == [("QUERIES/README.md",), ("QUERIES/riesgo/README.md",)]
-    assert "### Mora del a\ufffdo\n" in (checkout / "QUERIES/riesgo/README.md").read_text(encoding="utf-8")
+    folder = [str(checkout), "--subtree", "QUERIES"] if as_subtree else [f"{checkout}/QUERIES/"]
+    main(["index-library", "--folder", *folder, "--target", target, "--write-files"])
+    written = ["QUERIES/README.md", "QUERIES/riesgo/README.md"]
+    assert tuples(spark.read.parquet(target), "file_path") == [(path,) for path in written]
+    assert all("### Mora del a\ufffdo\n" in (checkout / path).read_text(encoding="utf-8") for path in written)

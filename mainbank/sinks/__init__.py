@@ -1,6 +1,7 @@
-"""Stored results: the score history, plain Parquet tables and tables that take merges."""
+"""Stored results: the score history, plain Parquet tables and tables that take merges or batches."""
 
+from mainbank.sinks.batches import BatchTable
 from mainbank.sinks.score_table import ScoreTable
 from mainbank.sinks.tables import MergeTable, ParquetTable
 
-__all__ = ["MergeTable", "ParquetTable", "ScoreTable"]
+__all__ = ["BatchTable", "MergeTable", "ParquetTable", "ScoreTable"]

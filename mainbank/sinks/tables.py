@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,8 @@ from mainbank.filesystem import SharedPath
 from mainbank.sources.schemas import cast_to, ddl
 from mainbank.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 BUCKETS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -124,11 +127,16 @@ class MergeTable(ParquetTable):
             self._publish(staged, partitions, batch_id)
 
     def recover(self) -> None:
-        """Finish the rewrite that an earlier run noted but did not complete, if there is one."""
+        """Finish the rewrite that an earlier run noted but did not complete, if there is one.
+
+        That run's staging folder is not this run's to remove, so its path is logged.
+        """
         note = self._pending.read_text()
         # A note that was cut short is from a run that stopped before it touched the table.
         if note.endswith("}"):
-            self._publish(**json.loads(note))
+            pending = json.loads(note)
+            self._publish(**pending)
+            log.warning("Finished an interrupted merge; %s is no longer needed", pending["staged"])
 
     def _publish(self, staged: str, partitions: list[str | None], batch_id: int | None) -> None:
         self.overwrite_partitions(self._read(staged))

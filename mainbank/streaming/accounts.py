@@ -13,8 +13,14 @@ from mainbank.functions.dates import month_of
 from mainbank.functions.numbers import MONEY_TOTAL
 from mainbank.functions.text import is_digits, relabel
 from mainbank.model import DEFAULT_MODEL, Model
-from mainbank.plans.accounts import account_months, monthly_account_activity, qualifying_movements, with_holders
-from mainbank.sinks import MergeTable, ParquetTable
+from mainbank.plans.accounts import (
+    account_holders,
+    account_months,
+    monthly_account_activity,
+    movement_account,
+    qualifying_movements,
+)
+from mainbank.sinks import BatchTable, ParquetTable
 from mainbank.sources import Sources
 from mainbank.sources.schemas import COLUMNS
 from mainbank.streaming.job import StreamJob
@@ -55,15 +61,15 @@ class LedgerIngest(StreamJob):
             first, last = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
             same_loads = F.col("loaded_at").between(F.to_timestamp_ntz(F.lit(first)), F.to_timestamp_ntz(F.lit(last)))
             new = new.join(self._landed.read().where(same_loads), ["txn_id", "loaded_at"], "left_anti")
-        rows = new.withColumns({"outcome": outcome, "month": month_of("txn_date")})
+        rows = new.withColumns({"outcome": outcome, "month": month_of("txn_date")}).hint("rebalance", "month")
         self._landed.append(rows.withColumn("area", relabel("outcome", [(ACCEPTED, ACCEPTED)], QUARANTINE)))
 
 
 class AccountActivity(StreamJob):
     """Keeps a period's movements per account holder and month.
 
-    Each batch is summed per account before it meets the holders and is then added to the stored totals, so a busy
-    account costs one row per batch and no row is ever too late.
+    The period's holders are stored when the job first starts. Each batch is summed per account before it meets them,
+    and only its own totals are written, so a busy account costs one row per batch and no row is ever too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: date, model: Model = DEFAULT_MODEL) -> None:
@@ -74,15 +80,20 @@ class AccountActivity(StreamJob):
             "period": "date", "customer_id": "bigint", "month": "date", "txn_count": "bigint", "amount": MONEY_TOTAL,
             "last_loaded_at": "timestamp_ntz",
         }
-        self._totals = MergeTable(spark, f"{folder}/activity", columns, "month")
+        self._totals = BatchTable(spark, f"{folder}/activity", columns, _activity)
+        holder_columns = {"period": "date", "account": "string", "customer_id": "bigint"}
+        self._holders = BatchTable(spark, f"{folder}/holders", holder_columns, lambda rows: rows)
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         in_window = arrivals.dated(self._model.calendar.window(self._period))["account_txns"]
+        if self._holders.is_new():
+            self._holders.add(account_holders(arrivals["accounts"], [self._period], self._model), batch_id=0)
+        holders = self._holders.read()
 
         def add(batch: DataFrame, batch_id: int) -> None:
             months = account_months(batch, F.max("loaded_at").alias("last_loaded_at"))
-            held = with_holders(months, arrivals["accounts"], [self._period], self._model)
-            self._totals.merge(_activity(held), lambda stored, new: _activity(stored.unionByName(new)), batch_id)
+            held = months.withColumn("account", movement_account()).join(holders, "account")
+            self._totals.add(_activity(held), batch_id)
 
         movements = qualifying_movements(in_window, self._model.accounts)
         return movements.select("account_no", "txn_date", "amount", "loaded_at").writeStream.foreachBatch(add)

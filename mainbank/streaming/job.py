@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mainbank.sources import Sources
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all live in ``folder``.
@@ -34,8 +37,12 @@ class StreamJob(ABC):
         return self._checkpointed(arrivals).trigger(processingTime=every).start()
 
     def catch_up(self, arrivals: Sources) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
-        self._checkpointed(arrivals).trigger(availableNow=True).start().awaitTermination()
+        """Process all that has arrived, stop, and return the result. Rows too late for a watermark are reported."""
+        query = self._checkpointed(arrivals).trigger(availableNow=True).start()
+        query.awaitTermination()
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("%d rows came too late for the stream in %s and were left out", dropped, self.folder)
         return self.result()
 
     def _checkpointed(self, arrivals: Sources) -> DataStreamWriter:

@@ -16,17 +16,18 @@ from mainbank.operators.runs import nearby_intervals
 from mainbank.operators.slices import assign_periods
 from mainbank.plans.keys import CUSTOMER_PERIOD
 from mainbank.plans.payments import payment_lines
-from mainbank.sinks import MergeTable
-from mainbank.sinks.tables import BUCKETS, bucket_of
+from mainbank.sinks import BatchTable
 from mainbank.sources import Sources
 from mainbank.streaming.job import StreamJob
 
+_PROFILE = {"active_months": "bigint", "categories": "double", "spend": "double", "payment_txns": "double"}
+
 
 class PaymentProfiles(StreamJob):
     """Keeps the payment profile of every customer for the given periods.
 
     The state has one row per period and customer, whose size is bounded by the window's months times the categories.
-    It has no watermark, because a late row must still count.
+    It has no watermark, because a late row must still count. A batch writes only the profiles that it changed.
     """
 
     def __init__(
@@ -35,11 +36,8 @@ class PaymentProfiles(StreamJob):
         super().__init__(spark, folder)
         self._windows = model.calendar.windows(periods)
         self._rules = model.payments
-        columns = {
-            "period": "date", "customer_id": "bigint", "active_months": "bigint", "categories": "double",
-            "spend": "double", "payment_txns": "double",
-        }
-        self._profiles = MergeTable(spark, f"{folder}/profiles", columns, "period")
+        columns = {"period": "date", "customer_id": "bigint", **_PROFILE, "batch": "bigint"}
+        self._profiles = BatchTable(spark, f"{folder}/profiles", columns, _latest_profiles, "period")
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         # A mean of monthly totals is the window's total over its active months, so one aggregation is enough.
@@ -52,37 +50,31 @@ class PaymentProfiles(StreamJob):
             (F.try_divide(F.sum(in_cents("amount")), count_months(F.isnotnull("amount"))) / 100).alias("spend"),
             cap(F.sum("units") / active_months, self._rules.txns_cap).alias("payment_txns"),
         )
-        updates = profiles.writeStream.outputMode("update")
-        return updates.foreachBatch(lambda changed, _: self._profiles.upsert(changed, CUSTOMER_PERIOD))
+        return profiles.writeStream.outputMode("update").foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._profiles.read()
+        return self._profiles.read().drop("batch")
+
+    def _add(self, changed: DataFrame, batch_id: int) -> None:
+        self._profiles.add(changed.withColumn("batch", F.lit(batch_id)).hint("rebalance", "period"), batch_id)
 
 
 class DebitSpells(StreamJob):
     """Keeps each customer's spells of debit-card use: purchases at most ``max_gap_days`` apart.
 
     A purchase may come at any time and bridge two old spells, which rules out a watermark and with it session
-    windows. So each batch's days are merged into the stored spells, which are all the state there is.
+    windows. So each batch stores its own spells, and spells that lie close together are joined when they are read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: Model = DEFAULT_MODEL,
-        max_gap_days: int = 30,
-        buckets: int = BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Model = DEFAULT_MODEL, max_gap_days: int = 30) -> None:
         super().__init__(spark, folder)
         self._purchase = model.payments.debit_purchase
         self._max_gap_days = max_gap_days
-        self._bucket = bucket_of("customer_id", buckets)
         columns = {
             "customer_id": "bigint", "first_date": "date", "last_date": "date", "purchases": "bigint",
-            "amount": MONEY_TOTAL, "bucket": "int",
+            "amount": MONEY_TOTAL,
         }
-        self._spells = MergeTable(spark, f"{folder}/spells", columns, "bucket")
+        self._spells = BatchTable(spark, f"{folder}/spells", columns, self._joined)
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         purchases = arrivals["debit_txns"].where(F.col("step") == self._purchase)
@@ -90,13 +82,13 @@ class DebitSpells(StreamJob):
         return known.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
-        return self._spells.read().drop("bucket")
+        return self._spells.read()
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy("customer_id", F.col("txn_date").alias("first_date")).agg(
             F.max("txn_date").alias("last_date"), F.count("*").alias("purchases"), F.sum("amount").alias("amount")
         )
-        self._spells.merge(self._joined(days), lambda stored, new: self._joined(stored.unionByName(new)), batch_id)
+        self._spells.add(self._joined(days), batch_id)
 
     def _joined(self, spells: DataFrame) -> DataFrame:
         return nearby_intervals(spells, ["customer_id"], "first_date", "last_date", self._max_gap_days).agg(
@@ -104,4 +96,8 @@ class DebitSpells(StreamJob):
             F.max("last_date").alias("last_date"),
             F.sum("purchases").alias("purchases"),
             F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
-        ).drop("run").withColumn("bucket", self._bucket)
+        ).drop("run")
+
+
+def _latest_profiles(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*CUSTOMER_PERIOD).agg(*(F.max_by(name, "batch").alias(name) for name in (*_PROFILE, "batch")))

@@ -19,7 +19,7 @@ from mainbank.streaming.accounts import AccountActivity, LedgerIngest
 from mainbank.streaming.library import LibraryCatalog
 from mainbank.streaming.payments import DebitSpells, PaymentProfiles
 from mainbank.streaming.reclose import PeriodReclose
-from mainbank.streaming.wallet import ApprovalWindows, ReversalPairs
+from mainbank.streaming.wallet import REVERSAL_SALTS, ApprovalWindows, ReversalPairs
 from mainbank.workspace import new_folder
 
 
@@ -66,15 +66,22 @@ def stream_wallet_approval_windows(
 
 
 def stream_wallet_reversal_pairs(
-    spark: SparkSession, data_dir: str, target: str | None = None, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model: Model = DEFAULT_MODEL,
+    end_of_feed: bool = True,
+    salts: int = REVERSAL_SALTS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Wallet reversals and voids with their purchases, or with none.
 
-    A run without ``target`` cannot be resumed, so it treats the feed as ended and reports every reversal.
+    The feed is taken to end with the messages that are there, so every reversal is reported. If more will come, turn
+    ``end_of_feed`` off: reversals whose purchase may still arrive then wait for a later run.
     """
-    job = ReversalPairs(spark, target or new_folder(spark, "reversal_pairs"), model)
-    arrivals = Sources.from_arrivals(session_for_state(spark), data_dir)
-    return job.catch_up(arrivals) if target else job.close(arrivals)
+    job = ReversalPairs(spark, target or new_folder(spark, "reversal_pairs"), model, salts=salts)
+    arrivals = Sources.from_arrivals(session_for_state(spark), data_dir, files_per_batch)
+    return job.close(arrivals) if end_of_feed else job.catch_up(arrivals)
 
 
 def stream_period_reclose(

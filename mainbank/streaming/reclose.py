@@ -10,31 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mainbank.filesystem import SharedPath
+from mainbank.functions.dates import within
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.operators.combine import stack
 from mainbank.operators.slices import assign_periods
 from mainbank.plans.accounts import account_months, qualifying_movements
 from mainbank.plans.features import LedgerTotals
-from mainbank.plans.payments import category_labels, category_months, monthly_breadth, net_values, payment_lines
+from mainbank.plans.payments import category_months, monthly_breadth, net_values, payment_lines
 from mainbank.plans.scores import primacy_scores
-from mainbank.sinks import ParquetTable, ScoreTable
+from mainbank.sinks import BatchTable, ScoreTable
 from mainbank.sources import Sources
 from mainbank.streaming.job import StreamJob
 from mainbank.workspace import materialize
 
-_SEED_BATCH = -1
-_TOTALS_COLUMNS = {
-    "month": "date", "account_no": "string", "txn_count": "bigint",
-    "customer_id": "bigint", "category": "string", "net_count": "bigint", "net_cents": "double",
-    "batch": "bigint",
-}
+_KEYS = {"month": "date", "account_no": "string", "customer_id": "bigint", "category": "string"}
+_SUMS = {"txn_count": "bigint", "net_count": "bigint", "net_cents": "double"}
 
 
 class PeriodReclose(StreamJob):
     """Scores ``periods`` again in ``table`` whenever a ledger row that counts towards them arrives.
 
     One new row can move a period's minima and maxima, and with them every score, so a period is replaced whole. The
-    ledgers are not read again for that: the monthly totals of the seed and of each batch are stored and added up.
+    ledgers are not read again for that: the monthly totals of the seed and of each batch are stored by month,
+    and only the months in the affected periods' windows are added up.
     """
 
     def __init__(
@@ -44,22 +42,21 @@ class PeriodReclose(StreamJob):
         self._table = table
         self._windows = model.calendar.windows(periods)
         self._model = model
-        self._totals = ParquetTable(spark, f"{folder}/ledger_totals", _TOTALS_COLUMNS, "batch")
+        self._totals = BatchTable(spark, f"{folder}/ledger_totals", _KEYS | _SUMS, _summed, "month")
 
     def seed(self, sources: Sources) -> None:
         """Score all the periods from every ledger row that the stream will not bring. This happens only once."""
         seeded = SharedPath(self.spark, f"{self.folder}/seeded")
         if not seeded.exists():
-            self._store_totals(*self._counted_rows(sources), _SEED_BATCH)
+            self._store_totals(*self._counted_rows(sources), number=0)
             self._score(sources, list(self._windows))
             seeded.write_text("")
 
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         def absorb(batch: DataFrame, batch_id: int) -> None:
             rows = materialize(batch)
-            self._store_totals(rows.where("units IS NULL"), rows.where("units IS NOT NULL"), batch_id)
-            added = self._totals.read().where(F.col("batch") == batch_id)
-            affected = assign_periods(added, "month", self._windows).select("period").distinct().collect()
+            self._store_totals(rows.where("units IS NULL"), rows.where("units IS NOT NULL"), number=batch_id + 1)
+            affected = assign_periods(rows, "txn_date", self._windows).select("period").distinct().collect()
             if affected:
                 self._score(arrivals, sorted(row.period for row in affected))
 
@@ -76,14 +73,15 @@ class PeriodReclose(StreamJob):
         lines = payment_lines(recent, self._model.payments)
         return movements.select("account_no", "txn_date", "amount"), lines.drop("channel", "txn_id")
 
-    def _store_totals(self, movements: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        totals = stack([account_months(movements), category_months(net_values(lines))])
-        self._totals.overwrite_partitions(totals.withColumn("batch", F.lit(batch_id)))
+    def _store_totals(self, movements: DataFrame, lines: DataFrame, number: int) -> None:
+        self._totals.add(stack([account_months(movements), category_months(net_values(lines))]), number)
 
     def _score(self, sources: Sources, periods: list[date]) -> None:
-        stored = self._totals.read()
-        payments = stored.where("net_count IS NOT NULL")
+        stored = self._totals.read(within("month", *(self._windows[period] for period in periods)))
         accounts = stored.where("txn_count IS NOT NULL").select("account_no", "month", "txn_count")
-        # The lookup may have changed since earlier batches, so the stored totals themselves say which labels exist.
-        totals = LedgerTotals(accounts, monthly_breadth(payments, category_labels(payments, self._model.payments)))
+        totals = LedgerTotals(accounts, monthly_breadth(stored.where("net_count IS NOT NULL")))
         self._table.replace(primacy_scores(sources, periods, self._model, totals), periods)
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _SUMS))

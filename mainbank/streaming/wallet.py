@@ -15,6 +15,7 @@ from mainbank.sources import Sources
 from mainbank.streaming.job import StreamJob
 
 _END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
+REVERSAL_SALTS = 4
 
 
 class ApprovalWindows(StreamJob):
@@ -66,7 +67,7 @@ class ReversalPairs(StreamJob):
     without a purchase is written when the feed has moved on so far that none can come, or when it is closed.
 
     The state holds ``max_hours`` of messages. Should one purchase draw a flood of reversals, ``salts`` spreads them
-    over that many tasks, at the price of as many copies of each purchase.
+    over that many tasks, at the price of as many copies of each purchase. It must not change once the job has started.
     """
 
     def __init__(
@@ -76,7 +77,7 @@ class ReversalPairs(StreamJob):
         model: Model = DEFAULT_MODEL,
         max_hours: int = 720,
         lateness: str = "1 day",
-        salts: int = 1,
+        salts: int = REVERSAL_SALTS,
     ) -> None:
         super().__init__(spark, folder)
         self._rules = model.payments
@@ -136,9 +137,7 @@ class ReversalPairs(StreamJob):
         return self._pairs.read()
 
     def close(self, arrivals: Sources) -> DataFrame:
-        """Take one last batch and end the feed for good, so that the reversals still waiting are written too.
-
-        If ``arrivals`` limits the size of a batch, catch up first.
-        """
+        """Process all that has arrived, then end the feed for good, so that the reversals still waiting are written."""
+        self.catch_up(arrivals)
         SharedPath(self.spark, f"{self._signals}/end_of_feed").write_text("closed\n")
         return self.catch_up(arrivals)

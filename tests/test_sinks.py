@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mainbank import ScoreTable
+from mainbank.filesystem import SharedPath
 from mainbank.operators.combine import literal_rows
-from mainbank.sinks import MergeTable, ParquetTable
+from mainbank.sinks import BatchTable, MergeTable, ParquetTable
 from mainbank.sinks.score_table import SCORE_TABLE_COLUMNS
 from mainbank.sources.schemas import cast_to
 from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, data_files, stop_once, tuples
@@ -147,3 +148,23 @@ def test_a_batch_replayed_after_a_stop_is_added_once(spark, tmp_path, monkeypatc
     add_one(1)
     add_one(1)
     assert tuples(table.read()) == [(1, 2, JANUARY)]
+
+
+def test_batches_are_folded_as_they_pile_up_and_a_torn_commit_is_made_again(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id", "month").agg(F.sum("total").alias("total"))
+
+    table = BatchTable(spark, str(tmp_path), COUNTER_COLUMNS, summed, "month", fan_in=2)
+    batch = literal_rows(spark, [(1, 1, JANUARY), (None, 10, None)], COUNTER_COLUMNS)
+    assert table.is_new() and table.read().isEmpty()
+    for batch_id, parts in enumerate([1, 1, 2, 1, 2]):
+        table.add(batch, batch_id)
+        table.add(batch, batch_id)
+        assert sum(path.is_dir() for path in tmp_path.iterdir()) == parts
+    assert tuples(table.read()) == [(None, 50, None), (1, 5, JANUARY)]
+
+    # Made-up damage: the last commit was cut short.
+    SharedPath(spark, f"{tmp_path}/_commit_0").write_text('{"batch_id": 4')
+    assert tuples(table.read("id = 1"), "total") == [(4,)]
+    table.add(batch, 4)
+    assert tuples(table.read("id = 1"), "total") == [(5,)]

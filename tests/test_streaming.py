@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from datetime import date, timedelta
 from operator import itemgetter
@@ -16,7 +17,7 @@ from mainbank import ScoreTable, Sources
 from mainbank.defaults import RUN_DATE
 from mainbank.definitions import definition
 from mainbank.session import session_for_state
-from mainbank.sinks import MergeTable, ParquetTable
+from mainbank.sinks import BatchTable, MergeTable, ParquetTable
 from mainbank.sources.schemas import COLUMNS, LEDGERS
 from mainbank.streaming import queries
 from mainbank.streaming.accounts import LedgerIngest
@@ -33,6 +34,7 @@ class Feed:
     def __init__(self, folder: Path, rows: dict) -> None:
         self.folder = str(folder)
         self._deliveries = 0
+        self._started = time.time() - 100
         self.deliver(**{name: () if name in STREAMED else rows.get(name, ()) for name in COLUMNS})
 
     def deliver(self, **rows) -> None:
@@ -40,16 +42,18 @@ class Feed:
         for name, table in rows.items():
             folder = Path(self.folder, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, table), folder / f"{self._deliveries}.parquet")
+            pq.write_table(arrow_table(name, table), file := folder / f"{self._deliveries}.parquet")
+            # A stream takes files in the order of their times, which could otherwise tie.
+            os.utime(file, (self._started + self._deliveries,) * 2)
 
 
 @pytest.mark.parametrize(
     ("name", "sink", "write"),
     [
         ("stream_ledger_ingest", ParquetTable, "append"),
-        ("stream_account_activity", MergeTable, "overwrite_partitions"),
-        ("stream_payment_profile", MergeTable, "overwrite_partitions"),
-        ("stream_debit_activity_spells", MergeTable, "merge"),
+        ("stream_account_activity", ParquetTable, "append"),
+        ("stream_payment_profile", BatchTable, "add"),
+        ("stream_debit_activity_spells", BatchTable, "add"),
         ("stream_wallet_approval_windows", MergeTable, "upsert"),
         ("stream_library_catalog", MergeTable, "merge"),
     ],
@@ -71,6 +75,28 @@ def test_rows_in_any_order_count_once_despite_a_stop(spark, tmp_path, monkeypatc
     assert_same_rows(run(), run_sql(feed.folder, definition(name)))
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_written"),
+    [("stream_account_activity", 1), ("stream_payment_profile", 2), ("stream_debit_activity_spells", 1)],
+)
+def test_a_one_row_batch_leaves_the_files_of_other_customers_alone(spark, tmp_path, name, rows_written):
+    accounts = [{"account_no": str(number), "customer_id": number} for number in range(500)]
+    feed, target = Feed(tmp_path / "feed", {"accounts": accounts}), tmp_path / "job"
+
+    def files_after_a_row_of(customers):
+        feed.deliver(
+            debit_txns=[{"customer_id": number} for number in customers],
+            account_txns=[{"account_no": str(number)} for number in customers],
+        )
+        result = getattr(queries, name)(spark, feed.folder, target=str(target))
+        assert_same_rows(result, run_sql(feed.folder, definition(name)))
+        return data_files(target)
+
+    before, after = files_after_a_row_of(range(500)), files_after_a_row_of([7])
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before.keys()) == rows_written
+
+
 def test_accepted_and_quarantined_movements_are_tables_of_their_own(spark, tables, tmp_path):
     movements = [{"txn_id": 1}, {"txn_id": 1}, {"txn_id": 2, "txn_date": None}, {"txn_id": 3, "account_no": "1.0"}]
     job = LedgerIngest(spark, str(tmp_path / "job"))
@@ -130,6 +156,22 @@ def test_reversals_pair_across_batches_and_restarts(spark, tmp_path):
     assert_same_rows(job.close(arrivals), run_sql(feed.folder, definition("stream_wallet_reversal_pairs")))
 
 
+def test_a_resumed_feed_in_batches_of_one_file_ends_with_every_reversal(spark, tmp_path, caplog):
+    feed, orphan = Feed(tmp_path / "feed", {}), {"message_type": "0430", "original_txn_id": 99}
+
+    def reported(*months, **settings):
+        for month in months:
+            feed.deliver(wallet_txns=[{"txn_id": month, "loaded_at": date(2024, month, 1), **orphan}])
+        found = queries.stream_wallet_reversal_pairs(spark, feed.folder, str(tmp_path / "job"), **settings)
+        return [txn_id for (txn_id,) in tuples(found, "txn_id")]
+
+    assert reported(1, end_of_feed=False) == []
+    assert reported(2, 3, 4, files_per_batch=1) == [1, 2, 3, 4]
+    assert "too late" not in caplog.text
+    assert reported(5) == [1, 2, 3, 4]
+    assert "1 rows came too late" in caplog.text
+
+
 def test_only_the_periods_that_a_row_counts_towards_are_scored_again(spark, tmp_path):
     feed = Feed(tmp_path / "feed", {"holdings": [{"load_date": "2023-12-31"}, {}]})
     target = tmp_path / "job"

@@ -9,7 +9,7 @@ from mainbank.functions.dates import month_of
 from mainbank.operators.versions import latest_version
 from mainbank.sinks import MergeTable
 from mainbank.sources.schemas import COLUMNS
-from mainbank.workspace import materialize
+from mainbank.workspace import materialize, store
 
 
 class CurrentLedger:
@@ -25,12 +25,21 @@ class CurrentLedger:
     def read(self) -> DataFrame:
         return self._table.read().drop("month")
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Merge a batch, rewriting only the months in which a row changes.
+    def known(self, deliveries: DataFrame) -> DataFrame:
+        """The month and the two load times that are stored for the ids of a batch.
 
-        A correction can move a transaction to another month, so ids are looked up in all months. That scan reads
-        only the id and the two load times, and only within the batch's range of ids.
+        A correction can move a transaction to another month, so ids are looked up in all months. The batch's ids are
+        stored first: Spark then knows their size, and filters the scan by them without a shuffle if they are few.
         """
+        ids = store(deliveries.select("txn_id").distinct(), "batch_ids")
+        lowest, highest = ids.selectExpr("min(txn_id)", "max(txn_id)").first()
+        stored = self._table.read().where(F.col("txn_id").between(lowest, highest)).join(ids, "txn_id", "left_semi")
+        return stored.selectExpr(
+            "txn_id", "loaded_at AS known_last", "first_loaded_at AS known_first", "month AS known_month"
+        )
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Merge a batch, rewriting only the months in which a row changes."""
         self._table.recover()
         incoming = latest_version(deliveries, F.min("loaded_at").alias("first_loaded_at"))
         incoming = incoming.withColumn("month", month_of("txn_date"))
@@ -38,12 +47,8 @@ class CurrentLedger:
             self._table.overwrite_partitions(incoming)
             return
 
-        lowest, highest = deliveries.selectExpr("min(txn_id)", "max(txn_id)").first()
-        known = self._table.read().where(F.col("txn_id").between(lowest, highest)).selectExpr(
-            "txn_id", "loaded_at AS known_last", "first_loaded_at AS known_first", "month AS known_month"
-        )
         changes = materialize(
-            incoming.join(known, "txn_id", "left")
+            incoming.join(self.known(deliveries), "txn_id", "left")
             .withColumn("is_newer", F.expr("known_last IS NULL OR loaded_at > known_last"))
             .where("is_newer OR first_loaded_at < known_first")
             .withColumn("first_loaded_at", F.least("first_loaded_at", "known_first"))

@@ -15,6 +15,19 @@ def latest_version(rows: DataFrame, *extra: Column) -> DataFrame:
     return rows.groupBy("txn_id").agg(*_picked(rows, "max_by"), *extra)
 
 
+def latest_versions_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``latest_version`` that meet ``condition``, without resolving the versions of the whole ledger.
+
+    Only deliveries that meet it are read whole. Of the others, which can only supersede one, the ids and load times
+    are enough, and only if they were loaded after the first that meets it.
+    """
+    candidates = rows.where(condition)
+    earliest = F.to_timestamp_ntz(F.lit(candidates.selectExpr("string(min(loaded_at))").first()[0]))
+    others = rows.where((F.col("loaded_at") > earliest) & ~condition.eqNullSafe(True))
+    others = others.selectExpr("txn_id AS other_id", "loaded_at AS other_loaded_at")
+    return latest_version(candidates).join(others, F.expr("txn_id = other_id AND loaded_at < other_loaded_at"), "anti")
+
+
 def first_version(rows: DataFrame) -> DataFrame:
     """The first delivered row per ``txn_id``."""
     return rows.groupBy("txn_id").agg(*_picked(rows, "min_by"))

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainbank.functions.dates import within
 from mainbank.functions.numbers import denoised
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.operators.combine import stack
-from mainbank.operators.versions import latest_version
+from mainbank.operators.versions import latest_versions_where
 from mainbank.plans.features import SCALED_ACTIVITY, activity_features
 from mainbank.plans.panel import customer_panel
 from mainbank.sources import Sources
@@ -39,7 +40,8 @@ def redelivery_impact(sources: Sources, period: date, model: Model = DEFAULT_MOD
 
     The close counts every delivered row, so a repeated or corrected transaction counts more than once.
     """
-    once_each = sources.replacing({name: latest_version(sources[name]) for name in LEDGERS})
+    in_window = within("txn_date", model.calendar.window(period))
+    once_each = sources.replacing({name: latest_versions_where(sources[name], in_window) for name in LEDGERS})
     corrected = customer_panel(once_each, [period], model).selectExpr(
         "customer_id", "primacy_score AS corrected_score", "tier AS corrected_tier"
     )

@@ -12,7 +12,11 @@ import pytest
 
 from mainbank import Sources, primacy_scores
 from mainbank.defaults import HISTORY
+from mainbank.functions.dates import within
+from mainbank.history.ledger import CurrentLedger
 from mainbank.operators.ordered import top_rows
+from mainbank.operators.versions import latest_versions_where
+from mainbank.periods import month_span
 from mainbank.plans import features
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.payments import payment_lines
@@ -64,3 +68,27 @@ def test_only_the_chosen_loads_of_a_partitioned_snapshot_are_read(spark, supplie
 def test_top_rows_are_cut_before_the_shuffle(supplied):
     plan = plan_of(top_rows(supplied["income"], ["month"], ["income"], 100))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_only_a_window_is_resolved_to_versions_though_corrections_move_into_and_out_of_it(sources, setting):
+    setting("spark.sql.maxMetadataStringLength", "10000")
+    inside, outside = "2024-01-10", "2023-06-10"
+    dates = {1: (inside, outside), 2: (outside, inside), 3: (inside, None), 4: (inside, inside), 5: (outside, outside)}
+    deliveries = [
+        {"txn_id": txn_id, "txn_date": day, "amount": version, "loaded_at": f"2024-02-0{version}"}
+        for txn_id, days in dates.items()
+        for version, day in enumerate(days, 1)
+    ]
+    latest = latest_versions_where(sources(debit_txns=deliveries)["debit_txns"], within("txn_date", month_span(JANUARY)))
+    wide, narrow = (line.partition("PushedFilters")[2] for line in plan_of(latest).splitlines() if "FileScan" in line)
+    assert "GreaterThanOrEqual(txn_date,2024-01-01)" in wide and "amount" in wide
+    assert "GreaterThan(loaded_at," in narrow and "amount" not in narrow
+    assert tuples(latest, "txn_id", "amount") == [(2, 2), (4, 2)]
+
+
+def test_a_merge_looks_up_only_the_ids_of_its_batch_and_shuffles_no_stored_row_for_that(spark, sources, tmp_path):
+    ledger = CurrentLedger(spark, str(tmp_path / "ledger"), "debit_txns")
+    ledger.merge(sources(debit_txns=[{"txn_id": txn_id} for txn_id in range(1000)])["debit_txns"])
+    known = ledger.known(sources(debit_txns=[{"txn_id": txn_id} for txn_id in (3, 3, 998, 2000)])["debit_txns"])
+    assert "Exchange hashpartitioning" not in plan_of(known)
+    assert tuples(known, "txn_id") == [(3,), (998,)]

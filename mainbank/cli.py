@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 
 from mainbank.jobs.close import backfill, close_month
 from mainbank.jobs.stored_scores import summarize_history
-from mainbank.library.files import read_library
-from mainbank.library.indexes import DEFAULT_STYLE, IndexStyle, refresh_indexes
+from mainbank.library.files import read_library, write_indexes
+from mainbank.library.indexes import refresh_indexes
+from mainbank.library.markdown import NOTICE
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_range
 from mainbank.registry import AREAS, named_queries
 from mainbank.session import build_session
 from mainbank.sinks import ScoreTable
-from mainbank.sinks.folders import write_files
 from mainbank.sources import Sources
 
 
@@ -45,7 +45,7 @@ def _close(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Close every month that is due in a range of run dates, resuming after a stop."""
     table = _score_table(args)
-    backfill(_sources(args), args.first_run, args.last_run, table, args.progress, _model(args), args.periods_per_pass)
+    backfill(_sources(args), args.first_run, args.last_run, table, _model(args), args.periods_per_pass, args.rebuild)
 
 
 def _history(args: Namespace) -> None:
@@ -57,13 +57,11 @@ def _history(args: Namespace) -> None:
 
 
 def _index_library(args: Namespace) -> None:
-    """Build the Markdown index of every directory under a folder of SQL files."""
-    files = read_library(build_session(), args.folder)
-    if args.subtree:
-        files = files.where(files["path"].startswith(args.subtree.rstrip("/") + "/"))
-    actions = refresh_indexes(files, args.target, IndexStyle(args.notice, args.page_bytes))
+    """Build the Markdown index of a folder of SQL files and of every directory under it."""
+    root = f"{args.folder}/{args.subtree}" if args.subtree else args.folder
+    actions = refresh_indexes(read_library(build_session(), root), args.target, args.notice)
     if args.write_files:
-        write_files(actions.withColumnRenamed("file_path", "path"), args.folder)
+        write_indexes(actions, root)
 
 
 def _query(args: Namespace) -> None:
@@ -76,6 +74,8 @@ def _query(args: Namespace) -> None:
         "periods": args.periods and month_range(*args.periods),
         "run_date": args.run_date,
         "target": args.target,
+        "scores": args.scores,
+        "end_of_feed": args.end_of_feed,
         "model": args.model and _model(args),
     }
     given = {name: value for name, value in options.items() if value is not None}
@@ -94,9 +94,12 @@ def _list(_: Namespace) -> None:
 
 
 def _sources(args: Namespace) -> Sources:
+    spark, others = build_session(), None
     if args.database:
-        return Sources.from_catalog(build_session(), args.database)
-    return Sources.from_checked_folder(build_session(), args.sources)
+        others = Sources.from_catalog(spark, args.database)
+    elif args.sources:
+        others = Sources.from_folder(spark, args.sources)
+    return Sources.from_places(spark, dict(args.source), others)
 
 
 def _score_table(args: Namespace) -> ScoreTable:
@@ -117,9 +120,13 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     sources, table, model, output = (ArgumentParser(add_help=False) for _ in range(4))
-    origin = sources.add_mutually_exclusive_group(required=True)
+    origin = sources.add_mutually_exclusive_group()
     origin.add_argument("--sources", help="folder with a <name>.parquet for each source")
     origin.add_argument("--database", help="catalog database with a table or view for each source")
+    sources.add_argument(
+        "--source", nargs=2, action="append", default=[], metavar=("NAME", "PLACE"),
+        help="read one source from a catalog table or view, or from a Parquet path; may be repeated",
+    )
     table.add_argument("--table", required=True, help="catalog name of the score table")
     table.add_argument("--location", help="folder of the score table, if not in the catalog's warehouse")
     model.add_argument("--model", type=Path, help="JSON file with changes to the default model")
@@ -138,7 +145,7 @@ def _parser() -> ArgumentParser:
     rebuild = command("backfill", _backfill, sources, table, model)
     rebuild.add_argument("--first-run", required=True, **day)
     rebuild.add_argument("--last-run", required=True, **day)
-    rebuild.add_argument("--progress", required=True, help="folder that records the finished periods")
+    rebuild.add_argument("--rebuild", action="store_true", help="also score the periods that are finished already")
     rebuild.add_argument("--periods-per-pass", type=int, default=6, help="periods that share one scan of the sources")
 
     history = command("history", _history, table, model, output)
@@ -146,12 +153,11 @@ def _parser() -> ArgumentParser:
     history.add_argument("--last", required=True, **day)
 
     index = command("index-library", _index_library)
-    index.add_argument("--folder", required=True, help="checkout of the library")
+    index.add_argument("--folder", required=True, help="the library, or a checkout that holds it")
     index.add_argument("--subtree", help="index only this directory of the checkout, such as QUERIES")
     index.add_argument("--target", required=True, help="folder for the table of publishing actions")
     index.add_argument("--write-files", action="store_true", help="also write the indexes into the checkout")
-    index.add_argument("--notice", default=DEFAULT_STYLE.notice, help="text shown for a malformed file")
-    index.add_argument("--page-bytes", type=int, default=DEFAULT_STYLE.page_bytes, help="source text per index page")
+    index.add_argument("--notice", default=NOTICE, help="text shown for a malformed file")
 
     query = command("query", _query, model, output)
     query.add_argument("name")
@@ -160,6 +166,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("--periods", nargs=2, help="first and last period", **day)
     query.add_argument("--run-date", **day)
     query.add_argument("--target", help="folder for what the query stores; a stream resumes from it")
+    query.add_argument("--scores", help="folder or catalog name of a score table for a report or model to start from")
+    query.add_argument("--end-of-feed", action=BooleanOptionalAction, help="whether the wallet's messages have ended")
 
     command("list", _list)
     return parser

@@ -6,15 +6,12 @@ import logging
 from datetime import date
 
 from mainbank.model import DEFAULT_MODEL, Model
-from mainbank.operators.combine import literal_rows
 from mainbank.plans.scores import primacy_scores
-from mainbank.sinks import ParquetTable, ScoreTable
+from mainbank.sinks import ScoreTable
 from mainbank.sources import Sources
 
 log = logging.getLogger(__name__)
 
-_PROGRESS_COLUMNS = {"period": "date"}
-
 
 def close_month(sources: Sources, run_date: date, table: ScoreTable, model: Model = DEFAULT_MODEL) -> date | None:
     """Score the month before ``run_date`` and replace it in ``table``; return that period.
@@ -35,22 +32,25 @@ def backfill(
     first_run: date,
     last_run: date,
     table: ScoreTable,
-    progress_path: str,
     model: Model = DEFAULT_MODEL,
     periods_per_pass: int = 6,
+    rebuild: bool = False,
 ) -> list[date]:
     """Close every period that is due from ``first_run`` through ``last_run``; return those closed by this call.
 
-    The periods of a pass share one scan of the sources. After each pass they are recorded at ``progress_path``, and a
-    call with the same path skips them, so a stop loses at most one pass. Use a new path to rebuild them again.
+    The periods of a pass share one scan of the sources. After each pass the table records them as finished with this
+    model, and later calls skip them, so a stop loses at most one pass. ``rebuild`` forgets that record first.
     """
+    if periods_per_pass < 1:
+        raise ValueError("periods_per_pass must be at least 1")
     table.create()
-    progress = ParquetTable(table.spark, progress_path, _PROGRESS_COLUMNS)
-    finished = {row.period for row in progress.read().collect()}
-    unfinished = [period for period in model.calendar.due_periods(first_run, last_run) if period not in finished]
+    due = model.calendar.due_periods(first_run, last_run)
+    if rebuild:
+        table.mark_unfinished(due)
+    unfinished = [period for period in due if table.finished_with(period) != model.version]
     for start in range(0, len(unfinished), periods_per_pass):
         periods = unfinished[start : start + periods_per_pass]
         table.replace(primacy_scores(sources, periods, model), periods)
-        progress.append(literal_rows(table.spark, [(period,) for period in periods], _PROGRESS_COLUMNS))
+        table.mark_finished(periods, model.version)
         log.info("Closed %s to %s in %s", periods[0], periods[-1], table.name)
     return unfinished

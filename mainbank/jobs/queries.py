@@ -46,16 +46,19 @@ def score_history_backfill(
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
     target: str | None = None,
-    progress_path: str | None = None,
     model: Model = DEFAULT_MODEL,
+    periods_per_pass: int = 6,
 ) -> DataFrame:
-    """Close all periods that are due in a range of run dates and return their stored rows."""
+    """Close all periods that are due in a range of run dates and return their stored rows.
+
+    Called again with the same ``target`` and model, it scores only the periods that were not finished.
+    """
     due = model.calendar.due_periods(first_run, last_run)
     if not due:
         raise ValueError(f"no close is due from {first_run} through {last_run}")
     table = _score_table(spark, target)
     sources = Sources.from_checked_folder(spark, data_dir)
-    backfill(sources, first_run, last_run, table, progress_path or new_folder(spark, "progress"), model)
+    backfill(sources, first_run, last_run, table, model, periods_per_pass)
     return table.read(due[0], due[-1])
 
 

@@ -1,4 +1,7 @@
-"""The learned models as queries over a folder of source tables."""
+"""The learned models as queries over a folder of source tables.
+
+Those that take ``scores``, the folder or catalog name of a score table, read it instead of scoring the periods again.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.defaults import FIRST_MONTH, HISTORY, PERIOD
+from mainbank.jobs.panels import open_panel
 from mainbank.learning import income, offers, risk, segments, weights
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_range, month_span, shift_month
 from mainbank.plans.holdings import customer_baskets
-from mainbank.plans.panel import customer_panel
 from mainbank.plans.payments import payment_lines
 from mainbank.sources import Sources
 
@@ -20,17 +23,21 @@ HORIZON_MONTHS = 3
 
 
 def income_imputation(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """A predicted income for every scored customer, from their products, debts and spending."""
-    return income.impute_income(customer_panel(Sources.from_folder(spark, data_dir), [period], model), model.income)
+    return income.impute_income(open_panel(spark, data_dir, [period], model, scores), model.income)
 
 
 def tier_downgrade_risk(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """The risk of dropping a tier, for the last month whose outcome is known."""
-    panel = customer_panel(Sources.from_folder(spark, data_dir), periods, model)
+    panel = open_panel(spark, data_dir, periods, model, scores)
     return risk.downgrade_risk(panel, shift_month(max(periods), -1), model.tiers)
 
 
@@ -57,16 +64,16 @@ def next_product_offers(
 
 
 def score_weight_calibration(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """How much each contribution, three months before the period, said about a customer still buying in it."""
     sources = Sources.from_folder(spark, data_dir)
-    panel = customer_panel(sources, [shift_month(period, -HORIZON_MONTHS)], model)
+    panel = open_panel(spark, data_dir, [shift_month(period, -HORIZON_MONTHS)], model, scores)
     return weights.calibrate_weights(panel, payment_lines(sources.dated(month_span(period)), model.payments))
 
 
 def score_principal_components(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """How far the six contributions measure the same thing."""
-    return weights.principal_components(customer_panel(Sources.from_folder(spark, data_dir), [period], model))
+    return weights.principal_components(open_panel(spark, data_dir, [period], model, scores))

@@ -5,6 +5,7 @@ Every value has a default and can be changed with ``Model.changed`` or from a JS
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
@@ -174,6 +175,11 @@ class Model:
     )
     tiers: Tiers = Tiers()
 
+    @property
+    def version(self) -> str:
+        """A digest of all settings, which tells the scores of one model from those of another."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
+
     def changed(self, changes: Mapping[str, Any]) -> Model:
         """A copy with nested changes applied, such as ``{"calendar": {"window_months": 6}}``."""
         return _changed(self, changes)

@@ -1,4 +1,7 @@
-"""The reports as queries over a folder of source tables."""
+"""The reports as queries over a folder of source tables.
+
+Those that take ``scores``, the folder or catalog name of a score table, read it instead of scoring the periods again.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.defaults import HISTORY, OPEN_PERIOD, PERIOD
+from mainbank.jobs.panels import open_panel
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_end
 from mainbank.plans.holdings import customer_baskets
-from mainbank.plans.panel import customer_panel
 from mainbank.plans.payments import payment_lines
 from mainbank.reports import cards, households, movements, opportunities, population, products, sketches, spending
 from mainbank.sinks import ParquetTable
@@ -20,92 +23,126 @@ from mainbank.workspace import new_folder
 
 
 def tier_distribution(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """The management report: customers and scores per month and tier."""
-    return population.tier_distribution(_panel(spark, data_dir, periods, model))
+    return population.tier_distribution(open_panel(spark, data_dir, periods, model, scores))
 
 
 def tier_migration(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """Monthly moves between tiers, with arrivals and departures."""
-    return movements.tier_migration(_panel(spark, data_dir, periods, model), min(periods), max(periods))
+    return movements.tier_migration(open_panel(spark, data_dir, periods, model, scores), min(periods), max(periods))
 
 
 def tier_outlook(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """Where today's customers are expected to be in each of the next twelve months."""
-    return movements.tier_outlook(_panel(spark, data_dir, periods, model), max(periods), model.tiers)
+    return movements.tier_outlook(open_panel(spark, data_dir, periods, model, scores), max(periods), model.tiers)
 
 
 def tier_spells(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """How long each customer stayed in each tier."""
-    return movements.tier_spells(_panel(spark, data_dir, periods, model), max(periods), model.tiers)
+    return movements.tier_spells(open_panel(spark, data_dir, periods, model, scores), max(periods), model.tiers)
 
 
 def score_change_drivers(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """The contribution behind each monthly change of a customer's score."""
-    return movements.largest_changes(_panel(spark, data_dir, periods, model))
+    return movements.largest_changes(open_panel(spark, data_dir, periods, model, scores))
 
 
 def primacy_decline_alerts(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """Customers whose score has been falling markedly for three months."""
-    return movements.decline_alerts(_panel(spark, data_dir, periods, model))
+    return movements.decline_alerts(open_panel(spark, data_dir, periods, model, scores))
 
 
 def score_drift(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """How far the score and its contributions have shifted since the first month."""
-    return population.score_drift(_panel(spark, data_dir, periods, model), periods)
+    return population.score_drift(open_panel(spark, data_dir, periods, model, scores), periods)
 
 
 def approx_score_cutoffs(
-    spark: SparkSession, data_dir: str, periods: Sequence[date] = HISTORY, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[date] = HISTORY,
+    model: Model = DEFAULT_MODEL,
+    scores: str | None = None,
 ) -> DataFrame:
     """Estimated percentiles of each month's scores, to compare with the fixed tier bounds."""
-    return population.score_cutoffs(_panel(spark, data_dir, periods, model))
+    return population.score_cutoffs(open_panel(spark, data_dir, periods, model, scores))
 
 
 def score_percentile_ranks(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """Every customer's exact rank, percentile and decile."""
-    return population.percentile_ranks(_panel(spark, data_dir, [period], model)).drop("period")
+    return population.percentile_ranks(open_panel(spark, data_dir, [period], model, scores)).drop("period")
 
 
 def tier_review_sample(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """A repeatable sample of each tier for manual review."""
-    return population.review_sample(_panel(spark, data_dir, [period], model)).drop("period")
+    return population.review_sample(open_panel(spark, data_dir, [period], model, scores)).drop("period")
 
 
-def next_tier_gap(spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL) -> DataFrame:
+def next_tier_gap(
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
+) -> DataFrame:
     """What it would take to lift each customer into the next tier."""
-    return opportunities.next_tier_gap(_panel(spark, data_dir, [period], model), model).drop("period")
+    return opportunities.next_tier_gap(open_panel(spark, data_dir, [period], model, scores), model).drop("period")
 
 
 def debt_capture_prospects(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """Each tier's hundred best prospects for refinancing debt held elsewhere."""
-    return opportunities.debt_prospects(_panel(spark, data_dir, [period], model)).drop("period")
+    return opportunities.debt_prospects(open_panel(spark, data_dir, [period], model, scores)).drop("period")
 
 
 def product_penetration_cube(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """How widely each product is held, by tier and income band."""
-    return products.penetration_cube(_panel(spark, data_dir, [period], model)).drop("period")
+    return products.penetration_cube(open_panel(spark, data_dir, [period], model, scores)).drop("period")
 
 
 def product_bundle_rules(
@@ -184,16 +221,11 @@ def joint_account_households(spark: SparkSession, data_dir: str, period: date =
 
 
 def household_primacy(
-    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, period: date = PERIOD, model: Model = DEFAULT_MODEL, scores: str | None = None
 ) -> DataFrame:
     """Primacy measured per household instead of per person."""
-    sources = Sources.from_folder(spark, data_dir)
-    panel = customer_panel(sources, [period], model)
-    return households.household_primacy(panel, sources["accounts"], period, model.tiers)
-
-
-def _panel(spark: SparkSession, data_dir: str, periods: Sequence[date], model: Model) -> DataFrame:
-    return customer_panel(Sources.from_folder(spark, data_dir), periods, model)
+    panel = open_panel(spark, data_dir, [period], model, scores)
+    return households.household_primacy(panel, Sources.from_folder(spark, data_dir)["accounts"], period, model.tiers)
 
 
 def _all_lines(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,7 @@ class ScoreTable:
         Columns are bound by name. Old rows go only once the new ones are complete, so a failed run leaves them.
         """
         self.create()
+        self.mark_unfinished(periods)
         rows = cast_to(scores, SCORE_TABLE_COLUMNS).where(within("period", *(Span(day, day) for day in periods)))
         emptied = self._partitions() & set(periods)
         if emptied:
@@ -105,6 +107,26 @@ class ScoreTable:
             raise ValueError("reading the score history needs a first and a last period, in that order")
         return self.spark.table(self.name).where(within("period", Span(first, last))).selectExpr(*SCORE_TABLE_COLUMNS)
 
+    def finished_with(self, period: date) -> str:
+        """The version that ``mark_finished`` recorded for the period's present rows; empty if there is none."""
+        return self._marker(period).read_text()
+
+    def mark_finished(self, periods: Sequence[date], version: str) -> None:
+        """Record, in the table's own folder, what made these periods' rows. Replacing a period withdraws that."""
+        for period in periods:
+            self._marker(period).write_text(version)
+
+    def mark_unfinished(self, periods: Sequence[date]) -> None:
+        self.mark_finished([period for period in periods if self.finished_with(period)], "")
+
+    def _marker(self, period: date) -> SharedPath:
+        return SharedPath(self.spark, f"{self._folder}/_finished/{period}")
+
+    @cached_property
+    def _folder(self) -> str:
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return next(fact.data_type for fact in facts if fact.col_name == "Location")
+
     def _overwrite(self, scope: str, rows: DataFrame) -> None:
         # Rows of a streaming batch belong to a session of their own, whose writes this one has to be told about.
         rows.sparkSession.sql(f"INSERT OVERWRITE {self.name} {scope} BY NAME SELECT * FROM {{rows}}", rows=rows)

@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from mainbank import ScoreTable, backfill, close_month
+from mainbank import DEFAULT_MODEL, ScoreTable, Sources, backfill, close_month
 from mainbank.cli import main
-from mainbank.jobs import queries
+from mainbank.jobs import close, queries
 from mainbank.registry import named_queries
-from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, data_files, stop_once, tuples
+from mainbank.workspace import materialize
+from tests.awkward import awkward_rows
+from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, assert_same_rows, data_files, stop_once, tuples
 
 
 def test_nothing_happens_unless_a_close_is_due(spark, sources, tmp_path):
@@ -27,7 +29,7 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_periods(spark, sources,
     table = ScoreTable.at(spark, str(tmp_path / "scores"))
 
     def run():
-        return backfill(loads, DECEMBER, date(2024, 2, 29), table, str(tmp_path / "progress"), periods_per_pass=2)
+        return backfill(loads, DECEMBER, date(2024, 2, 29), table, periods_per_pass=2)
 
     stop_once(monkeypatch, ScoreTable, "replace", on_call=2, after=True)
     with pytest.raises(Stop):
@@ -39,6 +41,37 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_periods(spark, sources,
     assert november and data_files(f"{table.location}/period={NOVEMBER}") == november
 
 
+def test_backfill_progress_belongs_to_its_target_and_model(spark, tables, tmp_path, monkeypatch):
+    folder, scored = tables(holdings=[{"load_date": "2023-12-31"}, {}]), []
+    scores = materialize(close.primacy_scores(Sources.from_folder(spark, folder), [DECEMBER, JANUARY]))
+    monkeypatch.setattr(close, "primacy_scores", lambda sources, periods, model: scored.extend(periods) or scores)
+
+    def periods_scored(target, model=DEFAULT_MODEL):
+        scored.clear()
+        runs = (JANUARY, date(2024, 2, 29))
+        assert queries.score_history_backfill(spark, folder, *runs, str(tmp_path / target), model, 1).count() == 2
+        return scored
+
+    stop_once(monkeypatch, ScoreTable, "replace", on_call=2, after=False)
+    with pytest.raises(Stop):
+        periods_scored("one")
+    assert periods_scored("one") == [JANUARY]
+    assert periods_scored("one") == []
+    assert periods_scored("other") == [DECEMBER, JANUARY]
+    assert periods_scored("one", DEFAULT_MODEL.changed({"income": {"lowest": 1}})) == [DECEMBER, JANUARY]
+    assert periods_scored("one") == [DECEMBER, JANUARY]
+
+
+def test_reports_and_models_read_stored_scores_instead_of_the_sources(spark, tables, tmp_path):
+    folder, scores = tables(**awkward_rows(seed=2)), str(tmp_path / "scores")
+    queries.monthly_close(spark, folder, target=scores)
+    for name in ("product_penetration_cube", "score_principal_components"):
+        query = named_queries()[name]
+        assert_same_rows(query(spark, "/no/sources", scores=scores), query(spark, folder))
+    with pytest.raises(ValueError, match="no score table"):
+        named_queries()["tier_spells"](spark, folder, scores=f"{scores}_mistyped")
+
+
 def test_a_rerun_lets_late_rows_change_its_own_period_only(spark, tables):
     folder = tables(
         holdings=[{"load_date": "2023-12-31"}, {}],
@@ -57,12 +90,12 @@ def test_storing_the_payment_lines_again_replaces_them(spark, tables, tmp_path):
     assert [path.name for path in Path(target).glob("month=*")] == ["month=2024-01-01"]
 
 
-def test_the_command_line_closes_a_month_with_a_model_file(spark, tables, tmp_path):
+def test_the_command_line_closes_a_month_with_a_model_file_and_a_source_from_elsewhere(spark, tables, tmp_path):
     model = tmp_path / "model.json"
     model.write_text(json.dumps({"products": {"minor": {"points": 300}}}))
     table = ["--table", "cli_scores", "--location", str(tmp_path / "scores")]
-    folder = tables(holdings=[{"savings": 1}])
-    main(["close", "--sources", folder, "--run-date", "2024-02-04", "--model", str(model), *table])
+    origins = ["--sources", tables(), "--source", "holdings", f"{tables(holdings=[{'savings': 1}])}/holdings.parquet"]
+    main(["close", *origins, "--run-date", "2024-02-04", "--model", str(model), *table])
     main(["history", *table, "--first", "2023-01-01", "--last", "2024-01-01", "--output", str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "max_score", "last_tier") == [(300, "ALTA")]
 

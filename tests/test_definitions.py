@@ -1,8 +1,9 @@
-"""Every named query against its SQL definition: on the supplied tables, on awkward ones and on empty ones."""
+"""Every named query against its promised columns and its SQL definition, on supplied, awkward and empty tables."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,13 @@ from tests.support import assert_same_rows, run_sql, supplied_tables, write_tabl
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def with_promised_columns(name, spark, data_dir):
+    rows = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, rows.dtypes)) == COLUMNS[name]
+    return rows
 
 
 @pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
@@ -29,7 +37,7 @@ def results(request, spark, data_dir):
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
     def run(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        return with_promised_columns(name, spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
@@ -39,3 +47,8 @@ def results(request, spark, data_dir):
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(name, data_dir, results):
     assert_same_rows(results[name].result(), run_sql(data_dir, definition(name)))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_a_query_without_a_definition_has_its_promised_columns(name, spark):
+    with_promised_columns(name, spark, supplied_tables("sf0.001"))

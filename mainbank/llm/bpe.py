@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +16,11 @@ from mainbank.llm.pretokenizer import Pretokenizer
 from mainbank.llm.vectors import binary_array, bounds_of, dense_ids, list_array, struct_array
 from mainbank.llm.vocabulary import Vocabulary
 
+CACHE_BYTES = 48 << 20
+_ENCODED = {"token_ids": "array<int>", "token_offsets": "array<int>"}
+
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int = 48 << 20) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Add ``token_ids``, and as ``token_offsets`` the UTF-8 byte at which each token starts in its text.
 
     No special tokens are added or recognised. Each task remembers the pieces that it has merged, up to about
@@ -25,11 +30,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int =
     whole. Every row is encoded on its own, whatever its id. Other columns are carried along unless they have the name
     of a new one, and no rows give no rows.
     """
-    limit_arrow_batches(docs.sparkSession)
-    encoder = Encoder(vocabulary, Pretokenizer.build(), cache_bytes)
-    encoded = text_function(encoder, "struct<ids: array<int>, offsets: array<int>>")(F.make_valid_utf8(whole_text()))
-    both = F.col("token_ids")
-    return docs.withColumn("token_ids", encoded).withColumns({"token_ids": both["ids"], "token_offsets": both["offsets"]})
+    return _with_fields(docs, Encoder(vocabulary, Pretokenizer.build(), cache_bytes), _ENCODED)
 
 
 def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -42,17 +43,27 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens
 
     def decode(lists: pa.Array) -> pa.Array:
-        ids, counts = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        found = tokens.take(pc.if_else(in_range, ids, None))
-        spelled, firsts = TextBlock.of(found.fill_null(b"")), bounds_of(counts)
-        unknown = np.flatnonzero(pc.and_(found.is_null(), ids.is_valid()))
-        texts = binary_array(spelled.data, spelled.bounds[firsts]).cast(pa.binary())
-        return pc.if_else(np.diff(np.searchsorted(unknown, firsts)) == 0, texts, None)
+        return _decoded(lists, tokens)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYTES) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task instead of two.
+
+    It also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, which is how trainers read them.
+    """
+    encoder = Encoder(vocabulary, Pretokenizer.build(), cache_bytes)
+
+    def round_trip(block: TextBlock) -> pa.Array:
+        ids, offsets = encoder(block).flatten()
+        packed = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * bounds_of(ids.value_lengths()))
+        decoded = _decoded(ids, vocabulary.tokens)
+        return struct_array(token_ids=ids, token_offsets=offsets, packed_ids=packed.cast(pa.binary()), decoded=decoded)
+
+    return _with_fields(docs, round_trip, _ENCODED | {"packed_ids": "binary", "decoded": "binary"})
+
+
 class Encoder:
     """Encodes blocks of texts. A piece is merged once and then comes from a cache, which is emptied when it is full."""
 
@@ -70,7 +81,7 @@ class Encoder:
         packed = TextBlock.of(self._packed_ids(distinct.to_numpy(zero_copy_only=False).tolist()).take(numbers))
         ids, bounds = packed.data.view("<i4"), packed.bounds[pieces.bounds] // 4
         offsets = bounds_of(self._token_sizes[ids])[:-1] - np.repeat(block.bounds[:-1], np.diff(bounds))
-        return struct_array(ids=list_array(ids, bounds), offsets=list_array(offsets.astype(np.int32), bounds))
+        return struct_array(token_ids=list_array(ids, bounds), token_offsets=list_array(offsets.astype("<i4"), bounds))
 
     def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
         if self._cached_bytes > self._cache_bytes:
@@ -80,3 +91,21 @@ class Encoder:
         cache.update(merged)
         self._cached_bytes += sum(map(len, [*merged, *merged.values()])) + self._ENTRY_OVERHEAD * len(merged)
         return pa.array([cache[piece] for piece in pieces], pa.large_binary())
+
+
+def _with_fields(docs: DataFrame, function: Callable[[TextBlock], pa.Array], fields: Mapping[str, str]) -> DataFrame:
+    """``docs`` with the ``fields`` of the struct that ``function`` makes of each text."""
+    limit_arrow_batches(docs.sparkSession)
+    struct = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
+    encoded = docs.withColumn("token_ids", text_function(function, struct)(F.make_valid_utf8(whole_text())))
+    return encoded.withColumns({name: F.col("token_ids")[name] for name in fields})
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, counts = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    found = tokens.take(pc.if_else(in_range, ids, None))
+    spelled, firsts = TextBlock.of(found.fill_null(b"")), bounds_of(counts)
+    unknown = np.flatnonzero(pc.and_(found.is_null(), ids.is_valid()))
+    texts = binary_array(spelled.data, spelled.bounds[firsts]).cast(pa.binary())
+    return pc.if_else(np.diff(np.searchsorted(unknown, firsts)) == 0, texts, None)

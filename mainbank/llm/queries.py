@@ -6,7 +6,6 @@ audited or compared with another. The operators themselves return the texts, spa
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from mainbank.llm.simhash import near_duplicates
 from mainbank.llm.substring_dedup import remove_repeated_windows
 from mainbank.llm.suffix_dedup import remove_repeated_bytes
 from mainbank.llm.tables import read_table
-from mainbank.llm.vectors import binary_array, bounds_of
 
 
 def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +88,7 @@ def byte_bpe(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None)
     return recipe.encoded_and_decoded(read_table(spark, sf_dir, "documents"), tokenizer_dir).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -141,8 +139,3 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")
-
-
-def _little_endian(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    return binary_array(ids, 4 * bounds_of(lists.value_lengths())).cast(pa.binary())

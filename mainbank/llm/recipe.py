@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainbank.llm.bpe import decode_documents, encode_documents
+from mainbank.llm.bpe import encode_and_decode
 from mainbank.llm.documents import whole_text
 from mainbank.llm.mixing import Margin, Mixture, mix_documents, vocabulary_topic
 from mainbank.llm.quality_classifier import fit_quality_model, grade_documents, ratings_from_labels
@@ -36,8 +36,7 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` with their ``token_ids`` and ``token_offsets``, and the bytes ``decoded`` from those ids."""
-    tokens = production_vocabulary(docs.sparkSession, tokenizer_dir)
-    return decode_documents(encode_documents(docs, tokens), tokens)
+    return encode_and_decode(docs, production_vocabulary(docs.sparkSession, tokenizer_dir))
 
 
 def production_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:

@@ -45,7 +45,7 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 def test_every_code_point_is_encoded_as_the_library_does(vocabulary):
     characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200))]
     texts = [f"{character}'s" for character in characters]
-    found = Encoder(vocabulary, PRETOKENIZER, 0)(TextBlock.of(pa.array(texts))).field("ids").to_pylist()
+    found = Encoder(vocabulary, PRETOKENIZER, 0)(TextBlock.of(pa.array(texts))).field("token_ids").to_pylist()
     encode = library_encoding(vocabulary).encode_ordinary
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != encode(text)] == []
 

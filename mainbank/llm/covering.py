@@ -57,6 +57,15 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile: int =
     )
 
 
+def contracted(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """Links that connect the same values, with each task's share of them turned into stars around their smallest.
+
+    Many anchors find the same near copies, so this spares a search for components most of its rounds.
+    """
+    shares = links.count() // links_per_task + 1
+    return links.groupBy(F.pmod(F.xxhash64("other"), F.lit(shares))).applyInArrow(_stars, links.schema)
+
+
 def ways_to_anchors(max_distance: int) -> list[tuple[int, int, bool]]:
     """For each ``coset`` (32 times the half, plus the syndrome): bits to flip to reach an anchor, and if it is home.
 
@@ -131,6 +140,17 @@ def _spanning_links(members: pa.Table, max_distance: int) -> pa.Table:
         one, other = hosts[some][host], visitors[visitor]
         near = np.bitwise_count(bits[one] ^ bits[other]) <= max_distance
         _unite(roots, one[near], other[near])
+    return _links_to(roots, fingerprints)
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    values, ends = np.unique([links["one"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+    roots = np.arange(len(values))
+    _unite(roots, *ends.reshape(2, -1))
+    return _links_to(roots, pa.array(values))
+
+
+def _links_to(roots: np.ndarray, fingerprints: pa.Array) -> pa.Table:
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table({"one": fingerprints.take(linked), "other": fingerprints.take(roots[linked])})
 

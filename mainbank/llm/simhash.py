@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.llm.blocks import TextBlock, limit_arrow_batches, text_function
-from mainbank.llm.covering import linked_fingerprints
+from mainbank.llm.covering import contracted, linked_fingerprints
 from mainbank.llm.documents import doc_order, row_hash, whole_text
 from mainbank.llm.vectors import bounds_of, list_array, ranges
 from mainbank.operators.combine import with_group_totals
@@ -38,7 +38,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = store(docs.select("doc_id", row_hash(), fingerprint), "fingerprints")
     links = store(linked_fingerprints(prints, max_distance), "fingerprint_links")
-    roots = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
+    roots = connected_components(contracted(links), "one", "other").withColumnRenamed("node", "fingerprint")
 
     rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     claim = F.struct(doc_order(), "row_hash", "doc_id")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from mainbank.llm.covering import linked_fingerprints
+from mainbank.llm.covering import contracted, linked_fingerprints
 from mainbank.llm.simhash import near_duplicates
 from mainbank.operators.combine import literal_rows
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns, words
@@ -74,6 +74,14 @@ def test_a_crowded_anchor_is_tiled_without_losing_a_link(spark, many_tasks):
     assert_links_match_all_pairs(spark, values, 4, tile=64)
 
 
+@pytest.mark.parametrize("links_per_task", [40, 1000])
+def test_contraction_keeps_the_groups(spark, links_per_task):
+    rng, values = random.Random(0), range(-200, 200)
+    links = [tuple(rng.sample(values, 2)) for _ in range(250)]
+    fewer = contracted(literal_rows(spark, links, {"one": "bigint", "other": "bigint"}), links_per_task).collect()
+    assert groups_of(values, fewer) == groups_of(values, links) and len(fewer) <= len(links)
+
+
 def test_a_third_of_the_rows_are_copies(spark, many_tasks):
     rows = [(number, prose(number % 3 and number, 30)) for number in range(900)]
     found = near_duplicates(documents(spark, rows)).where("group_size > 1").select("doc_id", "component_id", "group_size")

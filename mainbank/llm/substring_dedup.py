@@ -70,7 +70,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, passes: int = 2)
     repeats = stack(
         store(per_bucket(in_order.mapInArrow(share.deal, PAGES), share.count, PAGES), "repeated_windows")
         for share in shares
-    )
+    ).mapInArrow(shares[0].address, PAGES)
 
     words, removed = F.col("words"), F.col("removed")
     kept = between_spans(removed, F.size(words), lambda start, size: F.slice(words, start, size))
@@ -113,7 +113,13 @@ class _HashShare:
     def count(self, pages: pa.Table) -> Iterator[pa.RecordBatch]:
         windows = unpack(pages, _WINDOW_KIND, _WINDOW)
         found = self._spans(windows.compress(_starts_earlier_too(windows)))
-        yield pack_spans(concatenate([found, unpack(pages, SPAN_KIND, SPAN)]), self.buckets)
+        spans = concatenate([found, unpack(pages, SPAN_KIND, SPAN)])
+        yield pack(SPAN_KIND, spans, np.zeros(len(spans), int))
+
+    def address(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send spans to their documents. One bucket finds too few to fill pages, so those of many are pooled."""
+        for spans in pooled(unpack(pa.table(batch), SPAN_KIND, SPAN) for batch in batches):
+            yield pack_spans(spans, self.buckets)
 
     def _windows(self, rows: pa.RecordBatch, block: TextBlock) -> np.ndarray:
         words = block.words()

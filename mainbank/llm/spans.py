@@ -48,9 +48,17 @@ def maximal(spans: np.ndarray) -> np.ndarray:
 
 def with_removed_spans(corpus: DataFrame, pages: DataFrame) -> DataFrame:
     """Add ``removed`` to each row of ``corpus``: the ordered maximal spans that ``pages`` hold for it, if any."""
-    per_document = per_bucket(pages, _by_document, f"doc bigint, row_hash bigint, removed {SPANS_TYPE}")
-    rows = corpus.join(store(per_document, "removed_spans"), list(ROW_KEY), "left")
-    return rows.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS_TYPE)))
+    rows = corpus.join(spans_by_document(pages), list(ROW_KEY), "left")
+    return rows.withColumn("removed", or_no_spans(F.col("removed")))
+
+
+def spans_by_document(pages: DataFrame) -> DataFrame:
+    """The row key and, as ``removed``, the ordered maximal spans of each document for which ``pages`` hold any."""
+    return store(per_bucket(pages, _by_document, f"doc bigint, row_hash bigint, removed {SPANS_TYPE}"), "removed_spans")
+
+
+def or_no_spans(spans: Column) -> Column:
+    return F.coalesce(spans, F.array().cast(SPANS_TYPE))
 
 
 def total_length(spans: Column) -> Column:

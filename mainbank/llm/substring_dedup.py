@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from mainbank.llm.blocks import TextBlock, blocks, limit_arrow_batches
 from mainbank.llm.documents import ROW_KEY, doc_order, row_hash, whole_text, words_of
 from mainbank.llm.exchange import PAGES, bucket_count, concatenate, pack, per_bucket, pooled, unpack
-from mainbank.llm.spans import SPAN, SPAN_KIND, between_spans, pack_spans, spans_at, total_length, with_removed_spans
+from mainbank.llm.sieve import sieved_left_join
+from mainbank.llm.spans import (
+    SPAN,
+    SPAN_KIND,
+    between_spans,
+    or_no_spans,
+    pack_spans,
+    spans_at,
+    spans_by_document,
+    total_length,
+)
 from mainbank.llm.vectors import dense_ids, is_repeated, ranges, records_of, run_starts, scramble
 from mainbank.operators.combine import stack
 from mainbank.workspace import store
@@ -75,8 +85,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, passes: int = 2)
     words, removed = F.col("words"), F.col("removed")
     kept = between_spans(removed, F.size(words), lambda start, size: F.slice(words, start, size))
     return (
-        with_removed_spans(corpus, repeats)
-        .withColumn("words", words_of(F.col("text")))
+        sieved_left_join(corpus, spans_by_document(repeats), ROW_KEY)
+        .withColumns({"words": words_of(F.col("text")), "removed": or_no_spans(removed)})
         .select(
             "doc_id",
             F.size(words).cast("bigint").alias("n_words"),

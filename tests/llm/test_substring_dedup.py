@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from mainbank.llm import blocks, exchange
+from mainbank.llm.sieve import sieved_left_join
 from mainbank.llm.substring_dedup import remove_repeated_windows, rolling_hashes
 from tests.llm.corpus import documents, in_order, odd_rows, prose, runs_of, with_clashing_columns, words
 
@@ -68,3 +69,10 @@ def test_a_rolling_hash_is_the_polynomial_of_its_window():
     symbols, base = [3, 2**64 - 1, 7, 3, 2**64 - 1, 7], 2**63 + 5
     expected = [sum(symbols[start + at] * base**at for at in range(3)) % 2**64 for start in range(4)]
     assert rolling_hashes(np.array(symbols, np.uint64), 3, base).tolist() == expected
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 4, 1000])
+def test_a_sieved_join_is_a_left_join_however_full_its_bitmap(spark, bitmap_words):
+    left, right = spark.range(-300, 300).selectExpr("nullif(id, 0) AS id"), spark.range(0, 600, 3).selectExpr("id", "-id")
+    found = sieved_left_join(left, right, ["id"], bitmap_words)
+    assert in_order(found.collect()) == in_order(left.join(right, "id", "left").collect())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Of an example's loss in its score, once most examples are graded with confidence. It affects only the speed of a fit.
+# The second derivative of a confidently graded example's loss. It affects only how fast a fit converges.
 _TYPICAL_CURVATURE = 0.01
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainbank.library import audits, markdown
+from mainbank.library.dates import date_audit
 from mainbank.library.files import directories, parent_of
 from mainbank.library.headers import HEADER_COLUMNS, parse_headers
 from mainbank.library.indexes import refresh_indexes
@@ -25,6 +26,11 @@ def library_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.header_audit(_headers(spark, data_dir))
 
 
+def library_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each header's hand-written date held against the day on which the file last changed."""
+    return date_audit(_headers(spark, data_dir))
+
+
 def library_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link to each query file in its directory's index."""
     return _headers(spark, data_dir).select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mainbank.defaults import FIRST_MONTH, HISTORY, OPEN_PERIOD, PERIOD
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_range, shift_month
-from mainbank.quality import consistency, coverage, sensitivity, timing, validation
+from mainbank.quality import consistency, coverage, loads, sensitivity, timing, validation
 from mainbank.sources import Sources
 from mainbank.workspace import new_folder
 
@@ -38,6 +38,13 @@ def close_readiness(
     return timing.close_readiness(Sources.from_folder(spark, data_dir), periods, model.calendar)
 
 
+def snapshot_load_audit(
+    spark: SparkSession, data_dir: str, max_dropped_share: float = loads.MAX_DROPPED_SHARE
+) -> DataFrame:
+    """The customers that each load of a snapshot or report adds, drops and skips, and whether it looks incomplete."""
+    return loads.audit_loads(Sources.from_folder(spark, data_dir), max_dropped_share)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str, model: Model = DEFAULT_MODEL) -> DataFrame:
     """How late each ledger's transactions arrive, and how many miss their close."""
     return timing.late_arrivals(Sources.from_folder(spark, data_dir), model.calendar)

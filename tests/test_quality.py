@@ -67,3 +67,20 @@ def test_the_corrected_score_is_the_score_of_ledgers_without_redeliveries(spark,
     differences = tuples(found, "overstated_by", "primacy_score", "corrected_score")
     assert any(difference for difference, _, _ in differences)
     assert all(abs(published - corrected - difference) < 1e-9 for difference, published, corrected in differences)
+
+
+def test_a_load_is_incomplete_only_beyond_the_allowed_share_of_dropped_customers(spark, tables):
+    loads = {
+        "2023-01-31": [*range(10), 0, None], "2023-02-15": [None], "2023-06-30": [*range(9), 20],
+        "2023-07-31": [*range(7), 9, 20], "2023-08-31": [*range(8), 9, 20], None: [1],
+    }
+    folder = tables(
+        holdings=[{"load_date": day, "customer_id": customer} for day, listed in loads.items() for customer in listed],
+        income=[{}, {"month": "2024-01-15"}],
+    )
+    audit = queries.snapshot_load_audit(spark, folder).orderBy("source", "load_date").drop("load_date")
+    assert list(map(tuple, audit.collect())) == [
+        ("holdings", 10, None, None, None, False), ("holdings", 10, 1, 1, 1, False), ("holdings", 9, 1, 2, 1, True),
+        ("holdings", 10, 1, 0, None, False), ("income", 1, None, None, None, False),
+    ]
+    assert queries.snapshot_load_audit(spark, folder, max_dropped_share=0.2).where("incomplete").isEmpty()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mainbank.filesystem import SharedPath
 from mainbank.sinks.folders import write_files
-from mainbank.sources.folders import list_files, read_files
+from mainbank.sources.folders import list_entries, list_files, read_files
+from mainbank.workspace import store
 
 
 def name_of(path: str) -> Column:
@@ -73,15 +74,24 @@ def scan_query_files(spark: SparkSession, root: str) -> DataFrame:
 def read_library(spark: SparkSession, root: str) -> DataFrame:
     """The folder ``root`` as the indexer's input. Paths start with its own name, so that it gets an index too.
 
-    Files that are no queries only shape the tree and are not opened.
+    Files that are no queries only shape the tree and are not opened. Each directory has a row whose path ends in a
+    slash, so that empty ones count. The files are read once, and the result no longer depends on the folder.
     """
-    paths = list_files(spark, root)
+    folder = SharedPath(spark, root)
+    if not folder.exists() or folder.is_file():
+        raise ValueError(f"there is no folder {root}")
+    paths = list_entries(spark, root)
     others = paths.where(~is_query_file()).withColumn("content", F.lit(""))
     files = read_files(paths.where(is_query_file()), root).unionByName(others)
-    own_name = SharedPath(spark, root).uri().rstrip("/").rpartition("/")[2]
-    return files.withColumn("path", F.concat(F.lit(f"{own_name}/"), "path"))
+    own_name = folder.uri().rstrip("/").rpartition("/")[2]
+    return store(files.withColumn("path", F.concat(F.lit(f"{own_name}/"), "path")), "library")
 
 
-def write_indexes(indexes: DataFrame, root: str) -> None:
-    """Write the indexes of a library that ``read_library`` found at ``root`` into its directories."""
-    write_files(indexes.withColumn("path", F.regexp_replace("file_path", "^[^/]*/", "")), root)
+def write_indexes(indexes: DataFrame, root: str) -> DataFrame:
+    """Write the indexes of a library that ``read_library`` found at ``root`` into its directories.
+
+    Returns ``indexes`` with the ``content`` that the written files hold.
+    """
+    placed = indexes.withColumn("path", F.regexp_replace("file_path", "^[^/]*/", ""))
+    write_files(placed, root)
+    return read_files(placed.drop("content"), root).select(*indexes.columns)

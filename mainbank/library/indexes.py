@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainbank.library import markdown
-from mainbank.library.files import directories, directory_of, is_query_file, name_of
+from mainbank.library.files import directories, directory_of, is_query_file, name_of, read_library, write_indexes
 from mainbank.library.headers import parse_headers
 from mainbank.operators.combine import stack
 from mainbank.sinks import MergeTable, ParquetTable
 from mainbank.sinks.tables import BUCKETS, bucket_of
-from mainbank.workspace import materialize, store
+from mainbank.workspace import materialize, new_folder, store
 
 ACTION_COLUMNS = {"action": "string", "file_path": "string", "content": "string"}
 _STORED_COLUMNS = {"directory": "string", "file_path": "string", "content": "string", "bucket": "int"}
@@ -77,6 +77,18 @@ def refresh_indexes(files: DataFrame, target: str, notice: str = markdown.NOTICE
     return table.read()
 
 
+def publish_indexes(
+    spark: SparkSession, root: str, target: str | None = None, notice: str = markdown.NOTICE
+) -> DataFrame:
+    """Write a ``README.md`` into the folder ``root`` and every directory below it, empty ones too, and nothing else.
+
+    The actions are stored, at ``target`` if given, before the first file is written. They are returned with the
+    content read back from the files. A rerun, also after a stop, writes the same bytes.
+    """
+    actions = refresh_indexes(read_library(spark, root), target or new_folder(spark, "index_actions"), notice)
+    return write_indexes(actions, root)
+
+
 def changed_library(files: DataFrame, written: DataFrame, deleted: DataFrame) -> DataFrame:
     """The library after the files in ``written`` are added or replaced and then the paths in ``deleted`` removed."""
     kept = files.join(written, "path", "left_anti")

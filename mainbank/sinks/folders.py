@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,10 +25,15 @@ def write_files(files: DataFrame, root: str) -> None:
         from pyarrow import fs
 
         system, base = fs.FileSystem.from_uri(uri)
+
+        def escapes(path: str) -> bool:
+            is_link = isinstance(system, fs.LocalFileSystem) and os.path.islink(f"{base}/{path}")
+            return is_link or ".." in path.split("/")
+
         for batch in batches:
             paths = batch["path"].to_pylist()
-            if escaping := [path for path in paths if ".." in path.split("/")]:
-                raise ValueError(f"{escaping[0]} leads out of the folder")
+            if escaping := list(filter(escapes, paths)):
+                raise ValueError(f"{escaping[0]} is a link or leads out of the folder")
             for directory in {path.rpartition("/")[0] for path in paths}:
                 system.create_dir(f"{base}/{directory}")
             for path, content in zip(paths, batch["content"]):

@@ -6,7 +6,9 @@ repository may hold. So the executors list and read the folder themselves, throu
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,50 +16,74 @@ from pyspark.sql import functions as F
 
 from mainbank.filesystem import SharedPath
 from mainbank.operators.combine import stack
+from mainbank.sources.schemas import ddl
 from mainbank.workspace import materialize
 
 _BATCH_BYTES = 32 * 2**20
+_BATCH_ENTRIES = 10_000
 
 
 def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -> DataFrame:
-    """The ``path`` of every file under ``root``, relative to it.
+    """The ``path`` of every file under ``root``, relative to it."""
+    return list_entries(spark, root, entries_per_task).where("path != '' AND NOT endswith(path, '/')")
+
+
+def list_entries(spark: SparkSession, root: str, entries_per_task: int = 20_000) -> DataFrame:
+    """The relative ``path`` of every file and folder under ``root``. A folder's ends in a slash; the root's is empty.
 
     A task walks downwards until it has seen ``entries_per_task`` entries, then hands back the folders that it has not
     opened, to be spread over the next stage. A small tree takes one stage and a large one fans out.
+
+    On a mounted file system a folder's entries are streamed, however many it has, and symbolic links are left out,
+    since they could lead out of ``root``.
     """
     uri = SharedPath(spark, root).arrow_uri()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        def entries(paths: list[str], is_folder: bool) -> pa.RecordBatch:
-            return pa.record_batch({"path": pa.array(paths, pa.string()), "unopened": pa.repeat(is_folder, len(paths))})
-
         system, base = fs.FileSystem.from_uri(uri)
-        prefix = base.rstrip("/") + "/"
-        assigned = [path for batch in batches for path in batch["path"].to_pylist()]
-        found: list[str] = []
-        seen = 0
-        while assigned or (found and seen < entries_per_task):
-            children = system.get_file_info(fs.FileSelector(prefix + (assigned or found).pop()))
-            seen += len(children)
-            found += [child.path[len(prefix) :] for child in children if child.type == fs.FileType.Directory]
-            yield entries([child.path[len(prefix) :] for child in children if child.is_file], False)
-        yield entries(found, True)
+
+        def children(folder: str) -> Iterator[str]:
+            place = f"{base.rstrip('/')}/{folder}"
+            if isinstance(system, fs.LocalFileSystem):
+                kinds = ((c.name, c.is_dir(), c.is_file()) for c in os.scandir(place) if not c.is_symlink())
+            else:
+                listing = system.get_file_info(fs.FileSelector(place.rstrip("/")))
+                kinds = ((c.base_name, c.type == fs.FileType.Directory, c.is_file) for c in listing)
+            return (folder + name + "/" * is_folder for name, is_folder, is_file in kinds if is_folder or is_file)
+
+        def entries() -> Iterator[tuple[str, bool]]:
+            seen = 0
+            for assigned in (path for batch in batches for path in batch["path"].to_pylist()):
+                waiting = [assigned]
+                while waiting and (waiting[-1] == assigned or seen < entries_per_task):
+                    folder = waiting.pop()
+                    yield folder, False
+                    for child in children(folder):
+                        seen += 1
+                        if child.endswith("/") and seen < entries_per_task:
+                            waiting.append(child)
+                        else:
+                            yield child, child.endswith("/")
+                yield from ((folder, True) for folder in waiting)
+
+        for some in batched(entries(), _BATCH_ENTRIES):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], ["path", "unopened"])
 
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
-    files = []
+    found = []
     while True:
         listed = materialize(folders.mapInArrow(walk, "path string, unopened boolean"))
-        files.append(listed.where("NOT unopened").select("path"))
+        found.append(listed.where("NOT unopened").select("path"))
         unopened = listed.where("unopened").select("path")
         if unopened.isEmpty():
-            return stack(files)
+            return stack(found)
         folders = unopened.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """``path`` and whole ``content`` of the listed files. Bytes that are not UTF-8 become replacement characters."""
+    """``paths`` with the whole ``content`` of each ``path``. Bytes that are not UTF-8 become replacement characters."""
     spark = paths.sparkSession
     uri = SharedPath(spark, root).arrow_uri()
 
@@ -66,16 +92,15 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
 
         system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            unread = batch["path"].to_pylist()
-            while unread:
-                names, contents, size = [], [], 0
-                while unread and size < _BATCH_BYTES:
-                    names.append(unread.pop())
-                    with system.open_input_stream(f"{base}/{names[-1]}", compression=None) as file:
-                        contents.append(file.readall())
-                    size += len(contents[-1])
-                yield pa.record_batch({"path": names, "content": pa.array(contents, pa.binary())})
-
-    spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-    files = spread.mapInArrow(read, "path string, content binary")
+            contents, size = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                with system.open_input_stream(f"{base}/{path}", compression=None) as file:
+                    contents.append(file.readall())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    spread = paths.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = spread.mapInArrow(read, ddl({**dict(paths.dtypes), "content": "binary"}))
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from itertools import combinations_with_replacement, product
 
 import pytest
@@ -13,7 +14,7 @@ from mainbank.cli import main
 from mainbank.definitions import definition
 from mainbank.library import indexes, queries
 from mainbank.library.files import list_files, scan_query_files
-from mainbank.library.indexes import IndexStore, build_indexes, changed_library
+from mainbank.library.indexes import IndexStore, build_indexes, changed_library, publish_indexes
 from mainbank.library.pages import index_pages
 from mainbank.sinks.folders import write_files
 from tests.support import assert_same_rows, run_sql, tuples
@@ -181,3 +182,63 @@ def test_the_command_line_indexes_the_folder_that_it_is_given(spark, tmp_path, a
     written = ["QUERIES/README.md", "QUERIES/riesgo/README.md"]
     assert tuples(spark.read.parquet(target), "file_path") == [(path,) for path in written]
     assert all("### Mora del a\ufffdo\n" in (checkout / path).read_text(encoding="utf-8") for path in written)
+
+
+def test_publishing_writes_one_index_per_directory_and_touches_nothing_else(spark, tmp_path):
+    root = tmp_path / "equipo" / "mis_queries"
+    before = {
+        root / "top.sql": f"-- Arriba\n{BLOCKS}", root / "a/README.md": "viejo " * 500, root / "a/roto.sql": "",
+        root / "b/readme.md": "notas", tmp_path / "otros/fuera.sql": f"-- Fuera\n{BLOCKS}",
+    }
+    for path, content in before.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+    (root / "b/sin_nada").mkdir()
+    (root / "enlace").symlink_to(tmp_path / "otros")
+
+    first = tuples(publish_indexes(spark, str(root)), "file_path", "action", "content")
+    assert [row[:2] for row in first] == [
+        ("mis_queries/README.md", "create"), ("mis_queries/a/README.md", "update"),
+        ("mis_queries/b/README.md", "create"), ("mis_queries/b/sin_nada/README.md", "create"),
+    ]
+    top, _, parent, empty = (content for _, _, content in first)
+    assert " - [a](./a)\n\n - [b](./b)\n\n - [Arriba](#arriba)\n\n### Arriba\n" in top
+    assert parent == "# b\n\n## Listado de queries\n - [sin nada](./sin_nada)\n\n"
+    assert empty == "# sin nada\n\n## Listado de queries\n"
+
+    second = tuples(publish_indexes(spark, str(root)), "file_path", "action", "content")
+    assert second == [(path, "update", content) for path, _, content in first]
+    on_disk = {path: path.read_text(encoding="utf-8") for path in tmp_path.rglob("*") if path.is_file()}
+    assert on_disk == before | {root.parent / path: content for path, _, content in first}
+
+
+def test_publishing_refuses_a_missing_folder_and_an_index_that_is_a_link(spark, tmp_path):
+    with pytest.raises(ValueError, match="there is no folder"):
+        publish_indexes(spark, str(tmp_path / "root"))
+    (tmp_path / "root").mkdir()
+    (tmp_path / "notes.md").write_text("notas")
+    (tmp_path / "root/README.md").symlink_to(tmp_path / "notes.md")
+    with pytest.raises(PythonException, match="README.md is a link"):
+        publish_indexes(spark, str(tmp_path / "root"))
+    assert (tmp_path / "notes.md").read_text() == "notas"
+
+
+def test_written_dates_are_read_in_three_forms_and_held_against_the_file(spark, tables):
+    readable = {
+        "2023-3-03": (date(2023, 3, 3), 0, "current"), " \t1/03/2023\n": (date(2023, 3, 1), 2, "outdated"),
+        "4 DE Marzo de 2023": (date(2023, 3, 4), -1, "ahead"), "29/2/2024": (date(2024, 2, 29), -363, "ahead"),
+        "1582-10-10": (date(1582, 10, 10), 160_851, "outdated"),
+    }
+    unreadable = [
+        "", "29/2/2023", "1900-2-29", "0999-1-1", "2023-0-1", "3  de marzo de 2023", "3 de setiembre de 2023",
+        "3 de abrİl de 2023", "٣/3/2023", "2023-03-03 10:00", "2023-03-03\nayer", "\x0c2023-03-03", "3/3/23",
+    ]
+    expected = readable | dict.fromkeys(unreadable, (None, None, "unreadable"))
+    library = [
+        {"path": f"{number}.sql", "content": f"-- t\n{BLOCKS.replace('dos', text)}", "modified_at": "2023-03-03 00:30"}
+        for number, text in enumerate(expected)
+    ]
+    audit = queries.library_date_audit(spark, tables(library_files=[*library, {"content": "sin encabezado"}]))
+    assert set(tuples(audit, "path", "stated_date", "days_behind", "status")) == {
+        (f"{number}.sql", *row) for number, row in enumerate(expected.values())
+    }

@@ -1,6 +1,7 @@
 """Customer primacy on Spark: how far a bank is the main bank of each of its customers."""
 
-from mainbank.jobs.close import backfill, close_month
+from mainbank.jobs.close import backfill, close_mapped_month, close_month
+from mainbank.jobs.reconcile import reconcile_scores
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.plans.panel import customer_panel, stored_panel
 from mainbank.plans.scores import primacy_scores
@@ -16,8 +17,10 @@ __all__ = [
     "Sources",
     "backfill",
     "build_session",
+    "close_mapped_month",
     "close_month",
     "customer_panel",
     "primacy_scores",
+    "reconcile_scores",
     "stored_panel",
 ]

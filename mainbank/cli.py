@@ -1,4 +1,4 @@
-"""Close months, rebuild the score history, index a query library, or run a named query."""
+"""Close months, rebuild or compare score histories, index a query library, or run a named query."""
 
 from __future__ import annotations
 
@@ -13,9 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from mainbank.jobs.close import backfill, close_month
+from mainbank.jobs.reconcile import TOLERANCE, reconcile_scores
 from mainbank.jobs.stored_scores import summarize_history
-from mainbank.library.files import read_library, write_indexes
-from mainbank.library.indexes import refresh_indexes
+from mainbank.library.files import read_library
+from mainbank.library.indexes import publish_indexes, refresh_indexes
 from mainbank.library.markdown import NOTICE
 from mainbank.model import DEFAULT_MODEL, Model
 from mainbank.periods import month_range
@@ -56,12 +57,19 @@ def _history(args: Namespace) -> None:
     _deliver(summarize_history(table.read(args.first, args.last), _model(args)), args)
 
 
+def _reconcile(args: Namespace) -> None:
+    """Compare two stored score tables column by column, and store every difference."""
+    old, new = (ScoreTable.existing(build_session(), place) for place in (args.old, args.new))
+    _deliver(reconcile_scores(old, new, args.first, args.last, args.target, args.tolerance), args)
+
+
 def _index_library(args: Namespace) -> None:
     """Build the Markdown index of a folder of SQL files and of every directory under it."""
     root = f"{args.folder}/{args.subtree}" if args.subtree else args.folder
-    actions = refresh_indexes(read_library(build_session(), root), args.target, args.notice)
     if args.write_files:
-        write_indexes(actions, root)
+        publish_indexes(build_session(), root, args.target, args.notice)
+    else:
+        refresh_indexes(read_library(build_session(), root), args.target, args.notice)
 
 
 def _query(args: Namespace) -> None:
@@ -99,7 +107,8 @@ def _sources(args: Namespace) -> Sources:
         others = Sources.from_catalog(spark, args.database)
     elif args.sources:
         others = Sources.from_folder(spark, args.sources)
-    return Sources.from_places(spark, dict(args.source), others)
+    source_map = json.loads(args.source_map.read_text(encoding="utf-8")) if args.source_map else {}
+    return Sources.from_places(spark, source_map | dict(args.source), others).checked(spark)
 
 
 def _score_table(args: Namespace) -> ScoreTable:
@@ -127,6 +136,7 @@ def _parser() -> ArgumentParser:
         "--source", nargs=2, action="append", default=[], metavar=("NAME", "PLACE"),
         help="read one source from a catalog table or view, or from a Parquet path; may be repeated",
     )
+    sources.add_argument("--source-map", type=Path, help="JSON file with the place and renamed columns of each source")
     table.add_argument("--table", required=True, help="catalog name of the score table")
     table.add_argument("--location", help="folder of the score table, if not in the catalog's warehouse")
     model.add_argument("--model", type=Path, help="JSON file with changes to the default model")
@@ -152,6 +162,14 @@ def _parser() -> ArgumentParser:
     history.add_argument("--first", required=True, **day)
     history.add_argument("--last", required=True, **day)
 
+    reconcile = command("reconcile", _reconcile, output)
+    reconcile.add_argument("--old", required=True, help="folder or catalog name of the earlier score table")
+    reconcile.add_argument("--new", required=True, help="folder or catalog name of the table that should replace it")
+    reconcile.add_argument("--first", required=True, **day)
+    reconcile.add_argument("--last", required=True, **day)
+    reconcile.add_argument("--target", required=True, help="folder for the table of differences")
+    reconcile.add_argument("--tolerance", type=float, default=TOLERANCE, help="doubles this close count as equal")
+
     index = command("index-library", _index_library)
     index.add_argument("--folder", required=True, help="the library, or a checkout that holds it")
     index.add_argument("--subtree", help="index only this directory of the checkout, such as QUERIES")

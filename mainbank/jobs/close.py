@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from mainbank.model import DEFAULT_MODEL, Model
@@ -27,6 +28,16 @@ def close_month(sources: Sources, run_date: date, table: ScoreTable, model: Mode
     return due[0]
 
 
+def close_mapped_month(
+    source_map: Mapping[str, str | Mapping], run_date: date, table: ScoreTable, model: Model = DEFAULT_MODEL
+) -> date | None:
+    """``close_month`` from sources that each have a table, view or path, and column names, of their own.
+
+    All eleven are checked first. One that is unmapped, absent or lacks a column is named, and nothing is written.
+    """
+    return close_month(Sources.from_places(table.spark, source_map).checked(table.spark), run_date, table, model)
+
+
 def backfill(
     sources: Sources,
     first_run: date,

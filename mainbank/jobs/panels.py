@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainbank.filesystem import SharedPath
 from mainbank.functions.dates import within
 from mainbank.model import Model
 from mainbank.periods import Span
@@ -25,9 +24,6 @@ def open_panel(
     """
     if scores is None:
         return customer_panel(Sources.from_checked_folder(spark, data_dir), periods, model)
-    table = ScoreTable.at(spark, scores) if "/" in scores else ScoreTable(spark, scores)
-    if not (SharedPath(spark, scores).names() if table.location else spark.catalog.tableExists(scores)):
-        raise ValueError(f"there is no score table {scores}")
-    table.create()
+    table = ScoreTable.existing(spark, scores)
     rows = table.read(min(periods), max(periods)).where(within("period", *(Span(day, day) for day in periods)))
     return stored_panel(rows, model)

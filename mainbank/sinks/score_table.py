@@ -71,6 +71,15 @@ class ScoreTable:
         digest = hashlib.sha256(SharedPath(spark, location).uri().encode()).hexdigest()
         return cls(spark, f"primacy_scores_{digest[:16]}", location)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, place: str) -> ScoreTable:
+        """A table that was stored earlier. ``place`` is its folder if it has a slash, and its catalog name if not."""
+        table = cls.at(spark, place) if "/" in place else cls(spark, place)
+        if not (SharedPath(spark, place).names() if table.location else spark.catalog.tableExists(place)):
+            raise ValueError(f"there is no score table {place}")
+        table.create()
+        return table
+
     def create(self) -> None:
         """Create the table unless the catalog has it. Periods already stored at ``location`` are adopted."""
         if self.spark.catalog.tableExists(self.name):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NullType, TimestampNTZType, TimestampType
 
 from mainbank.functions.numbers import MONEY
 
@@ -63,7 +63,7 @@ DATE_COLUMN = {
 
 
 class SchemaError(ValueError):
-    """A source lacks a declared column or holds it in a type that cannot stand for the declared one."""
+    """A source is absent, lacks a declared column or holds it in a type that cannot stand for the declared one."""
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -92,6 +92,9 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
 
 def _usable_as(found: DataType, declared: str) -> bool:
     """Exact numbers may differ in width if no fraction is lost, and timestamps may have a zone; the rest must match."""
+    # A partition column that has only nulls so far has no type yet.
+    if isinstance(found, NullType):
+        return True
     if declared == "timestamp_ntz":
         return isinstance(found, (TimestampNTZType, TimestampType))
     if declared not in ("int", "bigint", MONEY):

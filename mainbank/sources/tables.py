@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainbank.filesystem import SharedPath
 from mainbank.functions.dates import start_of, within
 from mainbank.periods import Span
-from mainbank.sources.schemas import COLUMNS, LEDGERS, SCORING_SOURCES, conform, ddl
+from mainbank.sources.places import Place
+from mainbank.sources.schemas import LEDGERS, SCORING_SOURCES, conform
 
 
 class Sources:
     """The input tables with their declared columns: ``sources["holdings"]``.
 
     A table is opened on first use, which raises ``SchemaError`` unless its stored columns fit the declared ones.
+    ``open_months`` may open a ledger without the partitions that hold no day of the given spans.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_months: Callable[[str, Sequence[Span]], DataFrame] | None = None,
+    ) -> None:
         self._open = cache(open_table)
+        self._open_months = open_months or (lambda name, _: self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -33,32 +39,28 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """``<folder>/<name>.parquet``, a file or a folder."""
-        return cls(lambda name: _read_parquet(spark, f"{folder}/{name}.parquet", name))
+        return cls(lambda name: conform(Place(name, path=f"{folder}/{name}.parquet").read(spark), name))
 
     @classmethod
     def from_checked_folder(cls, spark: SparkSession, folder: str, names: Iterable[str] = SCORING_SOURCES) -> Sources:
         """Like ``from_folder``, but ``names`` are opened at once and side by side, before any work is done."""
-        sources = cls.from_folder(spark, folder)
-        with ThreadPoolExecutor() as pool:
-            opening = [pool.submit(inheritable_thread_target(spark)(sources.__getitem__), name) for name in names]
-        for table in opening:
-            table.result()
-        return sources
+        return cls.from_folder(spark, folder).checked(spark, names)
 
     @classmethod
-    def from_places(cls, spark: SparkSession, places: Mapping[str, str], others: Sources | None = None) -> Sources:
-        """Each source from a place of its own: a Parquet path if that has a slash, else a catalog table or view."""
-        if unknown := places.keys() - COLUMNS.keys():
-            raise ValueError(f"there is no source {', '.join(sorted(unknown))}")
+    def from_places(
+        cls, spark: SparkSession, source_map: Mapping[str, str | Mapping], others: Sources | None = None
+    ) -> Sources:
+        """Each source from the ``Place`` that its setting describes, and those without one from ``others``."""
+        places = {name: Place.from_setting(name, setting) for name, setting in source_map.items()}
+        stored = cache(lambda name: places[name].read(spark))
+        others = others or cls(_unmapped)
 
-        def open_table(name: str) -> DataFrame:
-            if place := places.get(name):
-                return _read_parquet(spark, place, name) if "/" in place else conform(spark.table(place), name)
-            if others is None:
-                raise ValueError(f"no place is given for the source {name}")
-            return others[name]
+        def open_months(name: str, spans: Sequence[Span]) -> DataFrame:
+            if name in places:
+                return conform(places[name].in_months(stored(name), spans), name)
+            return others._open_months(name, spans)
 
-        return cls(open_table)
+        return cls(lambda name: conform(stored(name), name) if name in places else others[name], open_months)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
@@ -88,17 +90,32 @@ class Sources:
 
         return cls(lambda name: open_stream(name) if name in (*LEDGERS, "library_files") else tables[name])
 
+    def checked(self, spark: SparkSession, names: Iterable[str] = SCORING_SOURCES) -> Sources:
+        """Open ``names`` now and side by side, so that an unusable source stops a job before any work is done."""
+        with ThreadPoolExecutor() as pool:
+            opening = [pool.submit(inheritable_thread_target(spark)(self.__getitem__), name) for name in names]
+        for table in opening:
+            table.result()
+        return self
+
     def replacing(self, frames: Mapping[str, DataFrame]) -> Sources:
         """These sources with some tables swapped for others."""
-        return Sources(lambda name: frames[name] if name in frames else self[name])
+        return Sources(
+            lambda name: frames[name] if name in frames else self[name],
+            lambda name, spans: frames[name] if name in frames else self._open_months(name, spans),
+        )
 
     def ledgers_where(self, condition: Column) -> Sources:
         """These sources with each of the four ledgers filtered."""
-        return Sources(lambda name: self[name].where(condition) if name in LEDGERS else self[name])
+        return Sources(
+            lambda name: self[name].where(condition) if name in LEDGERS else self[name],
+            lambda name, spans: self._open_months(name, spans).where(condition),
+        )
 
     def dated(self, *spans: Span) -> Sources:
         """The ledger rows whose business day lies in one of ``spans``."""
-        return self.ledgers_where(within("txn_date", *spans))
+        pruned = Sources(lambda name: self._open_months(name, spans) if name in LEDGERS else self[name])
+        return pruned.ledgers_where(within("txn_date", *spans))
 
     def loaded_before(self, day: date) -> Sources:
         """The ledgers as a run saw them at the start of ``day``."""
@@ -109,15 +126,5 @@ class Sources:
         return self.ledgers_where(F.col("loaded_at") >= start_of(day))
 
 
-def _read_parquet(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """The files at ``path`` as ``source``. A folder that has none yet is an empty table."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.read.schema(ddl(COLUMNS[source])).parquet(path)
-    # Reading a zoned timestamp as unzoned keeps its UTC clock time, where a cast would use the session's zone.
-    if zoned := {column: "timestamp_ntz" for column, kind in stored.dtypes if kind == "timestamp"}:
-        stored = spark.read.schema(ddl(dict(stored.dtypes) | zoned)).parquet(path)
-    return conform(stored, source)
+def _unmapped(source: str) -> DataFrame:
+    raise ValueError(f"no place is given for the source {source}")

@@ -75,7 +75,9 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, crowd_limit: int
 
 def _seeds_by_document(index: SuffixIndex, crowd_limit: int) -> DataFrame:
     seeds = index.seeds()
-    crowds = seeds.groupBy("prefix_hash").agg((F.sum("copies") > crowd_limit).alias("crowded")).where("crowded")
+    prefixes = seeds.groupBy("prefix_hash").agg((F.sum("copies") > crowd_limit).alias("crowded"))
+    # Stored, their size is known before the join: while they are few, no seed is shuffled by its prefix.
+    crowds = store(prefixes.where("crowded"), "crowded_prefixes")
     ordinary = F.col("crowded").isNull()
     per_document = seeds.join(crowds, "prefix_hash", "left").groupBy(*ROW_KEY).agg(
         F.collect_set(F.when(ordinary, F.col("start"))).alias("ordinary"),

@@ -45,8 +45,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     the salts that its key really has: once for an ordinary key, ``SALTS`` times for a hot one.
     """
     salted = right.withColumn("_salt", _salt_of(*right.columns))
-    used = salted.select(*keys, "_salt").distinct()
-    return left.join(used, list(keys), "left").join(salted, [*keys, "_salt"], how).drop("_salt")
+    # Gathered per key, at most ``SALTS`` of them, the salts are already partitioned for their join.
+    used = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    spread = left.join(used, list(keys), "left").withColumn("_salt", F.explode_outer("_salt"))
+    return spread.join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

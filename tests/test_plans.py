@@ -14,6 +14,7 @@ from mainbank import Sources, primacy_scores
 from mainbank.defaults import HISTORY
 from mainbank.functions.dates import within
 from mainbank.history.ledger import CurrentLedger
+from mainbank.operators.combine import spread_join
 from mainbank.operators.ordered import top_rows
 from mainbank.operators.versions import latest_versions_where
 from mainbank.periods import month_span
@@ -65,6 +66,12 @@ def test_only_the_chosen_loads_of_a_partitioned_snapshot_are_read(spark, supplie
     assert tuples(product_holdings(partitioned, periods)) == tuples(product_holdings(supplied["holdings"], periods))
 
 
+def test_the_salts_of_a_spread_join_take_one_shuffle(supplied, many_tasks):
+    plan = plan_of(spread_join(supplied["holdings"], supplied["income"], ["customer_id"], "left"))
+    left, right, salts = 2, 1, 1
+    assert plan.count("Exchange hashpartitioning") == left + right + salts
+
+
 def test_top_rows_are_cut_before_the_shuffle(supplied):
     plan = plan_of(top_rows(supplied["income"], ["month"], ["income"], 100))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,15 @@ class ParquetTable:
         """The stored rows; none before the first write."""
         return self._no_rows() if self.is_new() else self._read(self.path)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows whose first partition column is one of these dates, integers or None. No other file is listed."""
+        wanted = {f"{self._partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
+        present = sorted(wanted.intersection(SharedPath(self.spark, self.path).names()))
+        if not present:
+            return self._no_rows()
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in present)).selectExpr(*self.columns)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. A folder that holds anything but such a table is refused."""
         if not self._holds_only_this_table():

@@ -13,6 +13,7 @@ from mainbank.functions.dates import month_of
 from mainbank.functions.numbers import MONEY_TOTAL
 from mainbank.functions.text import is_digits, relabel
 from mainbank.model import DEFAULT_MODEL, Model
+from mainbank.operators.combine import stack
 from mainbank.plans.accounts import (
     account_holders,
     account_months,
@@ -33,8 +34,8 @@ class LedgerIngest(StreamJob):
     """Lands account movements in ``accepted``, by month, and those without date or account in ``quarantine``.
 
     A delivery is stored once however late it comes again. The tables themselves are the memory of what was seen, so
-    there is no state to grow and a replayed batch finds nothing left to add. Only the stored deliveries within the
-    batch's range of load times are looked at, which Parquet's statistics narrow to a few files.
+    there is no state to grow and a replayed batch finds nothing left to add. A repeat has the date of its original, so
+    only the batch's months are listed, and Parquet's statistics narrow those to the batch's range of load times.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,12 +59,19 @@ class LedgerIngest(StreamJob):
         outcome = first_failure({"no_date": F.isnotnull("txn_date"), "bad_account": is_digits("account_no")}, ACCEPTED)
         new = batch.distinct()
         if not self._landed.is_new():
-            first, last = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
-            same_loads = F.col("loaded_at").between(F.to_timestamp_ntz(F.lit(first)), F.to_timestamp_ntz(F.lit(last)))
-            new = new.join(self._landed.read().where(same_loads), ["txn_id", "loaded_at"], "left_anti")
+            new = new.join(self._possible_originals(batch), ["txn_id", "loaded_at"], "left_anti")
         rows = new.withColumns({"outcome": outcome, "month": month_of("txn_date")}).hint("rebalance", "month")
         self._landed.append(rows.withColumn("area", relabel("outcome", [(ACCEPTED, ACCEPTED)], QUARANTINE)))
 
+    def _possible_originals(self, batch: DataFrame) -> DataFrame:
+        """The stored deliveries of the batch's months, or without a date, that were loaded in the same span of time."""
+        first, last, months = batch.agg(
+            F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string"), F.collect_set(month_of("txn_date"))
+        ).first()
+        same_loads = F.col("loaded_at").between(F.to_timestamp_ntz(F.lit(first)), F.to_timestamp_ntz(F.lit(last)))
+        stored = stack(table.read_partitions([*months, None]) for table in (self.accepted, self.quarantine))
+        return stored.where(same_loads)
+
 
 class AccountActivity(StreamJob):
     """Keeps a period's movements per account holder and month.

@@ -105,6 +105,19 @@ def test_accepted_and_quarantined_movements_are_tables_of_their_own(spark, table
     assert tuples(job.quarantine.read(), "txn_id", "outcome") == [(2, "no_date"), (3, "bad_account")]
 
 
+def test_repeated_deliveries_are_found_without_opening_other_months(spark, tmp_path):
+    feed, job = Feed(tmp_path / "feed", {}), LedgerIngest(spark, str(tmp_path / "job"))
+    repeated = [{"txn_id": 1}, {"txn_id": 2, "txn_date": None}, {"txn_id": 3, "account_no": "1.0"}]
+    feed.deliver(account_txns=[*repeated, {"txn_id": 4, "txn_date": DECEMBER}])
+    job.catch_up(Sources.from_arrivals(spark, feed.folder))
+    # Made-up damage to a month that the next batch does not concern: opening it would fail.
+    Path(job.accepted.path, f"month={DECEMBER}", "damaged.parquet").write_text("no Parquet")
+    feed.deliver(account_txns=[*repeated, {"txn_id": 5}])
+    job.catch_up(Sources.from_arrivals(spark, feed.folder))
+    assert tuples(job.accepted.read_partitions([JANUARY]), "txn_id") == [(1,), (5,)]
+    assert tuples(job.quarantine.read(), "txn_id") == [(2,), (3,)]
+
+
 def test_a_late_purchase_joins_two_spells(spark, tmp_path):
     feed = Feed(tmp_path / "feed", {})
 

@@ -129,7 +129,7 @@ class MergeTable(ParquetTable):
         partitions = [value for (value,) in values]
         if not partitions:
             return
-        rows = change(self.read().where(self._is_in(partitions))).hint("rebalance", self._partition)
+        rows = change(self.read_partitions(partitions)).hint("rebalance", self._partition)
         with SharedPath.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             self._writer(rows, "append").parquet(staged)
             self._pending.write_text(json.dumps({"staged": staged, "partitions": partitions, "batch_id": batch_id}))
@@ -158,7 +158,3 @@ class MergeTable(ParquetTable):
     def _record(self, batch_id: int | None) -> None:
         if batch_id is not None:
             self._last_batch.write_text(str(batch_id))
-
-    def _is_in(self, partitions: list[str | None]) -> Column:
-        value = F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
-        return value.isin([partition or _NULL_PARTITION for partition in partitions])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.llm.documents import LAST_ID, whole_text
-from mainbank.llm.expressions import let, running
+from mainbank.llm.expressions import running
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 

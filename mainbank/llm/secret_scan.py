@@ -29,7 +29,7 @@ _LENGTH_CLASSES = 32
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A secret is ``group`` of a match, which must end where the match does, if it has ``min_length`` characters."""
+    """A match is reported, from its first character to its last, if its ``group`` has ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -89,22 +89,26 @@ def _spans(text: Column, pattern: SecretPattern, rank: int, tested: bool) -> Col
     """The pattern's matches. Spark has no function for their positions, so these are summed from the pieces' lengths."""
     regex = F.lit(pattern.regex)
 
-    def span(value: Column, end: Column) -> Column:
+    def span(hit: Column, end: Column) -> Column:
         def outcome(tests: Column) -> Column:
             named = (tests[name].alias(name) for name in ("encoding", "p_value"))
-            return F.struct(*named, F.xxhash64(value).alias("value_hash"))
-
-        test = let(randomness(value), outcome) if tested else F.lit(None)
-        fields = {"start": end - F.length(value), "rank": rank, "kind": pattern.kind, "end": end, "test": test}
-        whole = F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
-        return F.when(F.length(value) >= pattern.min_length, whole)
-
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, regex), 1, F.size(values))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, regex, 0), lambda gap, hit: F.length(gap) + F.length(hit))
-        return F.when(F.size(values) > 0, F.array_compact(F.zip_with(values, running(steps), span))).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, regex, pattern.group), located)
+            return F.struct(*named, F.xxhash64(hit).alias("value_hash"))
+
+        test = let(randomness(hit), outcome) if tested else F.lit(None)
+        fields = {"start": end - F.length(hit), "rank": rank, "kind": pattern.kind, "end": end, "test": test}
+        return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+
+    def located(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, regex), 1, F.size(hits))
+        steps = F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        long_enough = F.zip_with(
+            F.zip_with(hits, running(steps), span),
+            F.regexp_extract_all(text, regex, pattern.group) if pattern.group else hits,
+            lambda whole, value: F.when(F.length(value) >= pattern.min_length, whole),
+        )
+        return F.when(F.size(hits) > 0, F.array_compact(long_enough)).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, regex, 0), located)
 
 
 def _length_class(span: Column) -> Column:

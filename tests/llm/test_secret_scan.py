@@ -20,7 +20,7 @@ ALPHABETS = {encoding.name: encoding.alphabet for encoding in ENCODINGS}
 
 def known_spans(text):
     spans = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, shortest)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -64,7 +64,13 @@ def test_random_keys_without_a_pattern_are_found_and_long_names_are_not(spark):
 
 def test_a_key_that_a_pattern_holds_is_reported_once(spark):
     (found,) = scan_secrets(documents(spark, [(1, f"token: {keys('base62', 30, 1)[0]}")])).collect()
-    assert [span[:3] for span in found.spans] == [("assign", 7, 37)]
+    assert [span[:3] for span in found.spans] == [("assign", 0, 37)]
+
+
+def test_an_assignment_spans_its_name_too_but_only_its_value_counts_for_the_length(spark):
+    text = f"😀 API_KEY = '{'0a' * 12}' password=12345 token:123456"
+    (found,) = scan_secrets(documents(spark, [(1, text)])).collect()
+    assert [span[:3] for span in found.spans] == [("assign", 2, 37), ("hex", 13, 37), ("assign", 54, 66)]
 
 
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 32), ("base36", 24), ("base64", 200)])

@@ -76,22 +76,28 @@ def channel_mix(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def rolling_spend(lines: DataFrame, days: int = 90) -> DataFrame:
+def rolling_spend(lines: DataFrame, days: int = 90, lines_per_task: int = 200_000) -> DataFrame:
     """For each customer and day with payments: net spend, net count and exact categories of the trailing ``days``.
 
     A day's spending in a category enters the window on that day and leaves it ``days`` later. Running sums of these
     entries and exits give every window at a constant cost per row, however long the window is.
+
+    The lines are counted first, to give the windows a task for every ``lines_per_task``. Spark would size these tasks
+    by their compressed input, which is some thirty times smaller than what they hold while they sort and sum.
     """
+    if lines_per_task < 1:
+        raise ValueError("lines_per_task must be at least 1")
+    known = lines.where("customer_id IS NOT NULL")
+    tasks = max(known.count() // lines_per_task + 1, lines.sparkSession.sparkContext.defaultParallelism)
     same_category = Window.partitionBy("customer_id", "category").orderBy("txn_date")
 
     def alone(neighbour_gap: Column) -> Column:
         return F.when(F.isnull("category") | (neighbour_gap < days), 0).otherwise(1)
 
     daily = (
-        lines.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "category", "txn_date")
+        known.groupBy("customer_id", "category", "txn_date")
         .agg(F.expr("coalesce(sum(amount), 0) AS amount"), F.sum("units").alias("units"))
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .withColumns({
             "opens": alone(F.datediff("txn_date", F.lag("txn_date").over(same_category))),
             "closes": alone(F.datediff(F.lead("txn_date").over(same_category), "txn_date")),

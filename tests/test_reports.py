@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
 from statistics import median
@@ -16,7 +16,7 @@ from mainbank.functions.baskets import PRODUCT_BITS
 from mainbank.model import DEFAULT_MODEL
 from mainbank.operators.combine import literal_rows
 from mainbank.plans.points import CONTRIBUTIONS
-from mainbank.reports import movements, opportunities, population, products, queries
+from mainbank.reports import movements, opportunities, population, products, queries, spending
 from tests.support import DECEMBER, JANUARY, NOVEMBER, run_sql, supplied_tables, tuples
 
 PANEL_COLUMNS = {"period": "date", "customer_id": "bigint", "primacy_score": "double", "tier": "string"}
@@ -176,6 +176,17 @@ def test_a_category_leaves_the_rolling_window_after_exactly_90_days(spark, table
     assert [row[1:] for row in windows] == [(100, 1), (200, 1), (200, 0)]
 
 
+def test_more_lines_give_the_rolling_windows_more_tasks_instead_of_larger_ones(spark):
+    for count in (2_000, 20_000):
+        lines = spark.range(count).selectExpr(
+            "id DIV 2 AS customer_id", "'FOOD' AS category", f"DATE '{NOVEMBER}' + int(id % 2) AS txn_date",
+            "1.5 AS amount", "1 AS units",
+        )
+        found = spending.rolling_spend(lines, lines_per_task=500).selectExpr("*", "spark_partition_id() AS task").collect()
+        assert max(Counter(row.task for row in found).values()) < 750
+        assert Counter(row[2:6] for row in found) == {(1.5, 1.5, 1, 1): count // 2, (1.5, 3, 2, 1): count // 2}
+
+
 def test_estimated_reach_is_within_five_percent(spark, tmp_path):
     folder, target = supplied_tables("sf0.1"), str(tmp_path / "sketches")
     buyers = defaultdict(list)

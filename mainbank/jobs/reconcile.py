@@ -6,12 +6,13 @@ on either side, nulls first and repeats kept, and compared by position. A null `
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainbank.functions.numbers import MONEY_TOTAL
+from mainbank.functions.numbers import MONEY_TOTAL, or_zero
 from mainbank.operators.combine import stack, zero_fill
 from mainbank.operators.ordered import running_totals
 from mainbank.plans.keys import CUSTOMER_PERIOD
@@ -25,9 +26,11 @@ DIFFERENCE_COLUMNS = {
     "period": "date", "customer_id": "bigint", "column_name": "string", "position": "bigint", "kind": "string",
     "old_value": "string", "new_value": "string", "difference": "double",
 }
-_COMPARED = [name for name in SCORE_TABLE_COLUMNS if name not in CUSTOMER_PERIOD]
-_CUSTOMER = [*CUSTOMER_PERIOD, "old_rows", "new_rows"]
-_HAS_SEVERAL = "(old_rows > 1 OR new_rows > 1)"
+_COMPARED = {name: kind for name, kind in SCORE_TABLE_COLUMNS.items() if name not in CUSTOMER_PERIOD}
+_ROW = f"struct({', '.join(_COMPARED)})"
+# Never null, so that joins match the unknown customer too. The customer leads because sorts are fastest on their first key.
+_KEY = ["customer", "is_unknown", "period"]
+_CUSTOMER = [*_KEY, "old_rows", "new_rows"]
 
 
 def reconcile_scores(
@@ -44,46 +47,59 @@ def reconcile_scores(
     """
     if not tolerance >= 0:
         raise ValueError("tolerance must not be negative")
-    rows = stack(
-        cast_to(table.read(first, last), SCORE_TABLE_COLUMNS).select(*CUSTOMER_PERIOD, F.struct(*_COMPARED).alias(side))
-        for side, table in (("old", old), ("new", new))
-    )
-    sides = ("count(old) AS old_rows", "count(new) AS new_rows", "max(old) AS old", "max(new) AS new")
-    customers = store(rows.groupBy(*CUSTOMER_PERIOD).agg(*map(F.expr, sides)), "reconciled_customers")
+    sides = [_keyed(old.read(first, last), is_old=True), _keyed(new.read(first, last), is_old=False)]
+    counts = ("count_if(is_old) AS old_rows", "count_if(NOT is_old) AS new_rows")
+    customers = store(stack(sides).groupBy(*_KEY).agg(*map(F.expr, counts)), "reconciled_customers")
+    several = store(customers.where("old_rows > 1 OR new_rows > 1"), "several_rows")
     differences = ParquetTable(new.spark, target, DIFFERENCE_COLUMNS, "period")
-    differences.overwrite(_unequal(stack([_single_pairs(customers), _sorted_pairs(rows, customers)]), tolerance))
+    differences.overwrite(_unequal(stack([_single_pairs(sides, several), _sorted_pairs(sides, several)]), tolerance))
     return _summary(customers, differences.read())
 
 
-def _value(row: str, column: str) -> str:
-    """Any column's value in one type, which sorts as the column itself does."""
-    kind, value = SCORE_TABLE_COLUMNS[column], f"{row}.{column}"
+def _keyed(scores: DataFrame, is_old: bool) -> DataFrame:
+    return cast_to(scores, SCORE_TABLE_COLUMNS).withColumns(
+        {"customer": or_zero("customer_id"), "is_unknown": F.isnull("customer_id"), "is_old": F.lit(is_old)}
+    )
+
+
+def _value(value: str, kind: str) -> str:
+    """A value of any column's type ``kind`` in one type, which sorts as the column itself does."""
     exact = value if kind in ("int", MONEY_TOTAL) else "NULL"
     inexact = value if kind == "double" else "NULL"
     return f"struct(CAST({exact} AS {MONEY_TOTAL}) AS exact, double({inexact}) AS inexact, string({value}) AS text)"
 
 
-def _single_pairs(customers: DataFrame) -> DataFrame:
-    """The values of the customers with at most one row in each table, unless those rows are the same."""
-    pairs = (
-        f"struct('{name}' AS column_name, {_value('old', name)} AS old, {_value('new', name)} AS new)"
-        for name in _COMPARED
-    )
-    changed = customers.where(f"NOT {_HAS_SEVERAL} AND old IS DISTINCT FROM new")
-    return changed.selectExpr(*_CUSTOMER, "1L AS position", f"inline(array({', '.join(pairs)}))")
+def _single_pairs(sides: Sequence[DataFrame], several: DataFrame) -> DataFrame:
+    """The values of the customers with at most one row in each table. Only those not the same are turned into text."""
+    old, new = (side.join(several, _KEY, "left_anti") for side in sides)
+    both = old.selectExpr(*_KEY, f"{_ROW} AS old").join(new.selectExpr(*_KEY, f"{_ROW} AS new"), _KEY, "full")
+    counted = both.selectExpr("*", "bigint(old IS NOT NULL) AS old_rows", "bigint(new IS NOT NULL) AS new_rows")
+    changed = store(counted.where("old IS DISTINCT FROM new"), "changed_rows")
 
+    def of_type(kind: str) -> DataFrame:
+        pairs = [f"'{name}', old.{name}, new.{name}" for name in _COMPARED if _COMPARED[name] == kind]
+        cells = changed.selectExpr(*_CUSTOMER, f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, old, new)")
+        return cells.where("old_rows != new_rows OR old IS DISTINCT FROM new").selectExpr(
+            *_CUSTOMER, "column_name", "1L AS position", *(f"{_value(side, kind)} AS {side}" for side in ("old", "new"))
+        )
 
-def _sorted_pairs(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The values of the other customers, by position. Many tasks share the sorting of a customer with many rows."""
-    key = F.expr("coalesce(string(customer_id), '') AS customer")
-    several = store(customers.where(_HAS_SEVERAL).select("period", key, "old_rows", "new_rows"), "several_rows")
-    numbered = rows.select("*", key).join(several, ["period", "customer"]).selectExpr(
-        *_CUSTOMER, "customer", "old IS NOT NULL AS is_old", "coalesce(old, new) AS stored",
-        "monotonically_increasing_id() AS row_id",
+    return stack(map(of_type, sorted(set(_COMPARED.values()))))
+
+
+def _sorted_pairs(sides: Sequence[DataFrame], several: DataFrame) -> DataFrame:
+    """The values of the other customers by position, unless both tables hold the same rows equally often.
+
+    Many tasks share the sorting of a customer with many rows.
+    """
+    rows = stack(side.join(several, _KEY).selectExpr(*_CUSTOMER, "is_old", f"{_ROW} AS stored") for side in sides)
+    numbered = store(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered_rows")
+    balances = numbered.groupBy(*_KEY, "stored").agg(F.expr("sum(if(is_old, 1, -1)) AS surplus"))
+    changed = store(balances.where("surplus != 0").select(*_KEY).distinct(), "changed_customers")
+    cells = ", ".join(
+        f"struct('{name}' AS column_name, {_value(f'stored.{name}', kind)} AS value)" for name, kind in _COMPARED.items()
     )
-    cells = ", ".join(f"struct('{name}' AS column_name, {_value('stored', name)} AS value)" for name in _COMPARED)
-    values = store(numbered, "numbered_rows").selectExpr("*", "1 AS cells", f"inline(array({cells}))").drop("stored")
-    ranked = running_totals(values, ["period", "customer", "column_name", "is_old"], ["value", "row_id"], ["cells"])
+    values = numbered.join(changed, _KEY, "left_semi").selectExpr("*", "1 AS cells", f"inline(array({cells}))")
+    ranked = running_totals(values.drop("stored"), [*_KEY, "column_name", "is_old"], ["value", "row_id"], ["cells"])
     return ranked.groupBy(*_CUSTOMER, "column_name", F.col("cells_so_far").alias("position")).agg(
         F.expr("max(if(is_old, value, NULL)) AS old"), F.expr("max(if(is_old, NULL, value)) AS new")
     )
@@ -100,6 +116,7 @@ def _unequal(pairs: DataFrame, tolerance: float) -> DataFrame:
     )
     difference = F.coalesce(F.expr("double(abs(old.exact - new.exact))"), F.nanvl(apart, F.lit(None)))
     return pairs.withColumn("kind", kind).where("kind IS NOT NULL").withColumns({
+        "customer_id": F.expr("if(is_unknown, NULL, customer)"),
         "old_value": F.col("old.text"),
         "new_value": F.col("new.text"),
         "difference": F.when(F.col("kind") == "value", difference),
@@ -119,5 +136,5 @@ def _summary(customers: DataFrame, differences: DataFrame) -> DataFrame:
         .groupBy("period", "column_name")
         .agg(F.count("*").alias("differing"), F.max("difference").alias("max_difference"))
     )
-    columns = population.withColumn("column_name", F.explode(F.lit(_COMPARED)))
+    columns = population.withColumn("column_name", F.explode(F.lit(list(_COMPARED))))
     return zero_fill(columns.join(differing, ["period", "column_name"], "left"), ["differing"])

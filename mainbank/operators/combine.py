@@ -38,12 +38,17 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in rows.columns if name not in keys))
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, probe: bool = False) -> DataFrame:
     """A left or full outer join whose right side may have very many different rows for one key.
 
     Spark cannot split that side of such a join, so the right rows are salted here. A left row is repeated only for
     the salts that its key really has: once for an ordinary key, ``SALTS`` times for a hot one.
+
+    The salts cost the left side a second shuffle. Where that side is wide, ``probe`` first counts the right rows of
+    each key, and adds no salts unless some key has more than ``SALTS`` rows.
     """
+    if probe and right.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SALTS).count() == 0:
+        return left.join(right, list(keys), how)
     salted = right.withColumn("_salt", _salt_of(*right.columns))
     # Gathered per key, at most ``SALTS`` of them, the salts are already partitioned for their join.
     used = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))

@@ -18,7 +18,7 @@ from mainbank.plans.debt import DEBTS, debt_features, debt_share
 from mainbank.plans.holdings import product_holdings
 from mainbank.plans.income import customer_income, distinct_incomes, wallet_share
 from mainbank.plans.keys import CUSTOMER_PERIOD
-from mainbank.plans.payments import monthly_breadth, net_values, payment_lines, payment_profile
+from mainbank.plans.payments import common_categories, monthly_breadth, net_values, payment_lines, payment_profile
 from mainbank.sources import Sources
 from mainbank.workspace import materialize
 
@@ -41,7 +41,7 @@ def ledger_totals(sources: Sources, windows: Iterable[Span], model: Model = DEFA
     payments = net_values(payment_lines(recent, model.payments)).drop("net_amount")
     return LedgerTotals(
         account_months(qualifying_movements(recent["account_txns"], model.accounts)).drop("amount"),
-        monthly_breadth(payments),
+        monthly_breadth(payments, common_categories(sources, model.payments)),
     )
 
 
@@ -84,6 +84,6 @@ def customer_features(
     holdings = product_holdings(sources["holdings"], periods, model)
     rows = features_before_income(holdings, scaled_activity(sources, periods, model, totals), sources, periods, model)
     incomes = distinct_incomes(customer_income(sources["income"], periods, model))
-    return spread_join(rows, incomes, CUSTOMER_PERIOD, "left").withColumns(
+    return spread_join(rows, incomes, CUSTOMER_PERIOD, "left", probe=True).withColumns(
         {"income": or_zero("income").cast("double"), "wallet_share": wallet_share("income", model.income)}
     ).selectExpr(*FEATURE_COLUMNS)

@@ -32,6 +32,7 @@ LINE_COLUMNS = {
 }
 _CATEGORY_MONTH = ("month", "customer_id", "category")
 _NET = {"net_amount": MONEY_TOTAL, "net_count": "bigint", "net_cents": "double"}
+_CATEGORY_BITS = 64
 
 
 def debit_tests(rules: PaymentRules) -> dict[str, Column]:
@@ -122,13 +123,30 @@ def category_months(values: DataFrame) -> DataFrame:
     return values.groupBy(*_CATEGORY_MONTH).agg(*_net_sums(values))
 
 
-def monthly_breadth(values: DataFrame) -> DataFrame:
+def common_categories(sources: Sources, rules: PaymentRules = DEFAULT_MODEL.payments) -> list[str]:
+    """The categories that the rules name, followed by the few that have the most codes in the lookup."""
+    named = [rules.override_category, rules.wallet_other_category, *dict(rules.wallet_categories).values()]
+    by_codes = sources["category_map"].groupBy("category").count().orderBy(F.desc("count"), "category")
+    labels = dict.fromkeys([*named, *(row.category for row in by_codes.take(_CATEGORY_BITS))])
+    return [label for label in labels if label is not None]
+
+
+def monthly_breadth(values: DataFrame, common: Sequence[str] = ()) -> DataFrame:
     """``net_values`` summed per customer and month, with their number of different ``categories``.
 
     Unmapped spending adds money but no category, while a category that nets to zero still counts.
+
+    ``common`` only saves work. Its first 64 categories are shuffled as the bits of one row per customer and month,
+    while every other category takes a row of its own.
     """
-    categories = F.count("category").alias("categories")
-    return category_months(values).groupBy("customer_id", "month").agg(categories, *_net_sums(values))
+    place = F.array_position(F.lit(list(common[:_CATEGORY_BITS])).cast("array<string>"), F.col("category"))
+    marked = values.withColumn("place", place).withColumns({
+        "bits": F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0L)"),
+        "category": F.expr("if(place > 0, NULL, category)"),
+    })
+    parts = marked.groupBy(*_CATEGORY_MONTH).agg(F.bit_or("bits").alias("bits"), *_net_sums(values))
+    categories = F.expr("count(category) + coalesce(bit_count(bit_or(bits)), 0) AS categories")
+    return parts.groupBy("customer_id", "month").agg(categories, *_net_sums(values))
 
 
 def payment_profile(breadth: DataFrame, periods: Sequence[date], model: Model = DEFAULT_MODEL) -> DataFrame:

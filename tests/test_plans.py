@@ -14,13 +14,13 @@ from mainbank import Sources, primacy_scores
 from mainbank.defaults import HISTORY
 from mainbank.functions.dates import within
 from mainbank.history.ledger import CurrentLedger
-from mainbank.operators.combine import spread_join
+from mainbank.operators.combine import SALTS, spread_join
 from mainbank.operators.ordered import top_rows
 from mainbank.operators.versions import latest_versions_where
 from mainbank.periods import month_span
 from mainbank.plans import features
 from mainbank.plans.holdings import product_holdings
-from mainbank.plans.payments import payment_lines
+from mainbank.plans.payments import monthly_breadth, payment_lines
 from mainbank.sources.schemas import LEDGERS
 from mainbank.workspace import materialize
 from tests.support import JANUARY, supplied_tables, tuples
@@ -72,6 +72,25 @@ def test_the_salts_of_a_spread_join_take_one_shuffle(supplied, many_tasks):
     assert plan.count("Exchange hashpartitioning") == left + right + salts
 
 
+@pytest.mark.parametrize(("rows_of_key", "shuffles"), [(SALTS, 2), (SALTS + 1, 4)])
+def test_a_probing_spread_join_shuffles_for_salts_only_if_a_key_is_hot(spark, many_tasks, rows_of_key, shuffles):
+    left = spark.range(3).selectExpr("nullif(id, 0) AS key")
+    right = spark.range(rows_of_key + 1).selectExpr("if(id = 0, 7L, 1L) AS key", "id AS value")
+    found = spread_join(left, right, ["key"], "left", probe=True)
+    assert plan_of(found).count("Exchange hashpartitioning") == shuffles
+    assert tuples(found) == tuples(left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize("common", [0, 3, 64, 100])
+def test_breadth_is_exact_however_many_categories_travel_as_bits(spark, common):
+    values = spark.range(2 * 2 * 71).selectExpr(
+        f"DATE '{JANUARY}' AS month", "nullif(id % 2, 0) AS customer_id", "string(nullif(id % 71, 70)) AS category",
+        "1 AS net_count",
+    )
+    found = monthly_breadth(values, [str(number) for number in range(common)])
+    assert tuples(found, "customer_id", "categories", "net_count") == [(None, 70, 142), (1, 70, 142)]
+
+
 def test_top_rows_are_cut_before_the_shuffle(supplied):
     plan = plan_of(top_rows(supplied["income"], ["month"], ["income"], 100))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -9,7 +9,9 @@ import pytest
 
 from mainbank import ScoreTable, reconcile_scores
 from mainbank.cli import main
+from mainbank.jobs import reconcile
 from mainbank.operators.combine import literal_rows
+from mainbank.operators.ordered import running_totals
 from mainbank.sinks.score_table import SCORE_TABLE_COLUMNS
 from tests.support import DECEMBER, JANUARY, NOVEMBER, data_files, tuples
 
@@ -85,3 +87,22 @@ def test_a_customer_whose_rows_span_many_tasks_compares_as_sorted_lists(stored,
     old, new = stored("old", sides[0]), stored("new", sides[1])
     summary = reconcile_scores(old, new, JANUARY, JANUARY, str(tmp_path / "differences"), tolerance=0.25)
     assert set(map(expected, columns)) <= set(tuples(summary, "column_name", "compared", "differing", "max_difference"))
+
+
+def test_only_customers_whose_rows_changed_are_sorted_value_by_value(spark, stored, tmp_path, monkeypatch):
+    def table(name, spends):
+        return stored(name, [{"customer_id": customer, "spend": each} for customer in spends for each in spends[customer]])
+
+    def counting(values, *arguments):
+        sorted_cells.append(values.count())
+        return running_totals(values, *arguments)
+
+    sorted_cells, target = [], str(tmp_path / "differences")
+    monkeypatch.setattr(reconcile, "running_totals", counting)
+    old = table("old", {None: [1.0], 0: [2.0], 1: [None, 3.0, 3.0], 2: [4.0, 4.0, 5.0]})
+    new = table("new", {None: [2.0], 0: [None], 1: [3.0, None, 3.0], 2: [4.0, 5.0, 5.0]})
+    reconcile_scores(old, new, JANUARY, JANUARY, target)
+    assert set(tuples(spark.read.parquet(target), "customer_id", "column_name", "position", "old_value", "new_value")) == {
+        (None, "spend", 1, "1.0", "2.0"), (0, "spend", 1, "2.0", None), (2, "spend", 2, "4.0", "5.0"),
+    }
+    assert sorted_cells == [2 * 3 * 32]

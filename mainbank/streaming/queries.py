@@ -81,7 +81,10 @@ def stream_wallet_reversal_pairs(
     """
     job = ReversalPairs(spark, target or new_folder(spark, "reversal_pairs"), model, salts=salts)
     arrivals = Sources.from_arrivals(session_for_state(spark), data_dir, files_per_batch)
-    return job.close(arrivals) if end_of_feed else job.catch_up(arrivals)
+    if not end_of_feed:
+        return job.catch_up(arrivals)
+    job.salt_only_floods(Sources.from_folder(spark, data_dir))
+    return job.close(arrivals)
 
 
 def stream_period_reclose(

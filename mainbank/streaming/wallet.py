@@ -16,6 +16,8 @@ from mainbank.streaming.job import StreamJob
 
 _END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
 REVERSAL_SALTS = 4
+_FLOOD_REVERSALS = 100
+_MAX_FLOODS = 1000
 
 
 class ApprovalWindows(StreamJob):
@@ -68,6 +70,7 @@ class ReversalPairs(StreamJob):
 
     The state holds ``max_hours`` of messages. Should one purchase draw a flood of reversals, ``salts`` spreads them
     over that many tasks, at the price of as many copies of each purchase. It must not change once the job has started.
+    In an open feed any purchase may yet draw one. A complete feed can spare the others with ``salt_only_floods``.
     """
 
     def __init__(
@@ -85,22 +88,35 @@ class ReversalPairs(StreamJob):
         self._lateness = lateness
         self._salts = salts
         self._signals = f"{folder}/signals"
+        self._floods = SharedPath(spark, f"{folder}/floods")
         columns = {
             "txn_id": "bigint", "loaded_at": "timestamp_ntz", "customer_id": "bigint", "message_type": "string",
             "purchase_txn_id": "bigint", "purchase_loaded_at": "timestamp_ntz", "purchase_amount": MONEY,
         }
         self._pairs = ParquetTable(spark, f"{folder}/pairs", columns)
 
+    def salt_only_floods(self, feed: Sources) -> None:
+        """Given the whole feed as tables, keep one copy of every purchase but those with the most reversals.
+
+        A purchase that stays unsalted has at most a hundred reversals or a thousandth of them all. No pair depends on
+        the choice, but the layout of the state does, so it is stored with the job and a started job is left as it is.
+        """
+        if SharedPath(self.spark, self.folder).names():
+            return
+        reversals = self._approved(feed, self._rules.wallet_reversal, self._rules.wallet_void)
+        drawn = reversals.where("original_txn_id IS NOT NULL").groupBy("original_txn_id").count()
+        floods = drawn.where(F.col("count") > _FLOOD_REVERSALS).orderBy(F.desc("count")).take(_MAX_FLOODS)
+        self._floods.write_text(" ".join(str(flood.original_txn_id) for flood in floods))
+
     def writer(self, arrivals: Sources) -> DataStreamWriter:
         SharedPath(self.spark, self._signals).make_folder()
         rules = self._rules
-        approved = arrivals["wallet_txns"].where(F.col("response_code") == rules.wallet_approved)
         end_of_feed = self.spark.readStream.text(self._signals).selectExpr(f"{_END_OF_TIME} AS arrived")
 
         def deliveries(*message_types: str) -> DataFrame:
             # A watermark needs a zoned timestamp. The end-of-feed signal moves it past everything and goes no further.
             return (
-                approved.where(F.col("message_type").isin(*message_types))
+                self._approved(arrivals, *message_types)
                 .withColumn("arrived", F.expr("to_timestamp_ltz(concat(string(loaded_at), 'Z'))"))
                 .unionByName(end_of_feed, allowMissingColumns=True)
                 .withWatermark("arrived", self._lateness)
@@ -113,14 +129,14 @@ class ReversalPairs(StreamJob):
             "loaded_at AS purchase_loaded_at",
             "amount AS purchase_amount",
             "arrived AS purchase_arrived",
-            f"explode(sequence(0L, {self._salts - 1}L)) AS purchase_salt",
+            f"explode(sequence(0L, {self._salts_of('txn_id')} - 1L)) AS purchase_salt",
         )
         # Reversals that name no purchase are shuffled by their own id, so that they do not all meet in one task.
         reversals = deliveries(rules.wallet_reversal, rules.wallet_void).selectExpr(
             "txn_id", "loaded_at", "customer_id", "message_type", "arrived",
             "original_txn_id IS NOT NULL AS names_purchase",
             "coalesce(original_txn_id, txn_id) AS wanted",
-            f"pmod(xxhash64(txn_id), {self._salts}) AS salt",
+            f"pmod(xxhash64(txn_id), {self._salts_of('original_txn_id')}) AS salt",
         )
         reach = f"INTERVAL {self._max_hours} HOURS"
         # The zoned bounds let Spark drop old state; they are a day wider so that no clock change can narrow them.
@@ -141,3 +157,14 @@ class ReversalPairs(StreamJob):
         self.catch_up(arrivals)
         SharedPath(self.spark, f"{self._signals}/end_of_feed").write_text("closed\n")
         return self.catch_up(arrivals)
+
+    def _approved(self, sources: Sources, *message_types: str) -> DataFrame:
+        approved = sources["wallet_txns"].where(F.col("response_code") == self._rules.wallet_approved)
+        return approved.where(F.col("message_type").isin(*message_types))
+
+    def _salts_of(self, purchase_id: str) -> str:
+        """SQL for the number of salts of the purchase that the column names."""
+        if not self._floods.exists():
+            return str(self._salts)
+        listed = ", ".join(str(int(txn_id)) for txn_id in self._floods.read_text().split()) or "NULL"
+        return f"if({purchase_id} IN ({listed}), {self._salts}, 1)"

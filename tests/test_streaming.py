@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 from datetime import date, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -23,7 +24,9 @@ from mainbank.streaming import queries
 from mainbank.streaming.accounts import LedgerIngest
 from mainbank.streaming.wallet import ApprovalWindows, ReversalPairs
 from tests.awkward import awkward_rows
-from tests.support import DECEMBER, JANUARY, arrow_table, assert_same_rows, data_files, run_sql, stop_once, tuples
+from tests.support import (
+    DECEMBER, JANUARY, Stop, arrow_table, assert_same_rows, data_files, run_sql, stop_once, tuples,
+)
 
 STREAMED = (*LEDGERS, "library_files")
 
@@ -185,6 +188,41 @@ def test_a_resumed_feed_in_batches_of_one_file_ends_with_every_reversal(spark, t
     assert "1 rows came too late" in caplog.text
 
 
+def reversals_of(original, txn_ids):
+    return [{"txn_id": txn_id, "original_txn_id": original, "message_type": "0430"} for txn_id in txn_ids]
+
+
+def test_a_complete_feed_copies_only_the_purchases_that_draw_a_flood(spark, tables, tmp_path):
+    purchases = [{"txn_id": 1}, {"txn_id": 2}, {"txn_id": 2}, {"txn_id": 3, "amount": None, "customer_id": None}]
+    odd = [*reversals_of(2, [10, 10]), *reversals_of(3, [11]), *reversals_of(99, [12]), {"message_type": None}]
+    floods = [*reversals_of(1, range(100, 300)), *reversals_of(None, range(300, 500))]
+    folder = tables(wallet_txns=purchases + odd + floods)
+    found = queries.stream_wallet_reversal_pairs(spark, folder, str(tmp_path / "job"))
+    assert_same_rows(found, run_sql(folder, definition("stream_wallet_reversal_pairs")))
+
+    def first_state(side):
+        reader = spark.read.format("statestore").options(joinSide=side, batchId=0)
+        return reader.load(str(tmp_path / "job" / "checkpoint")).select("value.*")
+
+    assert Counter(tuples(first_state("right"), "purchase_txn_id")) == {(1,): 4, (2,): 1, (3,): 1}
+    assert first_state("left").where("wanted = 1").select("salt").distinct().count() == 4
+
+
+@pytest.mark.parametrize("began_as_complete", [False, True])
+def test_a_resumed_job_looks_for_purchases_where_it_stored_them(spark, tmp_path, monkeypatch, began_as_complete):
+    feed = Feed(tmp_path / "feed", {})
+
+    def run(**settings):
+        return queries.stream_wallet_reversal_pairs(spark, feed.folder, str(tmp_path / "job"), **settings)
+
+    feed.deliver(wallet_txns=[{"txn_id": 1}, {"txn_id": 2}, *reversals_of(2, range(10, 20))])
+    stop_once(monkeypatch, ReversalPairs, "catch_up", after=True)
+    with pytest.raises(Stop):
+        run(end_of_feed=began_as_complete)
+    feed.deliver(wallet_txns=[*reversals_of(1, range(100, 300)), {"txn_id": 2, "loaded_at": "2024-01-12"}])
+    assert_same_rows(run(), run_sql(feed.folder, definition("stream_wallet_reversal_pairs")))
+
+
 def test_only_the_periods_that_a_row_counts_towards_are_scored_again(spark, tmp_path):
     feed = Feed(tmp_path / "feed", {"holdings": [{"load_date": "2023-12-31"}, {}]})
     target = tmp_path / "job"

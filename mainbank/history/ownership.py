account_activity_as_of: shuffle changes of holders, not every day and load

Symptom: The query shuffled about four times the bytes that it read.
Evidence: The as-of lookup worked day by day although holders only change at a load, and seldom do: 2,022,478 account-day rows and the 1.2 million snapshot rows were each shuffled several times, 179 MB for 43 MB of input.
Fix: Sum movements from load to load within a month, and look up only the loads that change an account's holders. Only the calendar of loads is broadcast, at most a row per day. The holders are computed once and checkpointed, so on a cluster the query now needs spark.checkpoint.dir.
Effect: at 1 GB of input CPU 575 -> 410 s, shuffle 2.00 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.35 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 2229 -> 1426 s, shuffle 12.29 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.07 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 638 -> 621 MB; with hot keys, at 1 GB of input CPU 484 -> 490 s, shuffle 1.63 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -11,6 +11,7 @@ from mainbank.functions.text import is_digits, plain_digits
 from mainbank.operators.combine import literal_rows, stack
 from mainbank.operators.runs import consecutive_runs
 from mainbank.plans.accounts import holder_account, movement_account
+from mainbank.workspace import materialize
 
 OWNERSHIP_COLUMNS = {
     "account_number": "string", "customer_id": "bigint", "valid_from": "date", "valid_to": "date", "loads": "bigint",
@@ -35,18 +36,19 @@ def ownership_intervals(accounts: DataFrame) -> DataFrame:
 def activity_as_of(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Movements per customer and month, each credited to the holders in its account's last load up to its date.
 
-    Movements without holders go to a null customer. The as-of step puts one account's days and loads in order, so a
-    task sees at most two rows per calendar day of an account, however busy it is and however many hold it.
+    Movements without holders go to a null customer. Holders can only change at a load and seldom do, so movements are
+    summed from load to load, and only the loads that change an account's holders are looked up.
+
+    The as-of step puts one account's days and loads in order, so a task sees at most two rows per calendar day of an
+    account, however busy it is and however many hold it.
     """
-    holders = (
-        accounts.dropna(subset=["account_no", "customer_id", "load_date"])
-        .select(holder_account(), "load_date", "customer_id")
-        .distinct()
-    )
+    calendar = _numbered_loads(accounts)
+    holders = materialize(_holders_at_changes(accounts, calendar))
     loads = holders.select("account", "load_date").distinct().withColumn("day", F.col("load_date"))
     days = (
         movements.where("txn_date IS NOT NULL")
-        .groupBy(movement_account(), F.col("txn_date").alias("day"))
+        .join(F.broadcast(_last_load_in_month(calendar)), "txn_date", "left")
+        .groupBy(movement_account(), F.coalesce("last_load", month_of("txn_date")).alias("day"))
         .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
     )
     totals = [F.sum("txn_count").alias("txn_count"), F.sum("amount").cast(MONEY_TOTAL).alias("amount")]
@@ -65,6 +67,37 @@ def activity_as_of(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     return credited.groupBy("customer_id", "month").agg(*totals)
 
 
+def _holders_at_changes(accounts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The distinct holders of each ``account``, in only those loads that list other holders than the load before.
+
+    A holder's spell begins at a load that follows none of theirs, and ends at one that follows theirs but lacks them.
+    Their loads are gathered as sets of at most one date per calendar day, so the snapshots shrink before the shuffle.
+    """
+    listed, following = F.collect_set("load_date"), F.collect_set("next_load")
+    spells = materialize(
+        accounts.dropna(subset=["account_no", "customer_id", "load_date"])
+        .join(F.broadcast(calendar), "load_date")
+        .groupBy(holder_account(), "customer_id")
+        .agg(
+            F.sort_array(F.array_except(listed, following)).alias("valid_from"),
+            F.sort_array(F.array_except(following, listed)).alias("valid_to"),
+        )
+        .selectExpr("account", "customer_id", "inline(arrays_zip(valid_from, valid_to))")
+    )
+    changes = spells.selectExpr("account", "stack(2, valid_from, valid_to) AS load_date").dropna().distinct()
+    return (
+        spells.join(changes, "account")
+        .where("valid_from <= load_date AND (valid_to IS NULL OR load_date < valid_to)")
+        .select("account", "load_date", "customer_id")
+    )
+
+
+def _last_load_in_month(calendar: DataFrame) -> DataFrame:
+    """Each ``txn_date`` whose month has had a load by then, with that ``last_load``: at most a row per calendar day."""
+    days = "sequence(load_date, least(date_sub(next_load, 1), last_day(load_date)))"
+    return calendar.selectExpr(f"explode({days}) AS txn_date", "load_date AS last_load")
+
+
 def _numbered_loads(accounts: DataFrame) -> DataFrame:
     """Every ``load_date`` with its ``load_number`` and the ``next_load``: at most one row per calendar day."""
     dates = accounts.select("load_date").distinct().agg(F.sort_array(F.collect_list("load_date")).alias("dates"))

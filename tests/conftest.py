@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mainbank import Sources, build_session
 from tests.support import write_tables
@@ -62,3 +62,21 @@ def many_tasks(setting) -> None:
     """Keep small inputs spread over many tasks, as large ones are."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def shuffled_rows(setting) -> Callable[[DataFrame], int]:
+    """Run a plan, with no join broadcast unless hinted, and count the rows that its shuffles write."""
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    def run(rows: DataFrame) -> int:
+        rows.collect()
+        return written(rows._jdf.queryExecution().executedPlan())
+
+    return run

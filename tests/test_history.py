@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from mainbank.definitions import definition
 from mainbank.history import queries
 from mainbank.history.holdings import CurrentHoldings
 from mainbank.history.ledger import CurrentLedger
 from mainbank.sinks import MergeTable
-from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, data_files, stop_once, tuples
+from tests.support import DECEMBER, JANUARY, NOVEMBER, Stop, assert_same_rows, data_files, run_sql, stop_once, tuples
 
 
 def test_unknown_flags_and_skipped_loads_are_no_events(spark, tables):
@@ -45,6 +46,45 @@ def test_movements_go_to_the_holder_of_the_day(spark, tables):
     ]
 
 
+def test_holders_who_leave_return_or_miss_a_load_get_the_movements_of_their_days(spark, tables):
+    holders_by_load = {
+        "2023-10-10": [1], "2023-10-20": [1, 2, 2], "2023-11-01": [None], "2023-11-15": [2], "2023-11-16": [],
+        "2023-12-31": [1, 2], "2024-01-05": [1], "9999-12-31": [3], None: [4],
+    }
+    accounts = [{"load_date": day, "customer_id": one} for day, listed in holders_by_load.items() for one in listed]
+    accounts += [{"account_no": " 02", "customer_id": 5, "load_date": day} for day in holders_by_load]
+    accounts += [{"account_no": number, "customer_id": 6, "load_date": NOVEMBER} for number in (None, "S/N")]
+    days = [None, *(date(2023, 9, 28) + timedelta(days) for days in range(140))]
+    movements = [
+        {"txn_id": 1, "account_no": number, "txn_date": day, "amount": None if number == "2" else 10}
+        for number in ("1", "001", "2", "3", "S/N", None)
+        for day in days
+    ]
+    for rows in (accounts, []):
+        folder = tables(accounts=rows, account_txns=movements)
+        found = queries.account_activity_as_of(spark, folder)
+        assert_same_rows(found, run_sql(folder, definition("account_activity_as_of")))
+
+
+def test_further_movements_between_the_same_loads_add_nothing_to_the_shuffles(spark, tables, shuffled_rows):
+    accounts = [{"account_no": str(n), "load_date": day} for n in range(50) for day in (DECEMBER, JANUARY)]
+
+    def shuffled(days):
+        movements = [{"account_no": str(n), "txn_date": JANUARY + timedelta(day)} for n in range(50) for day in days]
+        return shuffled_rows(queries.account_activity_as_of(spark, tables(accounts=accounts, account_txns=movements)))
+
+    assert shuffled(range(31)) == shuffled([0]) > 0
+
+
+def test_loads_that_change_no_holder_add_no_rows_per_account_to_the_lookup(spark, tables, shuffled_rows):
+    def shuffled(loads):
+        days = [NOVEMBER + timedelta(day) for day in range(loads)]
+        accounts = [{"account_no": str(n), "load_date": day} for n in range(200) for day in days]
+        return shuffled_rows(queries.account_activity_as_of(spark, tables(accounts=accounts, account_txns=[{}])))
+
+    assert shuffled(20) - shuffled(1) < 200
+
+
 def test_an_old_or_repeated_load_never_overwrites_a_newer_one(spark, sources, tmp_path):
     newer = [{"load_date": JANUARY, "savings": None}]
     older = [{"load_date": DECEMBER, "savings": 1}, {"load_date": DECEMBER, "customer_id": 2}]

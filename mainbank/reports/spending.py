rolling_spend_90_days: shuffle an ordinary customer's lines only once

Symptom: The query shuffled nearly four times the bytes that it read.
Evidence: All lines were shuffled to be summed per customer, category and day (59 MB) and again by customer for the windows (62 MB). The sums protect against a very busy customer but hardly shrink the others: 2,551,917 rows were still left for the second shuffle.
Fix: The count that sizes the tasks now also finds busy customers, by 4,096 hash buckets. Only their lines are summed first; all others go straight to the windows.
Effect: at 1 GB of input CPU 496 -> 532 s, shuffle 1.34 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 2082 -> 1750 s, shuffle 8.18 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 3.98 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 459 -> 469 s, shuffle 1.11 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.65 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 164 MB.

@@ -1,7 +1,7 @@
 """Where and how customers spend.
 
-Lines are summed per customer, date and category before any window, so the calendar and the list of categories bound
-what one task sees of even the busiest customer.
+A busy customer's lines are summed per date and category before any window, so the calendar and the list of categories
+bound what one task sees of even the busiest.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from mainbank.functions.numbers import MONEY_TOTAL
 from mainbank.operators.ordered import top_rows
 from mainbank.plans.payments import CHANNELS
+from mainbank.sinks.tables import bucket_of
+
+_CUSTOMER_BUCKETS = 4096
 
 
 def spend_rollup(lines: DataFrame) -> DataFrame:
@@ -79,31 +82,49 @@ def channel_mix(lines: DataFrame, as_of: date) -> DataFrame:
 def rolling_spend(lines: DataFrame, days: int = 90, lines_per_task: int = 200_000) -> DataFrame:
     """For each customer and day with payments: net spend, net count and exact categories of the trailing ``days``.
 
-    A day's spending in a category enters the window on that day and leaves it ``days`` later. Running sums of these
-    entries and exits give every window at a constant cost per row, however long the window is.
-
     The lines are counted first, to give the windows a task for every ``lines_per_task``. Spark would size these tasks
     by their compressed input, which is some thirty times smaller than what they hold while they sort and sum.
+
+    Few customers pay twice in a category on one day, so summing their lines first would cost a shuffle and save next
+    to nothing. Only busy customers are summed first. The count finds them by a fixed number of hash buckets: a bucket
+    is busy if it exceeds the mean by a tenth of ``lines_per_task``.
     """
     if lines_per_task < 1:
         raise ValueError("lines_per_task must be at least 1")
-    known = lines.where("customer_id IS NOT NULL")
-    tasks = max(known.count() // lines_per_task + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    keys = ["customer_id", "category", "txn_date"]
+    known = lines.where("customer_id IS NOT NULL").selectExpr(*keys, "coalesce(amount, 0) AS amount", "units")
+    bucket = bucket_of("customer_id", _CUSTOMER_BUCKETS)
+    sizes = dict(known.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    busy = {number: size for number, size in sizes.items() if size > total / _CUSTOMER_BUCKETS + lines_per_task / 10}
+
+    tasks = max(total // lines_per_task + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    ordinary = known.where(~bucket.isin(list(busy))).repartition(tasks, "customer_id")
+    summed = (
+        known.where(bucket.isin(list(busy)))
+        .groupBy(*keys)
+        .agg(F.sum("amount").alias("amount"), F.sum("units").alias("units"))
+        .repartition(sum(busy.values()) // lines_per_task + 1, "customer_id")
+    )
+    return _trailing_totals(ordinary, days).union(_trailing_totals(summed, days))
+
+
+def _trailing_totals(spending: DataFrame, days: int) -> DataFrame:
+    """The rows of ``rolling_spend`` from lines, or sums of lines, that are partitioned by customer.
+
+    Spending in a category enters the window on its day and leaves it ``days`` later. Running sums of these entries
+    and exits give every window at a constant cost per row, however long the window is.
+    """
     same_category = Window.partitionBy("customer_id", "category").orderBy("txn_date")
 
     def alone(neighbour_gap: Column) -> Column:
         return F.when(F.isnull("category") | (neighbour_gap < days), 0).otherwise(1)
 
-    daily = (
-        known.groupBy("customer_id", "category", "txn_date")
-        .agg(F.expr("coalesce(sum(amount), 0) AS amount"), F.sum("units").alias("units"))
-        .repartition(tasks, "customer_id")
-        .withColumns({
-            "opens": alone(F.datediff("txn_date", F.lag("txn_date").over(same_category))),
-            "closes": alone(F.datediff(F.lead("txn_date").over(same_category), "txn_date")),
-        })
-    )
-    changes = daily.selectExpr(
+    marked = spending.withColumns({
+        "opens": alone(F.datediff("txn_date", F.lag("txn_date").over(same_category))),
+        "closes": alone(F.datediff(F.lead("txn_date").over(same_category), "txn_date")),
+    })
+    changes = marked.selectExpr(
         "customer_id",
         f"stack(2, txn_date, amount, amount, units, opens, date_add(txn_date, {days}), NULL, -amount, -units, -closes) "
         "AS (txn_date, spent, amount, units, categories)",

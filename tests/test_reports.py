@@ -10,14 +10,16 @@ from statistics import median
 
 import pytest
 
+from mainbank import Sources
 from mainbank.defaults import HISTORY, OPEN_PERIOD
 from mainbank.definitions import definition
 from mainbank.functions.baskets import PRODUCT_BITS
 from mainbank.model import DEFAULT_MODEL
 from mainbank.operators.combine import literal_rows
+from mainbank.plans.payments import payment_lines
 from mainbank.plans.points import CONTRIBUTIONS
 from mainbank.reports import movements, opportunities, population, products, queries, spending
-from tests.support import DECEMBER, JANUARY, NOVEMBER, run_sql, supplied_tables, tuples
+from tests.support import DECEMBER, JANUARY, NOVEMBER, assert_same_rows, run_sql, supplied_tables, tuples
 
 PANEL_COLUMNS = {"period": "date", "customer_id": "bigint", "primacy_score": "double", "tier": "string"}
 
@@ -187,6 +189,31 @@ def test_more_lines_give_the_rolling_windows_more_tasks_instead_of_larger_ones(s
         assert Counter(row[2:6] for row in found) == {(1.5, 1.5, 1, 1): count // 2, (1.5, 3, 2, 1): count // 2}
 
 
+@pytest.mark.parametrize("lines_per_task", [1, 1_000, 200_000], ids=["all busy", "one busy", "none busy"])
+def test_rolling_windows_agree_on_repeats_and_nulls_whoever_is_busy(spark, tables, lines_per_task):
+    pick = Random(1).choice
+    purchases = [
+        {
+            "txn_id": 1, "customer_id": pick([None, 1, 1, 1, 1, 1, 1, 2, 3]), "category_code": pick([None, 1, 2, 3]),
+            "txn_date": pick([None, *(NOVEMBER + timedelta(days) for days in (0, 1, 89, 90, 91, 180, 300))]),
+            "amount": pick([None, 0, 7, 100]), "sign": pick(["+", "-", None]),
+        }
+        for _ in range(200)
+    ]
+    labels = [{}, {"category_code": 2, "category": "B"}, {"category_code": 2, "category": "b"}]
+    folder = tables(category_map=labels, credit_txns=purchases + purchases[:20])
+    found = spending.rolling_spend(payment_lines(Sources.from_folder(spark, folder)), lines_per_task=lines_per_task)
+    assert_same_rows(found, run_sql(folder, definition("rolling_spend_90_days")))
+
+
+def test_ordinary_lines_are_shuffled_once_and_a_busy_customers_only_as_sums(spark, shuffled_rows):
+    lines = spark.range(0, 10_000, 1, 2).selectExpr(
+        "if(id < 8000, id, -1) AS customer_id", "'FOOD' AS category", f"DATE '{NOVEMBER}' AS txn_date",
+        "1.5 AS amount", "1 AS units",
+    )
+    assert shuffled_rows(spending.rolling_spend(lines, lines_per_task=2_000)) < 8_100
+
+
 def test_estimated_reach_is_within_five_percent(spark, tmp_path):
     folder, target = supplied_tables("sf0.1"), str(tmp_path / "sketches")
     buyers = defaultdict(list)
